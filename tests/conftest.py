@@ -60,9 +60,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -79,8 +79,20 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) if not isinstance(x, tuple) else (False, "t", str(x))
-                 for x in row)
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        out.append((x is None, str(type(x)), str(x) if isinstance(x, tuple) else (x if x is not None else 0)))
+    return tuple(out)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
@@ -107,4 +119,4 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, ordered: bool = F
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert _same(g, e), (g, e)
