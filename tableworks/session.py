@@ -70,3 +70,14 @@ def ensure_schema(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> str:
         location = f"{shared_dir(spark)}/catalog/{schema}.db"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
     return schema
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions and classes by value when they are sent to
+    Python workers, so executor code does not need this package installed on
+    the workers (tasks carry the few functions they run)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
