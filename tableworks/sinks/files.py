@@ -16,6 +16,8 @@ LOSSLESS_CSV = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 

@@ -11,7 +11,7 @@ from tableworks.sinks.files import csv_options
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
              infer: bool = False, header: bool = True, sep: str = ",",
-             null_value: str | None = None) -> DataFrame:
+             null_value: str | None = None, recursive: bool = False) -> DataFrame:
     """Read CSV files.
 
     With ``schema`` the types are declared (no inference pass); with
@@ -19,6 +19,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     column is a string named by the header.
     """
     reader = spark.read.options(**csv_options(null_value, header, sep))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
