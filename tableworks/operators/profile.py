@@ -214,29 +214,26 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 
 def approx_column_profile(df: DataFrame, columns: list[str] | None = None,
-                          accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
-    """Column profile for very large tables, in one aggregate and no shuffle of values.
+                          accuracy: int = 1000, rsd: float = 0.01) -> DataFrame:
+    """Column profile for very large tables without a frequency table.
 
     Counts, range, mean and stddev are exact; ``distinct_approx`` is a
     HyperLogLog++ estimate (relative standard deviation ``rsd``) and the
-    quartiles come from a quantile sketch with rank error about 1/accuracy.
+    quartiles come from a mergeable quantile sketch with rank error about
+    1/accuracy.  The sketches are grouped by column over the long form, so
+    each task keeps one small sketch per column and the shuffle carries one
+    partial sketch per column and task.
     """
     columns = columns if columns is not None else numeric_columns(df)
     moments = _moments(df, columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.when(present(df, c), qcol(c).cast("double"))
-        aggs += [F.approx_count_distinct(x, rsd).alias(f"_d{i}"),
-                 F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}")]
-    sketch = df.agg(*aggs).select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_approx"),
-                 F.col(f"_q{i}")[0].alias("q1"), F.col(f"_q{i}")[1].alias("median"),
-                 F.col(f"_q{i}")[2].alias("q3"))
-        for i, c in enumerate(columns)])))
-    return (moments.join(sketch, "column_name")
+    sketch = (present_long(df, columns).groupBy("column_name")
+              .agg(F.approx_count_distinct("v", rsd).alias("distinct_approx"),
+                   F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+              .select("column_name", "distinct_approx", F.col("_q")[0].alias("q1"),
+                      F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
+    return (moments.join(sketch, "column_name", "left")
             .select("column_name", "present", "missing",
-                    F.when(F.col("present") > 0, F.col("distinct_approx")).otherwise(F.lit(0))
-                    .cast("bigint").alias("distinct_approx"),
+                    F.coalesce(F.col("distinct_approx"), F.lit(0)).cast("bigint").alias("distinct_approx"),
                     "min", "max", "mean", "stddev", "q1", "median", "q3"))
 
 

@@ -55,7 +55,7 @@ def answer_sheet(df: DataFrame, entity: str = "name", period: str = "season", te
     return one.crossJoin(every).select(F.inline(F.array(*answers)))
 
 
-def season_quantiles(df: DataFrame, value: str = "era", period: str = "season", accuracy: int = 10000) -> DataFrame:
+def season_quantiles(df: DataFrame, value: str = "era", period: str = "season", accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of ``value`` per period from a mergeable sketch."""
     v = F.when(present(df, value), F.col(value))
     q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
