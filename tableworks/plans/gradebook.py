@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.scalars import pass_fail_score, row_total
 from tableworks.operators.reshape import qcol, to_long, unmatched
-from tableworks.session import load_table
+from tableworks.session import load_table, read_stored
 from tableworks.sinks.files import write_table
 
 TEST_COLUMNS = ["test1", "test2", "test3", "final_exam"]
@@ -124,7 +124,7 @@ def gradebook_facts(spark: SparkSession, data_dir: str, table: str = "gradebook_
     version) and return the stored table."""
     grades, items, _ = _inputs(spark, data_dir)
     name = write_table(score_facts(grades, items), table)
-    return spark.read.table(name)
+    return read_stored(spark, name)
 
 
 def student_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import month_start
 from tableworks.operators.latest import latest_by
-from tableworks.session import load_table
+from tableworks.session import load_table, read_stored
 from tableworks.sinks.tables import upsert_latest
 from tableworks.sources.files import name_matches
 from tableworks.sources.landed import landed_month_cells
@@ -45,7 +45,7 @@ def manifest(files: DataFrame) -> DataFrame:
 
 def metro_counts_upsert(spark: SparkSession, data_dir: str, table: str = "metro_counts") -> DataFrame:
     name = merge_counts(candidates(load_table(spark, data_dir, "landed_files")), table)
-    return spark.read.table(name).select("region_id", "month", "sales_count", "modified_at")
+    return read_stored(spark, name).select("region_id", "month", "sales_count", "modified_at")
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

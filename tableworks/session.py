@@ -81,3 +81,14 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def read_stored(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog table after refreshing its cached file listing.
+
+    Streaming micro-batches run on a cloned session with its own relation
+    cache, so a table rewritten there must be refreshed before another
+    session reads it.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.read.table(name)

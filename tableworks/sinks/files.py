@@ -68,6 +68,7 @@ def write_table(df: DataFrame, name: str, schema: str = DEFAULT_SCHEMA, mode: st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(full)
+    df.sparkSession.catalog.refreshTable(full)
     return full
 
 

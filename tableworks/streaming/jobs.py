@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tableworks.functions.scalars import hour_start
 from tableworks.operators.latest import latest_by
 from tableworks.plans import crew, directory, metro
-from tableworks.session import DEFAULT_SCHEMA, ensure_schema, load_table, table_glob
+from tableworks.session import DEFAULT_SCHEMA, load_table, read_stored, table_glob, work_path
 from tableworks.sinks.tables import upsert_latest
 from tableworks.streaming.runner import run_until_caught_up, stream_source
 
@@ -35,37 +35,34 @@ def latest_crews(polls: DataFrame, table: str, checkpoint: str | None = None) ->
 
     run_until_caught_up(gated, merge, checkpoint, "crew_roster_latest")
     spark = polls.sparkSession
-    stored = crew.with_people(spark.read.table(f"`{DEFAULT_SCHEMA}`.`{table}`"))
+    stored = crew.with_people(read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`"))
     return (stored.select("feed_id", "poll_id", "polled_at", F.inline("people"))
             .select("feed_id", "craft", "name", "poll_id", "polled_at").distinct())
 
 
 # ------------------------------------------------------- crew: hourly poll health
 
-def hourly_health(polls: DataFrame, table: str, checkpoint: str | None = None) -> DataFrame:
+def hourly_health(polls: DataFrame, partials_path: str, checkpoint: str | None = None) -> DataFrame:
     """Polls and accepted polls per feed and UTC hour, every row counted however late.
 
-    Each micro-batch adds its own partial counts as partition ``batch_id`` of
-    a partials table (a replayed batch overwrites its own partition, never
-    adds twice); the hourly result sums the partials, so a late row simply
-    lands in a later batch's partial for its hour.
+    Each micro-batch writes its own partial counts to ``<partials_path>/batch_id=<n>``
+    (a replayed batch overwrites its own folder, never adds twice); the hourly
+    result sums the partials, so a late row simply lands in a later batch's
+    partial for its hour and nothing is ever dropped.  The partials are tiny
+    (one row per feed-hour touched by a batch) and can be compacted at will.
     """
     spark = polls.sparkSession
-    schema = ensure_schema(spark)
-    full = f"`{schema}`.`{table}`"
     ok = (F.col("status") == 200) & crew.message_equals("body", "success")
     counted = polls.select("feed_id", hour_start("polled_at").alias("hour"), ok.alias("ok"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         part = (batch.groupBy("feed_id", "hour")
-                .agg(F.count(F.lit(1)).alias("polls"), F.count_if("ok").alias("accepted"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if not spark.catalog.tableExists(f"{schema}.{table}"):
-            part.limit(0).write.partitionBy("batch_id").saveAsTable(full)
-        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(full)
+                .agg(F.count(F.lit(1)).alias("polls"), F.count_if("ok").alias("accepted")))
+        part.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
 
     run_until_caught_up(counted, merge, checkpoint, "poll_health_hourly")
-    return (spark.read.table(full).groupBy("feed_id", "hour")
+    return (spark.read.schema("feed_id bigint, hour timestamp, polls bigint, accepted bigint, batch_id bigint")
+            .parquet(partials_path).groupBy("feed_id", "hour")
             .agg(F.sum("polls").cast("bigint").alias("polls"), F.sum("accepted").cast("bigint").alias("accepted")))
 
 
@@ -77,7 +74,7 @@ def metro_stream(files: DataFrame, table: str, checkpoint: str | None = None) ->
         metro.merge_counts(metro.candidates(batch), table)
 
     run_until_caught_up(files, merge, checkpoint, "metro_files_stream")
-    return files.sparkSession.read.table(f"`{DEFAULT_SCHEMA}`.`{table}`") \
+    return read_stored(files.sparkSession, f"`{DEFAULT_SCHEMA}`.`{table}`") \
         .select("region_id", "month", "sales_count", "modified_at")
 
 
@@ -101,14 +98,15 @@ def venue_stream(responses: DataFrame, requests: DataFrame, table: str, checkpoi
             .select("response_id", "request_id", "page", "status", "body", "fetched_at")
         upsert_latest(usable, pages_table, ["response_id"], ["fetched_at"])
         touched = usable.select("request_id").distinct()
-        landed = spark.read.table(f"`{DEFAULT_SCHEMA}`.`{pages_table}`").join(touched, "request_id", "left_semi")
+        landed = read_stored(batch.sparkSession, f"`{DEFAULT_SCHEMA}`.`{pages_table}`") \
+            .join(touched, "request_id", "left_semi")
         kept = directory.kept_pages(directory.chosen_fetches(directory.usable_fetches(landed)), directory.PAGE_SIZE)
         fresh = directory.current_venues(
             directory.records(kept, ["response_id", "fetched_at"]).filter(F.col("id").isNotNull()))
         upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"])
 
     run_until_caught_up(responses, merge, checkpoint, "venue_directory_stream")
-    return spark.read.table(f"`{DEFAULT_SCHEMA}`.`{table}`").select(*directory.VENUE_FIELDS, "fetched_at")
+    return read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`").select(*directory.VENUE_FIELDS, "fetched_at")
 
 
 # ---------------------------------------------------------------- stored jobs
@@ -127,7 +125,7 @@ def crew_roster_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_health(_stream_of(spark, data_dir, "crew_polls"), _fresh("poll_health_partials"))
+    return hourly_health(_stream_of(spark, data_dir, "crew_polls"), work_path(spark, "poll_health_partials"))
 
 
 def metro_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
