@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tableworks.functions.payloads import message_equals
 from tableworks.functions.scalars import text_to_int
 from tableworks.operators.sequence import with_predecessor
-from tableworks.session import load_table, read_stored, work_path
+from tableworks.session import load_table, work_path
 from tableworks.sinks.files import write_csv, write_dataset, write_table
 
 CREW_SCHEMA = "struct<people:array<struct<craft:string,name:string>>,number:string,message:string>"
@@ -119,7 +119,8 @@ def ingest_crew_roster(spark: SparkSession, data_dir: str, table: str = "crew_ro
     out_dir = out_dir or work_path(spark, "crew_roster")
     write_csv(rows, f"{out_dir}/csv", header=True, mode="overwrite", single_file=True)
     write_dataset(rows, f"{out_dir}/parquet", "parquet")
-    return read_stored(spark, write_table(rows, table))
+    write_table(rows, table)
+    return rows
 
 
 def crew_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:

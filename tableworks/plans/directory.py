@@ -15,7 +15,7 @@ from tableworks.functions.payloads import array_length
 from tableworks.operators.latest import latest_by
 from tableworks.operators.paging import kept_pages, page_runs
 from tableworks.operators.profile import drop_empty_columns
-from tableworks.session import load_table, read_stored
+from tableworks.session import load_table
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import upsert_latest
 
@@ -107,17 +107,17 @@ def ingest_paged_directory(spark: SparkSession, data_dir: str, table: str = "ven
     ``<table>_incomplete`` table with the page to fetch next.
     """
     requests, responses = _inputs(spark, data_dir)
-    rows = records(kept_fetches(requests, responses), []).drop("position")
-    name = write_table(drop_empty_columns(rows), table)
+    rows = drop_empty_columns(records(kept_fetches(requests, responses), []).drop("position"))
+    write_table(rows, table)
     write_table(resume_plan(requests, responses).filter(~F.col("complete")), f"{table}_incomplete")
-    return read_stored(spark, name)
+    return rows
 
 
 def venue_directory_upsert(spark: SparkSession, data_dir: str, table: str = "venues") -> DataFrame:
     """Merge the current version of every venue into the stored venue table."""
     fresh = current_venues(venue_candidates(*_inputs(spark, data_dir)))
-    name = upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"])
-    return read_stored(spark, name).select(*VENUE_FIELDS, "fetched_at")
+    merged = upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"])
+    return merged.select(*VENUE_FIELDS, "fetched_at")
 
 
 def venues_by_type_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.scalars import pass_fail_score, row_total
 from tableworks.operators.reshape import qcol, to_long, unmatched
-from tableworks.session import load_table, read_stored
+from tableworks.session import load_table
 from tableworks.sinks.files import write_table
 
 TEST_COLUMNS = ["test1", "test2", "test3", "final_exam"]
@@ -120,11 +120,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def gradebook_facts(spark: SparkSession, data_dir: str, table: str = "gradebook_facts") -> DataFrame:
-    """Build the fact table, store it in the catalog (replacing any earlier
-    version) and return the stored table."""
+    """Build the fact table and store it in the catalog, replacing any earlier
+    version; returns the facts."""
     grades, items, _ = _inputs(spark, data_dir)
-    name = write_table(score_facts(grades, items), table)
-    return read_stored(spark, name)
+    facts = score_facts(grades, items)
+    write_table(facts, table)
+    return facts
 
 
 def student_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:

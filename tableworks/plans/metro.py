@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import month_start
 from tableworks.operators.latest import latest_by
-from tableworks.session import load_table, read_stored
+from tableworks.session import load_table
 from tableworks.sinks.tables import upsert_latest
 from tableworks.sources.files import name_matches
 from tableworks.sources.landed import landed_month_cells
@@ -33,8 +33,8 @@ def current_counts(cands: DataFrame) -> DataFrame:
     return latest_by(cands, KEY, ORDER, ["sales_count", "modified_at", "path", "member"])
 
 
-def merge_counts(cands: DataFrame, table: str) -> str:
-    """Upsert the winners of ``cands`` into the stored table."""
+def merge_counts(cands: DataFrame, table: str) -> DataFrame:
+    """Upsert the winners of ``cands`` into the stored table; returns the merged rows."""
     return upsert_latest(current_counts(cands).select(*KEY, *ORDER[:3], "sales_count"), table, KEY, ORDER)
 
 
@@ -44,8 +44,8 @@ def manifest(files: DataFrame) -> DataFrame:
 
 
 def metro_counts_upsert(spark: SparkSession, data_dir: str, table: str = "metro_counts") -> DataFrame:
-    name = merge_counts(candidates(load_table(spark, data_dir, "landed_files")), table)
-    return read_stored(spark, name).select("region_id", "month", "sales_count", "modified_at")
+    merged = merge_counts(candidates(load_table(spark, data_dir, "landed_files")), table)
+    return merged.select("region_id", "month", "sales_count", "modified_at")
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tableworks.functions.scalars import month_start, text_to_double, text_to_in
 from tableworks.operators.latest import latest_by
 from tableworks.operators.profile import in_all_periods
 from tableworks.plans.directory import directory_responses
-from tableworks.session import load_table, read_stored
+from tableworks.session import load_table
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import upsert_latest
 
@@ -103,14 +103,14 @@ def ingest_monthly_prices(spark: SparkSession, data_dir: str, table: str = "mont
     requests, responses = load_table(spark, data_dir, "api_requests"), load_table(spark, data_dir, "api_responses")
     chosen = chosen_price_fetches(accepted_price_fetches(requests, responses))
     rows = price_records(chosen)
-    name = write_table(rows, table)
-    return read_stored(spark, name)
+    write_table(rows, table)
+    return rows
 
 
 def monthly_prices_upsert(spark: SparkSession, data_dir: str, table: str = "monthly_prices_current") -> DataFrame:
     """Merge the newest record per (period, area, sector) into the stored table."""
-    name = upsert_latest(merged_prices(_records(spark, data_dir)), table, PRICE_KEY, FETCH_ORDER)
-    return read_stored(spark, name).select(*PRICE_KEY, "state_description", "sector_name", "price",
+    merged = upsert_latest(merged_prices(_records(spark, data_dir)), table, PRICE_KEY, FETCH_ORDER)
+    return merged.select(*PRICE_KEY, "state_description", "sector_name", "price",
                                          "price_units", "fetched_at")
 
 
