@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that counts as an integer once outer white space is removed.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Text that counts as a decimal number once outer white space is removed.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -25,11 +23,12 @@ def text_to_int(c: Column | str, dtype: str = "int") -> Column:
     """Read text as an integer after trimming white space.
 
     NULL, empty text, ``NA`` and anything else that is not an optionally
-    signed run of digits become NULL instead of failing the job; so does a
-    value outside the target type.
+    signed run of digits (``77.0``, ``7e1``) become NULL instead of failing
+    the job; so does a value outside the target type.  Spark's ``try_cast``
+    trims white space and parses integers strictly, whatever the ANSI
+    setting, so this stays a single code-generated cast.
     """
-    s = strip_space(c)
-    return F.when(s.rlike(_INTEGER_TEXT), s.try_cast(dtype))
+    return _col(c).try_cast(dtype)
 
 
 def text_to_double(c: Column | str) -> Column:

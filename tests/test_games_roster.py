@@ -37,3 +37,10 @@ def test_roster_queries_match_sql(spark, mid_dir, odd_dir):
     for data in (mid_dir, odd_dir):
         assert_matches_sql(roster.major_categories(spark, data), roster.DISTINCT_VALUES_SQL, data)
         assert_matches_sql(roster.major_non_null_counts(spark, data), roster.GROUP_NON_NULL_COUNTS_SQL, data)
+
+
+def test_integer_text_rules(spark):
+    from tableworks.functions.scalars import text_to_int
+    vals = [" 77", "77.0", "7e1", "+5", "\t77\n", "NA", "", None, "1 2", "-0", "99999999999"]
+    df = spark.createDataFrame([(v,) for v in vals], "t string")
+    assert [r[0] for r in df.select(text_to_int("t")).collect()] == [77, None, None, 5, 77, None, None, None, None, 0, None]
