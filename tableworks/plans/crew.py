@@ -133,8 +133,8 @@ def crew_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JSON_STATUS_GATE_SQL = """
 SELECT * FROM crew_polls
-WHERE status = 200 AND starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{')
-  AND json_valid(body) AND json_extract_string(body, '$.message') = 'success'
+WHERE CASE WHEN status = 200 AND starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{')
+  AND json_valid(body) THEN json_extract_string(body, '$.message') = 'success' ELSE false END
 """
 
 CREW_COMPLETENESS_SQL = """
@@ -144,6 +144,43 @@ SELECT poll_id, feed_id,
        CAST(coalesce(json_array_length(body, '$.people'), 0) AS BIGINT) AS listed,
        declared - listed AS shortfall
 FROM crew_polls
-WHERE status = 200 AND starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{')
-  AND json_valid(body) AND json_extract_string(body, '$.message') = 'success'
+WHERE CASE WHEN status = 200 AND starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{')
+  AND json_valid(body) THEN json_extract_string(body, '$.message') = 'success' ELSE false END
+"""
+
+_ACCEPTED_SQL = """
+acc AS (
+  SELECT * FROM crew_polls
+  WHERE CASE WHEN status = 200 AND starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{')
+    AND json_valid(body) THEN json_extract_string(body, '$.message') = 'success' ELSE false END
+),
+named AS (
+  SELECT feed_id, poll_id, polled_at,
+         list_distinct(list_filter(coalesce(json_extract_string(body, '$.people[*].name'), []), lambda x: x IS NOT NULL)) AS names
+  FROM acc
+),
+seq AS (
+  SELECT *, lag(names) OVER (PARTITION BY feed_id ORDER BY polled_at, poll_id) AS prev,
+         row_number() OVER (PARTITION BY feed_id ORDER BY polled_at, poll_id) AS s
+  FROM named
+)"""
+
+CREW_MEMBERSHIP_CHANGES_SQL = "WITH " + _ACCEPTED_SQL + """
+SELECT feed_id, poll_id, unnest(list_filter(names, lambda x: NOT list_contains(coalesce(prev, []), x))) AS name,
+       polled_at, 'joined' AS change FROM seq
+UNION ALL
+SELECT feed_id, poll_id, unnest(list_filter(coalesce(prev, []), lambda x: NOT list_contains(names, x))) AS name,
+       polled_at, 'left' AS change FROM seq
+"""
+
+CREW_STAYS_SQL = "WITH " + _ACCEPTED_SQL + """,
+present AS (SELECT feed_id, unnest(names) AS name, s, polled_at FROM seq),
+islands AS (SELECT *, s - row_number() OVER (PARTITION BY feed_id, name ORDER BY s) AS grp FROM present)
+SELECT feed_id, name, min(polled_at) AS stay_start, max(polled_at) AS stay_end, count(*) AS polls
+FROM islands GROUP BY feed_id, name, grp
+"""
+
+INGEST_CREW_ROSTER_SQL = "WITH " + _ACCEPTED_SQL + """
+SELECT poll_id, feed_id, polled_at, json_extract_string(p, '$.craft') AS craft, json_extract_string(p, '$.name') AS name
+FROM acc, (SELECT unnest(coalesce(json_extract(body, '$.people[*]'), [])) AS p) AS t
 """

@@ -138,3 +138,69 @@ def approx_distinct_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct venue ids over every stored page."""
     rows = json_array_records(spark, data_dir)
     return rows.agg(F.coalesce(F.approx_count_distinct("id", 0.01), F.lit(0)).cast("bigint").alias("distinct_venues"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+_FIELDS_SQL = ", ".join(f"json_extract_string(body, '$[' || pos || '].{f}') AS {f}" for f in VENUE_FIELDS)
+
+_DIRECTORY_BASE_SQL = f"""
+WITH usable AS (
+  SELECT r.response_id, r.request_id, r.page, r.body, r.fetched_at,
+         json_array_length(r.body) AS records
+  FROM api_responses r JOIN api_requests q ON q.request_id = r.request_id AND q.source = 'directory'
+  WHERE r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+),
+chosen AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY request_id, page ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY page) AS rn FROM chosen WHERE page >= 1
+),
+contig AS (SELECT * FROM runs WHERE page = rn),
+lim AS (
+  SELECT request_id, min(page) FILTER (WHERE records < 100) AS first_short, max(page) AS last_contig
+  FROM contig GROUP BY request_id
+),
+kept AS (
+  SELECT c.* FROM contig c JOIN lim USING (request_id) WHERE c.page <= coalesce(lim.first_short, lim.last_contig)
+),
+kept_records AS (
+  SELECT response_id, request_id, page, fetched_at, pos, {_FIELDS_SQL}
+  FROM kept, (SELECT unnest(range(CAST(records AS BIGINT))) AS pos) AS p
+),
+venues AS (
+  SELECT * FROM kept_records WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1
+)"""
+
+REST_PAGED_SCAN_SQL = _DIRECTORY_BASE_SQL + """
+SELECT request_id, page, response_id, CAST(records AS INTEGER) AS records FROM kept
+"""
+
+DIRECTORY_RESUME_PLAN_SQL = _DIRECTORY_BASE_SQL + """
+SELECT q.request_id,
+       CAST(coalesce(l.first_short, l.last_contig, 0) AS INTEGER) AS kept_pages,
+       l.first_short IS NOT NULL AS complete,
+       CAST(CASE WHEN l.first_short IS NULL THEN coalesce(l.last_contig, 0) + 1 END AS INTEGER) AS next_page
+FROM api_requests q LEFT JOIN lim l USING (request_id)
+WHERE q.source = 'directory'
+"""
+
+INGEST_PAGED_DIRECTORY_SQL = _DIRECTORY_BASE_SQL + """
+SELECT id, name, venue_type, address_1, city, state_province, postal_code, country, longitude, latitude,
+       phone, website_url
+FROM kept_records
+"""
+
+VENUE_DIRECTORY_UPSERT_SQL = _DIRECTORY_BASE_SQL + f"""
+SELECT {", ".join(VENUE_FIELDS)}, fetched_at FROM venues
+"""
+
+VENUES_BY_TYPE_REGION_SQL = _DIRECTORY_BASE_SQL + """
+SELECT venue_type, state_province, count(DISTINCT id) AS venues FROM venues GROUP BY ALL
+"""
+
+JSON_ARRAY_RECORDS_SQL = _DIRECTORY_BASE_SQL.replace("FROM kept, (SELECT", "FROM usable, (SELECT") + f"""
+SELECT response_id, request_id, page, {", ".join(VENUE_FIELDS)} FROM kept_records
+"""

@@ -124,3 +124,60 @@ def price_areas_in_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions(_records(spark, data_dir)).select(*PRICE_KEY, "first_price", "latest_price", "fetches", "values")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+_DECIMAL_SQL = r"'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+_PRICE_BASE_SQL = f"""
+WITH accepted AS (
+  SELECT r.response_id, r.request_id, r.page, r.body, r.fetched_at
+  FROM api_responses r JOIN api_requests q ON q.request_id = r.request_id AND q.source = 'prices'
+  WHERE r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.response.data') = 'ARRAY'
+),
+raw AS (
+  SELECT response_id, request_id, page, fetched_at, pos,
+         json_extract_string(body, '$.response.data[' || pos || '].period') AS period_text,
+         json_extract_string(body, '$.response.data[' || pos || '].stateid') AS stateid,
+         json_extract_string(body, '$.response.data[' || pos || '].stateDescription') AS state_description,
+         json_extract_string(body, '$.response.data[' || pos || '].sectorid') AS sectorid,
+         json_extract_string(body, '$.response.data[' || pos || '].sectorName') AS sector_name,
+         json_extract_string(body, '$.response.data[' || pos || '].price') AS price_text,
+         json_extract_string(body, '$.response.data[' || pos || '].price-units') AS price_units
+  FROM accepted, (SELECT unnest(range(CAST(json_array_length(body, '$.response.data') AS BIGINT))) AS pos) AS p
+),
+recs AS (
+  SELECT CASE WHEN regexp_matches(trim(period_text), '^[0-9]{{4}}-[0-9]{{2}}$')
+              THEN TRY_CAST(trim(period_text) || '-01' AS DATE) END AS period,
+         stateid, trim(state_description) AS state_description, sectorid, sector_name,
+         CASE WHEN regexp_matches(trim(price_text), {_DECIMAL_SQL}) THEN TRY_CAST(trim(price_text) AS DOUBLE) END AS price,
+         price_units, request_id, page, response_id, fetched_at, pos
+  FROM raw
+),
+merged AS (
+  SELECT * FROM recs
+  QUALIFY row_number() OVER (PARTITION BY period, stateid, sectorid ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1
+)"""
+
+MONTHLY_PRICES_UPSERT_SQL = _PRICE_BASE_SQL + """
+SELECT period, stateid, sectorid, state_description, sector_name, price, price_units, fetched_at FROM merged
+"""
+
+PRICE_SECTOR_AVERAGES_SQL = _PRICE_BASE_SQL + """
+SELECT sectorid, CAST(year(period) AS INTEGER) AS year, count(price) AS priced, avg(price) AS average_price
+FROM merged GROUP BY ALL
+"""
+
+PRICE_AREAS_IN_ALL_PERIODS_SQL = _PRICE_BASE_SQL + """
+SELECT stateid, count(DISTINCT period) AS periods FROM merged WHERE price IS NOT NULL GROUP BY stateid
+HAVING count(DISTINCT period) = (SELECT count(DISTINCT period) FROM merged WHERE price IS NOT NULL)
+"""
+
+PRICE_REVISIONS_SQL = _PRICE_BASE_SQL + """
+SELECT period, stateid, sectorid,
+       first(price ORDER BY fetched_at, response_id, pos) FILTER (WHERE price IS NOT NULL) AS first_price,
+       last(price ORDER BY fetched_at, response_id, pos) FILTER (WHERE price IS NOT NULL) AS latest_price,
+       count(*) AS fetches, count(DISTINCT price) AS "values"
+FROM recs GROUP BY period, stateid, sectorid HAVING count(DISTINCT price) > 1
+"""

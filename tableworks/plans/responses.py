@@ -59,3 +59,36 @@ SELECT response_id, request_id, page, status,
         OR starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{"error"')) AS is_error
 FROM api_responses
 """
+
+INGEST_COMPLETENESS_SQL = """
+WITH price_pages AS (
+  SELECT r.request_id, r.page, json_array_length(r.body, '$.response.data') AS records,
+         CASE WHEN regexp_matches(trim(json_extract_string(r.body, '$.response.total')), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(json_extract_string(r.body, '$.response.total')) AS BIGINT) END AS declared_total,
+         r.fetched_at, r.response_id
+  FROM api_responses r JOIN api_requests q ON q.request_id = r.request_id AND q.source = 'prices'
+  WHERE r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.response.data') = 'ARRAY'
+),
+dir_pages AS (
+  SELECT r.request_id, r.page, json_array_length(r.body) AS records, NULL::BIGINT AS declared_total,
+         r.fetched_at, r.response_id
+  FROM api_responses r JOIN api_requests q ON q.request_id = r.request_id AND q.source = 'directory'
+  WHERE r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+),
+chosen AS (
+  SELECT * FROM (SELECT * FROM price_pages UNION ALL SELECT * FROM dir_pages)
+  QUALIFY row_number() OVER (PARTITION BY request_id, page ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+per AS (
+  SELECT request_id, count(*) AS pages, sum(records) AS records, arg_min(declared_total, page) AS declared_total,
+         arg_max(records, page) AS last_records
+  FROM chosen GROUP BY request_id
+)
+SELECT q.request_id, q.source, coalesce(p.pages, 0) AS pages, CAST(coalesce(p.records, 0) AS BIGINT) AS records,
+       p.declared_total, CAST(p.declared_total - coalesce(p.records, 0) AS BIGINT) AS shortfall,
+       TRY_CAST(trim(coalesce(q.params['length'], q.params['per_page'])) AS INTEGER) AS page_size,
+       coalesce(p.last_records = TRY_CAST(trim(coalesce(q.params['length'], q.params['per_page'])) AS INTEGER), false)
+         AS may_have_more
+FROM api_requests q LEFT JOIN per p USING (request_id)
+"""

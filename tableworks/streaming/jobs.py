@@ -135,3 +135,24 @@ def metro_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return venue_stream(_stream_of(spark, data_dir, "api_responses"), load_table(spark, data_dir, "api_requests"),
                         _fresh("venues_stream"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+_ACCEPTED = ("CASE WHEN status = 200 AND starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{') "
+             "AND json_valid(body) THEN json_extract_string(body, '$.message') = 'success' ELSE false END")
+
+CREW_ROSTER_LATEST_SQL = f"""
+WITH latest AS (
+  SELECT * FROM crew_polls WHERE {_ACCEPTED}
+  QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY polled_at DESC, poll_id DESC) = 1
+)
+SELECT DISTINCT feed_id, json_extract_string(p, '$.craft') AS craft, json_extract_string(p, '$.name') AS name,
+       poll_id, polled_at
+FROM latest, (SELECT unnest(coalesce(json_extract(body, '$.people[*]'), [])) AS p) AS t
+"""
+
+POLL_HEALTH_HOURLY_SQL = f"""
+SELECT feed_id, make_timestamp((epoch_us(polled_at) // 3600000000) * 3600000000) AS hour,
+       count(*) AS polls, count(*) FILTER (WHERE {_ACCEPTED}) AS accepted
+FROM crew_polls GROUP BY ALL
+"""
