@@ -15,7 +15,7 @@ from tableworks.functions.payloads import array_length
 from tableworks.operators.latest import latest_by
 from tableworks.operators.paging import kept_pages, page_runs
 from tableworks.operators.profile import drop_empty_columns
-from tableworks.session import load_table
+from tableworks.session import load_table, scoped_name
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import upsert_latest
 
@@ -113,8 +113,10 @@ def ingest_paged_directory(spark: SparkSession, data_dir: str, table: str = "ven
     return rows
 
 
-def venue_directory_upsert(spark: SparkSession, data_dir: str, table: str = "venues") -> DataFrame:
-    """Merge the current version of every venue into the stored venue table."""
+def venue_directory_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the current version of every venue into the stored venue table
+    (by default one table per input folder)."""
+    table = table or scoped_name("venues", data_dir)
     fresh = current_venues(venue_candidates(*_inputs(spark, data_dir)))
     merged = upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"])
     return merged.select(*VENUE_FIELDS, "fetched_at")

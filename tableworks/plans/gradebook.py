@@ -240,3 +240,17 @@ SELECT f.item, i.item_type, i.total_points, count(f.score) AS scored, avg(f.scor
 FROM facts f JOIN grade_items i ON i.item = f.item
 GROUP BY f.item, i.item_type, i.total_points
 """
+
+LEFT_JOIN_SQL = f"""
+WITH facts AS ({GRADEBOOK_FACTS_SQL})
+SELECT f.item, f.student_id, f.score, i.item_type, i.total_points, i.topic
+FROM facts f LEFT JOIN grade_items i ON i.item = f.item
+"""
+
+STAR_JOIN_SQL = f"""
+WITH facts AS ({GRADEBOOK_FACTS_SQL})
+SELECT f.item, f.student_id, f.score, r.major, r.home_state, i.item_type, i.total_points, i.topic
+FROM facts f JOIN roster r ON r.student_id = f.student_id JOIN grade_items i ON i.item = f.item
+"""
+
+UNION_ALL_SQL = f"SELECT student_id, item, score FROM ({GRADEBOOK_FACTS_SQL})"

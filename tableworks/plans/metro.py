@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import month_start
 from tableworks.operators.latest import latest_by
-from tableworks.session import load_table
+from tableworks.session import load_table, scoped_name
 from tableworks.sinks.tables import upsert_latest
 from tableworks.sources.files import name_matches
 from tableworks.sources.landed import landed_month_cells
@@ -43,7 +43,10 @@ def manifest(files: DataFrame) -> DataFrame:
     return files.filter(name_matches(F.col("path"), [".csv", ".zip"])).select("path", "length", "modified_at")
 
 
-def metro_counts_upsert(spark: SparkSession, data_dir: str, table: str = "metro_counts") -> DataFrame:
+def metro_counts_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge every landed file's counts into the stored region-month table
+    (by default one table per input folder)."""
+    table = table or scoped_name("metro_counts", data_dir)
     merged = merge_counts(candidates(load_table(spark, data_dir, "landed_files")), table)
     return merged.select("region_id", "month", "sales_count", "modified_at")
 
@@ -56,3 +59,31 @@ FILE_MANIFEST_SQL = """
 SELECT path, length, modified_at FROM landed_files
 WHERE lower(regexp_extract(path, '[^/]*$')) LIKE '%.csv' OR lower(regexp_extract(path, '[^/]*$')) LIKE '%.zip'
 """
+
+
+# Leading columns of a metro CSV file; the monthly columns follow them.
+METRO_LEADING_SCHEMA = ("region_id bigint, size_rank int, region_name string, region_type string, "
+                        "state_code string, notes string")
+
+
+def metro_month_names(first: str = "2019-01", last: str = "2025-06") -> list[str]:
+    """Monthly column names ``yyyy-MM`` from ``first`` to ``last``."""
+    y, m = map(int, first.split("-"))
+    ly, lm = map(int, last.split("-"))
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def metro_schema(first: str = "2019-01", last: str = "2025-06") -> str:
+    """Declared schema of a metro CSV: leading columns and one count per month."""
+    return METRO_LEADING_SCHEMA + "".join(f", `{n}` bigint" for n in metro_month_names(first, last))
+
+
+def archive_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading columns of every CSV record inside the landed zip archives."""
+    from tableworks.sources.landed import read_zipped_csv
+
+    return read_zipped_csv(load_table(spark, data_dir, "landed_files"), METRO_LEADING_SCHEMA)

@@ -18,7 +18,7 @@ from tableworks.functions.scalars import month_start, text_to_double, text_to_in
 from tableworks.operators.latest import latest_by
 from tableworks.operators.profile import in_all_periods
 from tableworks.plans.directory import directory_responses
-from tableworks.session import load_table
+from tableworks.session import load_table, scoped_name
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import upsert_latest
 
@@ -107,8 +107,10 @@ def ingest_monthly_prices(spark: SparkSession, data_dir: str, table: str = "mont
     return rows
 
 
-def monthly_prices_upsert(spark: SparkSession, data_dir: str, table: str = "monthly_prices_current") -> DataFrame:
-    """Merge the newest record per (period, area, sector) into the stored table."""
+def monthly_prices_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the newest record per (period, area, sector) into the stored table
+    (by default one table per input folder)."""
+    table = table or scoped_name("monthly_prices_current", data_dir)
     merged = upsert_latest(merged_prices(_records(spark, data_dir)), table, PRICE_KEY, FETCH_ORDER)
     return merged.select(*PRICE_KEY, "state_description", "sector_name", "price",
                                          "price_units", "fetched_at")

@@ -92,3 +92,13 @@ def read_stored(spark: SparkSession, name: str) -> DataFrame:
     """
     spark.catalog.refreshTable(name)
     return spark.read.table(name)
+
+
+def scoped_name(base: str, data_dir: str) -> str:
+    """A table name tied to one input folder: reruns over the same data merge
+    into the same table, and different data sets never share one."""
+    import hashlib
+    import os
+
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
+    return f"{base}_{digest}"

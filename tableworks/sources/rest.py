@@ -258,3 +258,14 @@ def read_remote_csv(requests: DataFrame, transport: HttpTransport, schema: str,
     raw = _spread(requests.select(*cols), partitions).mapInPandas(run, text)
     typed = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in struct.fields]
     return raw.select("request_id", *typed).select(*[F.col(f"`{f.name}`") for f in out_schema.fields])
+
+
+def range_requests(spark, url: str, param: str, first: int, last: int,
+                   params: dict[str, str] | None = None) -> DataFrame:
+    """One request per value ``first..last`` (both inclusive) of ``param``,
+    for example one per season; other ``params`` are added to every request."""
+    fixed = [x for k, v in (params or {}).items() for x in (F.lit(k), F.lit(v))]
+    return spark.range(first, last + 1).select(
+        F.col("id").alias("request_id"), F.lit(url).alias("url"),
+        F.map_concat(F.create_map(F.lit(param), F.col("id").cast("string")),
+                     F.create_map(*fixed) if fixed else F.create_map().cast("map<string,string>")).alias("params"))
