@@ -184,6 +184,35 @@ def _moments(df: DataFrame, columns: list[str]) -> DataFrame:
     return one.select(F.inline(rows))
 
 
+def cumulative_counts(freq: DataFrame, key: str, value: str, weight: str, buckets: int = 64) -> DataFrame:
+    """Add ``cum`` (total weight of rows with ``value`` <= this one, per ``key``)
+    and ``n`` (total weight per key) to a frequency table.
+
+    A running sum over ``Window.partitionBy(key)`` would sort every distinct
+    value of a key in one task.  Instead each key's values are cut into
+    ``buckets`` ranges at approximate quantiles, the running sum runs per
+    (key, range), and each range adds the total of the ranges below it, taken
+    from a summary with one row per range.  Work per task is bounded by one
+    range; the result is exact.
+    """
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = freq.groupBy(key).agg(F.percentile_approx(value, cuts, 1000).alias("_cuts"))
+    # One row per key (a profiled column), so its size is bounded by the schema.
+    tagged = freq.join(F.broadcast(bounds), key).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    within = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    tagged = tagged.withColumn("_cum_in", F.sum(weight).over(within))
+    ranges = tagged.groupBy(key, "_range").agg(F.sum(weight).alias("_size"))
+    below = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(key, "_range",
+                           F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy(key)).alias("n"))
+    return (tagged.join(ranges, [key, "_range"])
+            .withColumn("cum", F.col("_offset") + F.col("_cum_in"))
+            .drop("_range", "_cum_in", "_offset"))
+
+
 def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact per-column summary of numeric columns.
 
@@ -192,15 +221,13 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     least p * present values <= v); the mode breaks ties toward the smaller
     value.  Quartiles, mode and distinct come from a frequency table (one row
     per column and distinct value), which is far smaller than the table for
-    measured statistics; :func:`approx_column_profile` avoids it altogether.
+    measured statistics, with running counts from :func:`cumulative_counts`;
+    :func:`approx_column_profile` avoids the frequency table altogether.
     """
     columns = columns if columns is not None else numeric_columns(df)
     moments = _moments(df, columns)
     freq = present_long(df, columns).groupBy("column_name", "v").count()
-    w = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = freq.withColumn("cum", F.sum("count").over(w))
-    n = F.sum("count").over(Window.partitionBy("column_name"))
-    cum = cum.withColumn("n", n)
+    cum = cumulative_counts(freq, "column_name", "v", "count")
     stats = cum.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct"),
         F.min(F.when(F.col("cum") >= F.col("n") * 0.25, F.col("v"))).alias("q1"),

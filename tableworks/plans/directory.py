@@ -15,7 +15,7 @@ from tableworks.functions.payloads import array_length
 from tableworks.operators.latest import latest_by
 from tableworks.operators.paging import kept_pages, page_runs
 from tableworks.operators.profile import drop_empty_columns
-from tableworks.session import load_table, scoped_name
+from tableworks.session import load_table, materialize, scoped_name
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import upsert_latest
 
@@ -39,10 +39,25 @@ def usable_fetches(responses: DataFrame) -> DataFrame:
             .filter((F.col("status") == 200) & F.col("records").isNotNull()))
 
 
+def page_index(usable: DataFrame) -> DataFrame:
+    """The light part of usable fetches: ids, page, time and record count, no body."""
+    return usable.select("response_id", "request_id", "page", "fetched_at", "records")
+
+
 def chosen_fetches(usable: DataFrame) -> DataFrame:
-    """Per (request, page) the fetch with the latest ``fetched_at``, ties to the larger id."""
-    return latest_by(usable, ["request_id", "page"], ["fetched_at", "response_id"],
-                     ["response_id", "fetched_at", "records", "body"])
+    """Per (request, page) the fetch with the latest ``fetched_at``, ties to the larger id.
+
+    Works on the page index only, so the page bookkeeping (choice, runs, gaps)
+    never moves response bodies through a shuffle; bodies are looked up once,
+    at the end, by response id.
+    """
+    return latest_by(page_index(usable), ["request_id", "page"], ["fetched_at", "response_id"],
+                     ["response_id", "fetched_at", "records"])
+
+
+def with_bodies(index: DataFrame, responses: DataFrame) -> DataFrame:
+    """Attach each chosen fetch's body by response id (one scan of the bodies)."""
+    return index.join(responses.select("response_id", "body"), "response_id", "inner")
 
 
 def records(fetches: DataFrame, keep: list[str]) -> DataFrame:
@@ -52,16 +67,25 @@ def records(fetches: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.select(*keep, "position", *[F.col("r")[f].alias(f) for f in VENUE_FIELDS])
 
 
-def kept_fetches(requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The chosen fetch of every kept page of every directory listing."""
-    chosen = chosen_fetches(usable_fetches(directory_responses(requests, responses)))
+def kept_index(requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Ids of the chosen fetch of every kept page of every directory listing.
+
+    The chosen-page index (one small row per page) is computed once from the
+    bodies and reused by the run analysis, which reads it several times.
+    """
+    chosen = materialize(chosen_fetches(usable_fetches(directory_responses(requests, responses))))
     return kept_pages(chosen, page_size)
 
 
+def kept_fetches(requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The chosen fetch of every kept page, with its body."""
+    return with_bodies(kept_index(requests, responses, page_size), responses)
+
+
 def resume_plan(requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per directory request: pages kept, whether a short page ended it, and
     the page a resumed fetch should ask for next."""
-    chosen = chosen_fetches(usable_fetches(directory_responses(requests, responses)))
+    chosen = materialize(chosen_fetches(usable_fetches(directory_responses(requests, responses))))
     runs = page_runs(chosen.select("request_id", "page", "records"), page_size)
     return (requests.filter(F.col("source") == "directory").select("request_id")
             .join(runs, "request_id", "left")
@@ -92,7 +116,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def rest_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept pages of each listing, as a paged reader would have collected them."""
-    kept = kept_fetches(*_inputs(spark, data_dir))
+    kept = kept_index(*_inputs(spark, data_dir))
     return kept.select("request_id", "page", "response_id", F.col("records").cast("int"))
 
 

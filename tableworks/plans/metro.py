@@ -33,9 +33,10 @@ def current_counts(cands: DataFrame) -> DataFrame:
     return latest_by(cands, KEY, ORDER, ["sales_count", "modified_at", "path", "member"])
 
 
-def merge_counts(cands: DataFrame, table: str) -> DataFrame:
-    """Upsert the winners of ``cands`` into the stored table; returns the merged rows."""
-    return upsert_latest(current_counts(cands).select(*KEY, *ORDER[:3], "sales_count"), table, KEY, ORDER)
+def merge_counts(cands: DataFrame, table: str, snapshot: bool = True) -> DataFrame | None:
+    """Upsert the winners of ``cands`` into the stored table; returns the merged table."""
+    return upsert_latest(current_counts(cands).select(*KEY, *ORDER[:3], "sales_count"), table, KEY, ORDER,
+                         snapshot=snapshot)
 
 
 def manifest(files: DataFrame) -> DataFrame:

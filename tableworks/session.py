@@ -102,3 +102,11 @@ def scoped_name(base: str, data_dir: str) -> str:
 
     digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
     return f"{base}_{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and reuse it: a reliable
+    checkpoint in the shared folder, which also cuts the lineage so a lost
+    executor never forces the expensive upstream scan to run again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tableworks.functions.scalars import hour_start
 from tableworks.operators.latest import latest_by
 from tableworks.plans import crew, directory, metro
-from tableworks.session import DEFAULT_SCHEMA, load_table, read_stored, table_glob, work_path
+from tableworks.session import DEFAULT_SCHEMA, load_table, materialize, read_stored, table_glob, work_path
 from tableworks.sinks.tables import upsert_latest
 from tableworks.streaming.runner import run_until_caught_up, stream_source
 
@@ -31,11 +31,11 @@ def latest_crews(polls: DataFrame, table: str, checkpoint: str | None = None) ->
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         newest = latest_by(batch, ["feed_id"], ["polled_at", "poll_id"], ["polled_at", "poll_id", "body"])
-        upsert_latest(newest, table, ["feed_id"], ["polled_at", "poll_id"])
+        upsert_latest(newest, table, ["feed_id"], ["polled_at", "poll_id"], snapshot=False)
 
     run_until_caught_up(gated, merge, checkpoint, "crew_roster_latest")
     spark = polls.sparkSession
-    stored = crew.with_people(read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`"))
+    stored = crew.with_people(materialize(read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`").drop("_bucket")))
     return (stored.select("feed_id", "poll_id", "polled_at", F.inline("people"))
             .select("feed_id", "craft", "name", "poll_id", "polled_at").distinct())
 
@@ -71,42 +71,49 @@ def hourly_health(polls: DataFrame, partials_path: str, checkpoint: str | None =
 def metro_stream(files: DataFrame, table: str, checkpoint: str | None = None) -> DataFrame:
     """Merge each arriving batch of landed files into the region-month table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        metro.merge_counts(metro.candidates(batch), table)
+        metro.merge_counts(metro.candidates(batch), table, snapshot=False)
 
     run_until_caught_up(files, merge, checkpoint, "metro_files_stream")
-    return read_stored(files.sparkSession, f"`{DEFAULT_SCHEMA}`.`{table}`") \
-        .select("region_id", "month", "sales_count", "modified_at")
+    return materialize(read_stored(files.sparkSession, f"`{DEFAULT_SCHEMA}`.`{table}`")
+                       .select("region_id", "month", "sales_count", "modified_at"))
 
 
 # ---------------------------------------------------------- directory responses
 
-def venue_stream(responses: DataFrame, requests: DataFrame, table: str, checkpoint: str | None = None) -> DataFrame:
+def venue_stream(responses: DataFrame, requests: DataFrame, table: str, pages_path: str,
+                 checkpoint: str | None = None) -> DataFrame:
     """Keep the venue table current while directory responses arrive.
 
-    Every usable directory response is landed once in ``<table>_pages``
-    (keyed by response id, so a replay adds nothing).  For the requests a
+    Every usable directory response of a micro-batch is landed once, in the
+    batch's own folder ``<pages_path>/batch_id=<n>`` (a replayed batch
+    overwrites its own folder, nothing else is rewritten).  For the requests a
     batch touches, the kept pages are recomputed from everything landed so
     far, so a page that arrives before an earlier page starts counting as soon
-    as the gap is filled; their venues are upserted by the newest-fetch rule.
+    as the gap is filled; their venues are merged by the newest-fetch rule.
     """
     spark = responses.sparkSession
-    pages_table = f"{table}_pages"
     wanted = requests.filter(F.col("source") == "directory").select("request_id")
+    landed_schema = ("response_id bigint, request_id bigint, page int, status int, body string, "
+                     "fetched_at timestamp, batch_id bigint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         usable = directory.usable_fetches(batch.join(F.broadcast(wanted), "request_id", "left_semi")) \
             .select("response_id", "request_id", "page", "status", "body", "fetched_at")
-        upsert_latest(usable, pages_table, ["response_id"], ["fetched_at"])
-        touched = usable.select("request_id").distinct()
-        landed = read_stored(batch.sparkSession, f"`{DEFAULT_SCHEMA}`.`{pages_table}`") \
-            .join(touched, "request_id", "left_semi")
-        kept = directory.kept_pages(directory.chosen_fetches(directory.usable_fetches(landed)), directory.PAGE_SIZE)
+        usable.write.mode("overwrite").parquet(f"{pages_path}/batch_id={batch_id}")
+        touched = session.read.parquet(f"{pages_path}/batch_id={batch_id}").select("request_id").distinct()
+        landed = (session.read.schema(landed_schema).parquet(pages_path).drop("batch_id")
+                  .join(touched, "request_id", "left_semi"))
+        kept = directory.with_bodies(
+            directory.kept_pages(directory.chosen_fetches(directory.usable_fetches(landed)), directory.PAGE_SIZE),
+            landed.dropDuplicates(["response_id"]))
         fresh = directory.current_venues(
             directory.records(kept, ["response_id", "fetched_at"]).filter(F.col("id").isNotNull()))
-        upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"])
+        upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"], snapshot=False)
 
     run_until_caught_up(responses, merge, checkpoint, "venue_directory_stream")
-    return read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`").select(*directory.VENUE_FIELDS, "fetched_at")
+    return materialize(read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`").select(*directory.VENUE_FIELDS,
+                                                                                  "fetched_at"))
 
 
 # ---------------------------------------------------------------- stored jobs
@@ -134,7 +141,7 @@ def metro_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return venue_stream(_stream_of(spark, data_dir, "api_responses"), load_table(spark, data_dir, "api_requests"),
-                        _fresh("venues_stream"))
+                        _fresh("venues_stream"), work_path(spark, "venue_pages"))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

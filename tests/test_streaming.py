@@ -65,6 +65,7 @@ def test_metro_and_venue_streams_match_batch(spark, mid_dir, tmp_path):
 
     schema = _split(spark, f"{mid_dir}/api_responses.parquet", str(tmp_path / "resp"), 5, seed=2)
     reqs = spark.read.parquet(f"{mid_dir}/api_requests.parquet")
-    got = jobs.venue_stream(_stream(spark, tmp_path / "resp", schema), reqs, "venues_t", str(tmp_path / "ck2"))
+    got = jobs.venue_stream(_stream(spark, tmp_path / "resp", schema), reqs, "venues_t", str(tmp_path / "pages"),
+                            str(tmp_path / "ck2"))
     want = directory.venue_directory_upsert(spark, mid_dir, table="venues_t_batch")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
