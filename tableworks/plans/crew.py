@@ -110,17 +110,22 @@ def crew_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_crew_roster(spark: SparkSession, data_dir: str, table: str = "crew_roster",
                        out_dir: str | None = None) -> DataFrame:
-    """Unwrap accepted polls and store them as one CSV file, a Parquet folder
+    """Unwrap accepted polls and store them as a Parquet folder, one CSV file
     and a catalog table.  Raises before writing anything when no poll is
-    accepted, so a failed feed never overwrites good output."""
-    rows = crew_rows(_polls(spark, data_dir))
-    if accepted(_polls(spark, data_dir)).limit(1).count() == 0:
+    accepted, so a failed feed never overwrites good output.
+
+    The bodies are parsed once, into the Parquet folder; the CSV file and the
+    catalog table are written from that stored copy.
+    """
+    polls = _polls(spark, data_dir)
+    if accepted(polls).limit(1).count() == 0:
         raise RuntimeError("no crew poll was accepted; stored crew outputs were left untouched")
     out_dir = out_dir or work_path(spark, "crew_roster")
-    write_csv(rows, f"{out_dir}/csv", header=True, mode="overwrite", single_file=True)
-    write_dataset(rows, f"{out_dir}/parquet", "parquet")
-    write_table(rows, table)
-    return rows
+    write_dataset(crew_rows(polls), f"{out_dir}/parquet", "parquet")
+    stored = spark.read.parquet(f"{out_dir}/parquet")
+    write_csv(stored, f"{out_dir}/csv", header=True, mode="overwrite", single_file=True)
+    write_table(stored, table)
+    return stored
 
 
 def crew_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ def ingest_paged_directory(spark: SparkSession, data_dir: str, table: str = "ven
     ``<table>_incomplete`` table with the page to fetch next.
     """
     requests, responses = _inputs(spark, data_dir)
-    rows = drop_empty_columns(records(kept_fetches(requests, responses), []).drop("position"))
+    parsed = materialize(records(kept_fetches(requests, responses), []).drop("position"))
+    rows = drop_empty_columns(parsed)
     write_table(rows, table)
     write_table(resume_plan(requests, responses).filter(~F.col("complete")), f"{table}_incomplete")
     return rows
