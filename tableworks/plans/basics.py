@@ -236,7 +236,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([scored, unscored]).select(*roster.columns)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results in SQL (DuckDB)
 _INT_TEXT = ("CASE WHEN regexp_matches(trim({c}, ' ' || chr(9) || chr(10) || chr(13)), '^[+-]?[0-9]+$') "
              "THEN TRY_CAST(trim({c}, ' ' || chr(9) || chr(10) || chr(13)) AS INTEGER) END")
 _GAME_COLUMNS = ("season", "day_num", "w_team_id", "w_score", "l_team_id", "l_score", "w_loc", "num_ot")

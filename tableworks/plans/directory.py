@@ -167,7 +167,7 @@ def approx_distinct_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.agg(F.coalesce(F.approx_count_distinct("id", 0.01), F.lit(0)).cast("bigint").alias("distinct_venues"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results in SQL (DuckDB)
 _FIELDS_SQL = ", ".join(f"json_extract_string(body, '$[' || pos || '].{f}') AS {f}" for f in VENUE_FIELDS)
 
 _DIRECTORY_BASE_SQL = f"""

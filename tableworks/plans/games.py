@@ -75,7 +75,7 @@ def game_total_points(spark: SparkSession, data_dir: str, out_path: str | None =
     return read_csv(spark, out_path, schema=TYPED_GAME_SCHEMA, null_value="\\N")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results in SQL (DuckDB)
 _INT_TEXT = "CASE WHEN regexp_matches(trim({c}, ' \t\n\r'), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({c}, ' \t\n\r') AS INTEGER) END"
 
 STRING_CONCAT_SQL = "SELECT season, w_team_id, l_team_id, w_score || l_score AS score_text FROM games"

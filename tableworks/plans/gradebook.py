@@ -164,7 +164,7 @@ def item_averages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_averages(score_facts(grades, items), items)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results in SQL (DuckDB)
 # The gradebook export's item columns in stored order; the two string columns
 # hold pass/fail marks.
 GRADE_COLUMNS = ("quiz1", "quiz2", "test1", "assignment1", "special_event1", "quiz3", "quiz4", "test2",

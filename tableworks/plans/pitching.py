@@ -124,7 +124,7 @@ def ingest_season_stats(spark: SparkSession, data_dir: str, first: int = 2022, l
     return cleaned
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results in SQL (DuckDB)
 # The int and double columns of the statistics table, in stored order.
 NUMERIC_COLUMNS = ("season", "age", "w", "l", "era", "g", "gs", "ip", "k_per_9", "bb_per_9", "k_pct", "bb_pct",
                    "fb_pct_sc", "xfip", "war", "dollars", "pace_pi")

@@ -128,7 +128,7 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions(_records(spark, data_dir)).select(*PRICE_KEY, "first_price", "latest_price", "fetches", "values")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results in SQL (DuckDB)
 _DECIMAL_SQL = r"'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
 
 _PRICE_BASE_SQL = f"""

@@ -144,7 +144,7 @@ def venue_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         _fresh("venues_stream"), work_path(spark, "venue_pages"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results in SQL (DuckDB)
 _ACCEPTED = ("CASE WHEN status = 200 AND starts_with(ltrim(body, ' ' || chr(9) || chr(10) || chr(13)), '{') "
              "AND json_valid(body) THEN json_extract_string(body, '$.message') = 'success' ELSE false END")
 

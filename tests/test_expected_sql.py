@@ -1,4 +1,4 @@
-"""JSON-heavy jobs against their DuckDB reference SQL, on sf0.01 and the odd tables."""
+"""JSON-heavy jobs against SQL that states their expected results (DuckDB), on sf0.01 and the odd tables."""
 
 import pytest
 
@@ -27,6 +27,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, mid_dir, odd_dir, job, sql):
+def test_job_matches_expected_sql(spark, mid_dir, odd_dir, job, sql):
     for data in (mid_dir, odd_dir):
         assert_matches_sql(job(spark, data), sql, data)

@@ -55,6 +55,7 @@ def test_link_loop_raises(spark, tmp_path):
 
 def test_remote_csv_parses_and_fails_on_error(spark, tmp_path):
     root = str(tmp_path / "server")
+    # Made-up CSV download for the test.
     _write(root, "file.csv", "_", 'a,b\n1,"x, y"\n2,NA\n')
     reqs = spark.createDataFrame([(7, "http://h/file.csv")], "request_id long, url string")
     rows = read_remote_csv(reqs, FileTransport(root), "a int, b string").orderBy("a").collect()
