@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tableworks.functions.payloads import message_equals
 from tableworks.functions.scalars import text_to_int
 from tableworks.operators.sequence import with_predecessor
-from tableworks.session import load_table, work_path
+from tableworks.session import load_table, materialize, work_path
 from tableworks.sinks.files import write_csv, write_dataset, write_table
 
 CREW_SCHEMA = "struct<people:array<struct<craft:string,name:string>>,number:string,message:string>"
@@ -54,19 +54,28 @@ def name_sets(polls: DataFrame) -> DataFrame:
 
 def sequenced(polls: DataFrame) -> DataFrame:
     """Accepted polls per feed in (polled_at, poll_id) order with the previous
-    poll's names and time, and the poll's position ``seq``."""
-    return with_predecessor(name_sets(polls), "feed_id", ["polled_at", "poll_id"], ["names", "polled_at"])
+    poll's names and time, and the poll's position ``seq``.
+
+    The bodies are parsed once into a small per-poll name set, which the
+    sequencing then reads several times.
+    """
+    return with_predecessor(materialize(name_sets(polls)), "feed_id", ["polled_at", "poll_id"],
+                            ["names", "polled_at"])
+
+
+def _changes(seq: DataFrame) -> DataFrame:
+    """One row per name that joins or leaves at each poll, in a single pass."""
+    prev = F.coalesce(F.col("prev_names"), F.array().cast("array<string>"))
+    both = F.array(F.struct(F.lit("joined").alias("change"), F.array_except("names", prev).alias("who")),
+                   F.struct(F.lit("left").alias("change"), F.array_except(prev, "names").alias("who")))
+    return (seq.select("feed_id", "poll_id", "polled_at", "seq", "prev_polled_at", F.inline(both))
+            .select("feed_id", "poll_id", "polled_at", "seq", "prev_polled_at", "change",
+                    F.explode("who").alias("name")))
 
 
 def membership_changes(polls: DataFrame) -> DataFrame:
     """Who joins and who leaves each feed's crew, poll by poll."""
-    seq = sequenced(polls)
-    prev = F.coalesce(F.col("prev_names"), F.array().cast("array<string>"))
-    joined = seq.select("feed_id", "poll_id", "polled_at", F.explode(F.array_except("names", prev)).alias("name"),
-                        F.lit("joined").alias("change"))
-    left = seq.select("feed_id", "poll_id", "polled_at", F.explode(F.array_except(prev, "names")).alias("name"),
-                      F.lit("left").alias("change"))
-    return joined.unionByName(left).select("feed_id", "poll_id", "name", "polled_at", "change")
+    return _changes(sequenced(polls)).select("feed_id", "poll_id", "name", "polled_at", "change")
 
 
 def stays(polls: DataFrame) -> DataFrame:
@@ -76,12 +85,12 @@ def stays(polls: DataFrame) -> DataFrame:
     it leaves (or at the feed's last poll).  Joins and leaves of one (feed,
     name) alternate, so the k-th join pairs with the k-th leave.
     """
-    seq = sequenced(polls)
-    prev = F.coalesce(F.col("prev_names"), F.array().cast("array<string>"))
-    starts = seq.select("feed_id", F.explode(F.array_except("names", prev)).alias("name"),
-                        F.col("seq").alias("start_seq"), F.col("polled_at").alias("stay_start"))
-    ends = seq.select("feed_id", F.explode(F.array_except(prev, "names")).alias("name"),
-                      F.col("seq").alias("end_seq"), F.col("prev_polled_at").alias("stay_end"))
+    seq = materialize(sequenced(polls))
+    changes = _changes(seq)
+    starts = changes.filter(F.col("change") == "joined").select(
+        "feed_id", "name", F.col("seq").alias("start_seq"), F.col("polled_at").alias("stay_start"))
+    ends = changes.filter(F.col("change") == "left").select(
+        "feed_id", "name", F.col("seq").alias("end_seq"), F.col("prev_polled_at").alias("stay_end"))
     starts = starts.withColumn("k", F.row_number().over(Window.partitionBy("feed_id", "name").orderBy("start_seq")))
     ends = ends.withColumn("k", F.row_number().over(Window.partitionBy("feed_id", "name").orderBy("end_seq")))
     last = seq.groupBy("feed_id").agg(F.max("seq").alias("last_seq"),
