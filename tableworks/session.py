@@ -110,3 +110,26 @@ def materialize(df: DataFrame) -> DataFrame:
     executor never forces the expensive upstream scan to run again."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Spark settings suited to these jobs on a large cluster.
+
+    Adaptive execution re-plans joins on measured sizes, coalesces small
+    shuffle partitions and splits skewed ones; the initial shuffle width is
+    sized to the cluster and AQE shrinks it when the data is small.  Times are
+    UTC, as all timestamps in the tables are.
+    """
+    slots = executors * cores_per_executor
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(200, slots * 3)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
