@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tableworks.session import ship_by_value
+from tableworks.session import materialize, ship_by_value
 
 ship_by_value(__name__)
 
@@ -182,18 +182,24 @@ def fetch_linked(requests: DataFrame, transport: HttpTransport, max_pages: int =
 
 
 def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size: int = 100,
-                wave: int = 4, max_pages: int = 1000, partitions: int | None = None) -> DataFrame:
+                wave: int = 4, max_pages: int = 1000, on_error: str = "raise",
+                partitions: int | None = None) -> DataFrame:
     """Read numbered pages 1, 2, ... of each request up to the first short page.
 
     Pages are fetched in waves of ``wave`` pages per open request; each wave's
     responses are handed to ``land`` (which stores them and returns the stored
-    DataFrame), so no page is ever refetched by a later action.  Requests that
-    saw a short page, an error, or a non-array body stop; the rest get another
-    wave.  Reaching ``max_pages`` is an error.  Returns all landed responses.
+    DataFrame), so no page is ever refetched by a later action.  A request
+    stops at its first short page.  A failed page (non-200 status or a body
+    that is not a JSON array) before that raises by default; with
+    ``on_error="stop"`` the request simply ends there and only its earlier
+    pages count.  Reaching ``max_pages`` is an error.  Returns all landed
+    responses; :func:`tableworks.operators.paging.kept_pages` picks the pages
+    that belong to the result.
     """
     from tableworks.functions.payloads import array_length
 
-    spark = requests.sparkSession
+    if on_error not in ("raise", "stop"):
+        raise ValueError("on_error must be 'raise' or 'stop'")
     open_requests = requests
     landed: list[DataFrame] = []
     first = 1
@@ -203,11 +209,18 @@ def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size:
         pages = open_requests.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(first + wave - 1))))
         stored = land(fetch(pages, transport, partitions))
         landed.append(stored)
-        ended = (stored.withColumn("n", array_length("body"))
-                 .filter((F.col("status") != 200) | F.col("n").isNull() | (F.col("n") < page_size))
-                 .select("request_id").distinct())
-        open_requests = open_requests.join(ended, "request_id", "left_anti")
-        open_requests = open_requests.checkpoint(eager=True)
+        marked = stored.withColumn("n", array_length("body")).withColumn(
+            "failed", (F.col("status") != 200) | F.col("status").isNull() | F.col("n").isNull())
+        per = marked.groupBy("request_id").agg(
+            F.min(F.when(~F.col("failed") & (F.col("n") < page_size), F.col("page"))).alias("short"),
+            F.min(F.when(F.col("failed"), F.col("page"))).alias("error"))
+        if on_error == "raise":
+            bad = per.filter(F.col("error").isNotNull() & (F.col("short").isNull() | (F.col("error") < F.col("short"))))
+            if not bad.isEmpty():
+                raise RuntimeError("a page failed before the end of its listing; use on_error='stop' to keep "
+                                   "the pages before it")
+        ended = per.filter(F.col("short").isNotNull() | F.col("error").isNotNull()).select("request_id")
+        open_requests = materialize(open_requests.join(ended, "request_id", "left_anti"))
         if open_requests.isEmpty():
             break
         first += wave

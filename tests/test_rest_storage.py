@@ -41,6 +41,42 @@ def test_fetch_and_paging_through_files(spark, tmp_path):
     assert one.status == 200 and one.body.count('"id"') == 50
 
 
+def test_error_page_raises_or_stops(spark, tmp_path):
+    from tableworks.operators.paging import kept_pages
+    root = str(tmp_path / "server")
+    # Made-up listing whose second page is an error object.
+    _write(root, "venues", "page=1", "[" + ",".join(['{"id": "x"}'] * 100) + "]")
+    _write(root, "venues", "page=2", '{"message": "rate limited"}')
+    _write(root, "venues", "page=3", "[]")
+    reqs = spark.createDataFrame([(1, "http://h/v1/venues")], "request_id long, url string")
+    landed = []
+
+    def land(df):
+        path = str(tmp_path / f"landed_{len(landed)}")
+        df.write.parquet(path)
+        landed.append(path)
+        return spark.read.parquet(path)
+
+    with pytest.raises(RuntimeError, match="on_error"):
+        fetch_pages(reqs, FileTransport(root), land, page_size=100, wave=3)
+    out = fetch_pages(reqs, FileTransport(root), land, page_size=100, wave=3, on_error="stop")
+    from tableworks.functions.payloads import array_length
+    pages = (out.withColumn("records", array_length("body"))
+             .filter((F.col("status") == 200) & F.col("records").isNotNull())
+             .select("request_id", "page", "records"))
+    assert [r.page for r in kept_pages(pages, 100).collect()] == [1]
+
+
+def test_credentials_stay_out_of_rows_and_errors(spark, monkeypatch):
+    from tableworks.sources.rest import HttpTransport
+    # Made-up credential for the test.
+    monkeypatch.setenv("TABLEWORKS_TEST_KEY", "s3cr3t-value")
+    transport = HttpTransport(timeout=1, pause=0, secret_params={"api_key": "TABLEWORKS_TEST_KEY"})
+    reqs = spark.createDataFrame([(1, "http://no-such-host.invalid/data?x=1")], "request_id long, url string")
+    row = fetch(reqs, transport).first()
+    assert row.status is None and "s3cr3t-value" not in (row.error or "") and "s3cr3t-value" not in row.url
+
+
 def test_link_loop_raises(spark, tmp_path):
     from tableworks.sources import rest
 
