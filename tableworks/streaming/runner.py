@@ -38,3 +38,21 @@ def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int],
              .start())
     query.awaitTermination()
     return checkpoint
+
+
+def landed_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of a landing folder as a stream of ``path, length, modified_at, content``.
+
+    Each file is picked up once (the checkpoint records which files were
+    seen), however long the folder keeps growing.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    from pyspark.sql import functions as F
+
+    return reader.load(folder).select("path", "length", F.col("modificationTime").alias("modified_at"), "content")

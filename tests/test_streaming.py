@@ -69,3 +69,39 @@ def test_metro_and_venue_streams_match_batch(spark, mid_dir, tmp_path):
                             str(tmp_path / "ck2"))
     want = directory.venue_directory_upsert(spark, mid_dir, table="venues_t_batch")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_metro_stream_from_a_landing_folder(spark, mid_dir, tmp_path):
+    """Files written to a folder in two drops are merged once each, across a restart."""
+    import os
+    import time
+
+    from tableworks.sources.files import list_files
+    from tableworks.streaming.runner import landed_file_stream
+
+    rows = spark.read.parquet(f"{mid_dir}/landed_files.parquet").collect()
+    folder = tmp_path / "landing"
+    os.makedirs(folder)
+
+    def drop(batch):
+        for r in batch:
+            target = folder / r.path.replace("/", "_")
+            target.write_bytes(bytes(r.content))
+            ts = r.modified_at.timestamp()
+            os.utime(target, (ts, ts))
+
+    half = len(rows) // 2 or 1
+    drop(rows[:half])
+    ck = str(tmp_path / "ck")
+    jobs.metro_stream(landed_file_stream(spark, str(folder), max_files_per_trigger=1), "metro_folder", ck)
+    drop(rows[half:])
+    got = jobs.metro_stream(landed_file_stream(spark, str(folder), max_files_per_trigger=1), "metro_folder", ck)
+    want = metro.metro_counts_upsert(spark, mid_dir, table="metro_folder_batch")
+    # File systems report modification times in milliseconds; the table holds microseconds.
+    got = got.withColumn("modified_at", F.date_trunc("millisecond", "modified_at"))
+    want = want.withColumn("modified_at", F.date_trunc("millisecond", "modified_at"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    listed = list_files(spark, str(folder))
+    assert listed.columns == ["path", "length", "modified_at"] and listed.count() == len(rows)
+    assert "content" not in listed._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1][:200]
