@@ -22,6 +22,9 @@ from tableworks.sinks.tables import upsert_latest
 from tableworks.streaming.runner import run_until_caught_up, stream_source
 
 
+PAGE_BUCKETS = 64
+
+
 # ------------------------------------------------------------ crew: latest roster
 
 def latest_crews(polls: DataFrame, table: str, checkpoint: str | None = None) -> DataFrame:
@@ -86,23 +89,33 @@ def venue_stream(responses: DataFrame, requests: DataFrame, table: str, pages_pa
 
     Every usable directory response of a micro-batch is landed once, in the
     batch's own folder ``<pages_path>/batch_id=<n>`` (a replayed batch
-    overwrites its own folder, nothing else is rewritten).  For the requests a
-    batch touches, the kept pages are recomputed from everything landed so
-    far, so a page that arrives before an earlier page starts counting as soon
-    as the gap is filled; their venues are merged by the newest-fetch rule.
+    overwrites its own folder, nothing else is rewritten), partitioned by a
+    hash bucket of the request id.  For the requests a batch touches, the kept
+    pages are recomputed from everything landed so far in their buckets only,
+    so a page that arrives before an earlier page starts counting as soon as
+    the gap is filled; their venues are merged by the newest-fetch rule.
     """
     spark = responses.sparkSession
     wanted = requests.filter(F.col("source") == "directory").select("request_id")
     landed_schema = ("response_id bigint, request_id bigint, page int, status int, body string, "
-                     "fetched_at timestamp, batch_id bigint")
+                     "fetched_at timestamp, batch_id bigint, _rb int")
+    request_bucket = F.pmod(F.xxhash64("request_id"), F.lit(PAGE_BUCKETS)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         usable = directory.usable_fetches(batch.join(F.broadcast(wanted), "request_id", "left_semi")) \
-            .select("response_id", "request_id", "page", "status", "body", "fetched_at")
-        usable.write.mode("overwrite").parquet(f"{pages_path}/batch_id={batch_id}")
-        touched = session.read.parquet(f"{pages_path}/batch_id={batch_id}").select("request_id").distinct()
-        landed = (session.read.schema(landed_schema).parquet(pages_path).drop("batch_id")
+            .select("response_id", "request_id", "page", "status", "body", "fetched_at") \
+            .withColumn("_rb", request_bucket)
+        usable.write.mode("overwrite").partitionBy("_rb").parquet(f"{pages_path}/batch_id={batch_id}")
+        mine = session.read.schema(landed_schema.rsplit(", batch_id", 1)[0] + ", _rb int") \
+            .parquet(f"{pages_path}/batch_id={batch_id}")
+        # At most PAGE_BUCKETS small integers: the request buckets this batch touched.
+        buckets = [r[0] for r in mine.select("_rb").distinct().collect()]
+        if not buckets:
+            return
+        touched = mine.select("request_id").distinct()
+        landed = (session.read.schema(landed_schema).parquet(pages_path)
+                  .filter(F.col("_rb").isin(buckets)).drop("batch_id", "_rb")
                   .join(touched, "request_id", "left_semi"))
         kept = directory.with_bodies(
             directory.kept_pages(directory.chosen_fetches(directory.usable_fetches(landed)), directory.PAGE_SIZE),
