@@ -188,10 +188,10 @@ def test_ingest_remote_csv_drops_empty_columns_and_fails_cleanly(spark, tmp_path
     _write(root, "a.csv", "_", "region_id,notes,2020-01\n1,,5\n2,,NA\n")
     _write(root, "b.csv", "_", "region_id,notes,2020-01\n3,,7\n")
     reqs = spark.createDataFrame([(1, "http://h/a.csv"), (2, "http://h/b.csv")], "request_id long, url string")
-    out = ingest_remote_csv(reqs, FileTransport(root), "region_id bigint, notes string, `2020-01` bigint", "metro_t")
+    out = ingest_remote_csv(reqs, FileTransport(root), "region_id bigint, notes string, `2020-01` bigint", "remote_csv_t")
     assert out.columns == ["request_id", "region_id", "2020-01"]
-    assert sorted(tuple(r) for r in spark.read.table("bronze.metro_t").collect()) == [(1, 1, 5), (1, 2, None), (2, 3, 7)]
+    assert sorted(tuple(r) for r in spark.read.table("bronze.remote_csv_t").collect()) == [(1, 1, 5), (1, 2, None), (2, 3, 7)]
     bad = spark.createDataFrame([(3, "http://h/missing.csv")], "request_id long, url string")
     with pytest.raises(Exception, match="download failed"):
-        ingest_remote_csv(bad, FileTransport(root), "region_id bigint", "metro_t")
-    assert spark.read.table("bronze.metro_t").count() == 3
+        ingest_remote_csv(bad, FileTransport(root), "region_id bigint", "remote_csv_t")
+    assert spark.read.table("bronze.remote_csv_t").count() == 3
