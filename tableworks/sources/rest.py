@@ -282,3 +282,10 @@ def range_requests(spark, url: str, param: str, first: int, last: int,
         F.col("id").alias("request_id"), F.lit(url).alias("url"),
         F.map_concat(F.create_map(F.lit(param), F.col("id").cast("string")),
                      F.create_map(*fixed) if fixed else F.create_map().cast("map<string,string>")).alias("params"))
+
+
+def land_responses(responses: DataFrame, path: str) -> DataFrame:
+    """Store fetched responses once as Parquet and return the stored copy, so
+    later actions read the copy instead of calling the servers again."""
+    responses.write.mode("overwrite").parquet(path)
+    return responses.sparkSession.read.parquet(path)
