@@ -96,6 +96,8 @@ def venue_stream(responses: DataFrame, requests: DataFrame, table: str, pages_pa
     the gap is filled; their venues are merged by the newest-fetch rule.
     """
     spark = responses.sparkSession
+    # The request table grows with the data, so no broadcast is forced: Spark
+    # broadcasts it only while its measured size is under the threshold.
     wanted = requests.filter(F.col("source") == "directory").select("request_id")
     landed_schema = ("response_id bigint, request_id bigint, page int, status int, body string, "
                      "fetched_at timestamp, batch_id bigint, _rb int")
@@ -103,7 +105,7 @@ def venue_stream(responses: DataFrame, requests: DataFrame, table: str, pages_pa
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        usable = directory.usable_fetches(batch.join(F.broadcast(wanted), "request_id", "left_semi")) \
+        usable = directory.usable_fetches(batch.join(wanted, "request_id", "left_semi")) \
             .select("response_id", "request_id", "page", "status", "body", "fetched_at") \
             .withColumn("_rb", request_bucket)
         usable.write.mode("overwrite").partitionBy("_rb").parquet(f"{pages_path}/batch_id={batch_id}")
