@@ -1,0 +1,2 @@
+"""Column expressions: scalar reads and scores (``scalars``), JSON body checks
+(``payloads``) and column-name cleaning (``names``)."""

@@ -1,0 +1,2 @@
+"""Readers: files and catalog tables (``files``), HTTP on executors (``rest``),
+landed CSV files and zip archives (``landed``)."""

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs (``jobs``) and the helpers that run them to
+completion with a checkpoint (``runner``)."""
