@@ -175,3 +175,10 @@ def test_completeness_edges(spark):
     assert got[1] == ("prices", 2, 4, 5, 1, 2, True)
     assert got[2] == ("directory", 1, 2, None, None, 2, True)
     assert got[3] == ("directory", 0, 0, None, None, 2, False)
+
+
+def test_approx_distinct_venues_within_bounds(spark, mid_dir, odd_dir):
+    for data in (mid_dir, odd_dir):
+        exact = directory.json_array_records(spark, data).filter(F.col("id").isNotNull()).select("id").distinct().count()
+        got = directory.approx_distinct_venues(spark, data).first().distinct_venues
+        assert abs(got - exact) <= max(1, 0.05 * exact)

@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tableworks.functions.names import clean_names
@@ -59,11 +61,13 @@ def _nearest_rank(values, p):
     return values, k
 
 
-def test_approx_profile_within_bounds(spark, mid_dir):
-    exact = {r.column_name: r for r in pt.column_profile_report(spark, mid_dir).collect()}
-    approx = {r.column_name: r for r in pt.approx_column_profile_report(spark, mid_dir).collect()}
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_approx_profile_within_bounds(spark, request, which):
+    data = request.getfixturevalue(which)
+    exact = {r.column_name: r for r in pt.column_profile_report(spark, data).collect()}
+    approx = {r.column_name: r for r in pt.approx_column_profile_report(spark, data).collect()}
     assert set(exact) == set(approx) and len(exact) == 17
-    df = spark.read.parquet(f"{mid_dir}/pitching_seasons.parquet")
+    df = spark.read.parquet(f"{data}/pitching_seasons.parquet")
     for name, e in exact.items():
         a = approx[name]
         assert (a.present, a.missing, a.min, a.max) == (e.present, e.missing, e.min, e.max)
@@ -80,13 +84,15 @@ def test_approx_profile_within_bounds(spark, mid_dir):
             assert lo <= got <= hi, (name, p, got, lo, hi)
 
 
-def test_approx_era_quantiles_within_bounds(spark, mid_dir):
-    df = spark.read.parquet(f"{mid_dir}/pitching_seasons.parquet")
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_approx_era_quantiles_within_bounds(spark, request, which):
+    data = request.getfixturevalue(which)
+    df = spark.read.parquet(f"{data}/pitching_seasons.parquet")
     by_season = {}
     for r in df.select("season", "era").collect():
         if r.era is not None and not math.isnan(r.era):
             by_season.setdefault(r.season, []).append(r.era)
-    got = pt.approx_era_quantiles(spark, mid_dir).collect()
+    got = pt.approx_era_quantiles(spark, data).collect()
     assert {r.season for r in got} == set(by_season)
     for r in got:
         vals = by_season[r.season]
