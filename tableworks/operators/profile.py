@@ -100,12 +100,18 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
-def non_null_counts_by(df: DataFrame, key: str) -> DataFrame:
-    """Per value of ``key`` (NULL keys left out), the non-null count of every other column."""
+def non_null_counts_by(df: DataFrame, key: str, nan_is_missing: bool = False) -> DataFrame:
+    """Per value of ``key`` (NULL keys left out), the number of rows where each
+    other column is not NULL.  With ``nan_is_missing`` a floating-point NaN
+    also counts as missing, as pandas counts it."""
     others = [c for c in df.columns if c != key]
+
+    def counted(c: str) -> Column:
+        return F.count(F.when(present(df, c), F.lit(1))) if nan_is_missing else F.count(qcol(c))
+
     return (df.filter(qcol(key).isNotNull())
             .groupBy(qcol(key))
-            .agg(*[F.count(qcol(c)).alias(c) for c in others]))
+            .agg(*[counted(c).alias(c) for c in others]))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:

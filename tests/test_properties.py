@@ -72,6 +72,9 @@ def test_missing_counts_agree_with_pandas(spark, cells):
             for c in pdf.columns}
     got = {r.column_name: r.missing for r in null_counts(df).collect()}
     assert got == want
-    by = {r.k: (r.i, r.d) for r in non_null_counts_by(df, "k").collect()}
     groups = pdf[pdf["k"].notna()].groupby("k")
-    assert by == {k: (int(g["i"].notna().sum()), int(g["d"].notna().sum())) for k, g in groups}
+    by_pandas = {r.k: (r.i, r.d) for r in non_null_counts_by(df, "k", nan_is_missing=True).collect()}
+    assert by_pandas == {k: (int(g["i"].notna().sum()), int(g["d"].notna().sum())) for k, g in groups}
+    by_null = {r.k: (r.i, r.d) for r in non_null_counts_by(df, "k").collect()}
+    assert by_null == {k: (int(g["i"].map(lambda v: v is not None).sum()),
+                           int(g["d"].map(lambda v: v is not None).sum())) for k, g in groups}
