@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +63,21 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def broadcast_value(spark: SparkSession, value) -> Callable[[], object]:
+    """Send a value of known size to every executor once; the returned function gives it inside a task.
+
+    The value's classes travel with it, so workers don't import this package.
+    """
+    held, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get():
+        if not loaded:
+            loaded.append(cloudpickle.loads(held.value))
+        return loaded[0]
+
+    return get
+
+
 def stored(rows: DataFrame, *name: str) -> DataFrame:
     """Write an intermediate table once below the shared folder and read it back.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableworks.llm.batches import add_columns, byte_texts, stored
+from tableworks.llm.batches import add_columns, broadcast_value, byte_texts, stored
 
 WINDOW = 13
 #: Benchmark text searched for in one pass over the documents; its tables take about 50 times as much memory.
@@ -114,8 +114,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     for number in range(passes):
         if number:
             found = stored(found, "passages")
-        searches = spark.sparkContext.broadcast(
-            build_searches(((r.item, r.text) for r in items.filter(part == number).collect()), window))
+        rows = items.filter(part == number).collect()
+        searches = broadcast_value(spark, build_searches(((r.item, r.text) for r in rows), window))
         found = add_columns(found, FOUND, _marker(searches, again=number > 0))
     return found
 
@@ -132,7 +132,7 @@ def _marker(searches, again: bool):
                 items.update(listed)
                 for span in earlier:
                     marks[span["start"]:span["end"]] = b"\1" * (span["end"] - span["start"])
-            for search in searches.value:
+            for search in searches():
                 for start, owners in search.find(words):
                     marks[start:start + search.size] = b"\1" * search.size
                     items |= owners

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import decontaminate, sharding
-from tableworks.session import load_table
+from tableworks.llm import archive, decontaminate, lines, sharding
+from tableworks.session import load_table, work_path
 
 SHARDS = 8
 
@@ -25,3 +25,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight equal shards by document id, each row's slot there, and its shard once a ninth is added."""
     placed = sharding.shard_records(load_table(spark, data_dir, "documents"), [1.0] * SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents hold them, and what is left."""
+    left = lines.drop_repeated_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page, then list the records as the archives give them back."""
+    files = archive.write_archives(load_table(spark, data_dir, "pages"), work_path(spark, "llm", "archives"))
+    return archive.read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
