@@ -18,8 +18,14 @@ CHUNK_BYTES = 4_000_000
 
 
 def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``column`` holds about ``limit`` bytes; a longer value stands alone."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    """Cut a batch into runs of rows whose ``column`` holds about ``limit`` bytes; a longer value stands alone.
+
+    The column holds text, or lists whose elements count as 4 bytes.
+    """
+    values = batch.column(column)
+    lists = pa.types.is_list(values.type)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if lists else pc.binary_length(values)
+    sizes = pc.fill_null(sizes, 0).to_pylist()
     start = total = 0
     for row, size in enumerate(sizes):
         if row > start and total + size > limit:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import archive, decontaminate, lines, sharding
+from tableworks.llm import archive, decontaminate, lines, sharding, tokens
 from tableworks.session import load_table, work_path
 
 SHARDS = 8
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +40,12 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every web page, then list the records as the archives give them back."""
     files = archive.write_archives(load_table(spark, data_dir, "pages"), work_path(spark, "llm", "archives"))
     return archive.read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to, as digests."""
+    ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    found = tokens.decode(tokens.encode(load_table(spark, data_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
