@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableworks.llm.batches import add_columns, broadcast_value, byte_texts, stored
+from tableworks.llm.words import plain_words
 
 WINDOW = 13
 #: Benchmark text searched for in one pass over the documents; its tables take about 50 times as much memory.
 PASS_BYTES = 2_000_000
-#: Lower-cases A-Z, keeps digits, a-z and every byte from 0x80, and turns all else into spaces.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
-                   for b in range(256))
 
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -27,10 +25,6 @@ FOUND = T.StructType([
 ])
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(WORD_BYTES).split()
-
-
 class WindowSearch:
     """Wu-Manber tables for word windows of one length.
 
@@ -70,7 +64,7 @@ def build_searches(items: Iterable[tuple[str | None, str | None]], window: int =
     """One search per window length: items shorter than ``window`` are one window of their own length."""
     by_size: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
     for item, text in items:
-        words = words_of((text or "").encode())
+        words = plain_words((text or "").encode())
         size = min(window, len(words))
         for start in range(len(words) - size + 1 if size else 0):
             by_size.setdefault(size, {}).setdefault(tuple(words[start:start + size]), set()).update(
@@ -125,7 +119,7 @@ def _marker(searches, again: bool):
         counts, hits, names = [], [], []
         known = zip(batch.column("hit_spans").to_pylist(), batch.column("items").to_pylist()) if again else None
         for text in byte_texts(batch.column("text")):
-            words = words_of(text)
+            words = plain_words(text)
             marks, items = bytearray(len(words)), set()
             if known:
                 earlier, listed = next(known)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import archive, decontaminate, lines, sharding, tokens
+from tableworks.llm import archive, decontaminate, licenses, lines, quality, secrets, sharding, tokens
 from tableworks.session import load_table, work_path
 
 SHARDS = 8
@@ -49,3 +49,32 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality statistics, and whether the rules keep it."""
+    docs = load_table(spark, data_dir, "documents")
+    scorer = quality.fit_quality(docs, load_table(spark, data_dir, "labels"))
+    return quality.judge_quality(docs.select("doc_id", "text"), scorer).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept", "reject_score")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: how many of each kind, and where."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+    spans = F.col("secrets")
+    listed = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter(spans, lambda s: s["kind"] != "format")), 256).alias("base_sha256"),
+                        listed(spans).alias("spans"), count("format"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, as name:start:end in words, and the best coverage of one."""
+    found = licenses.find_licenses(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    notices = F.col("licenses")
+    listed = F.transform(notices, lambda n: F.concat_ws(":", n["name"], n["start"], n["end"]))
+    return found.select("doc_id", F.size(notices).cast("long").alias("n_notices"),
+                        F.array_join(listed, ",").alias("notices"), F.array_max(notices["coverage"]).alias("coverage"))
