@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableworks.session import work_path
@@ -63,6 +64,18 @@ def add_columns(rows: DataFrame, schema: T.StructType, compute: Callable[[pa.Rec
     return rows.mapInArrow(run, out)
 
 
+def pack(values, kind: str = "<u4") -> bytes:
+    """Compress numbers of one numpy type, their bytes of equal weight side by side."""
+    values = np.asarray(values).astype(kind)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return zstandard.compress(planes.tobytes(), 3)
+
+
+def unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -93,8 +106,3 @@ def stored(rows: DataFrame, *name: str) -> DataFrame:
     path = work_path(rows.sparkSession, "llm", *name)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def plain_columns(rows: DataFrame, *names: str) -> DataFrame:
-    """Only the named columns, so that no other column can clash with a computed one."""
-    return rows.select(*[F.col(name) for name in names])

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import archive, decontaminate, licenses, lines, quality, secrets, sharding, tokens
+from tableworks.llm import (archive, decontaminate, licenses, lines, passages, quality, secrets, sharding,
+                            tokens)
 from tableworks.session import load_table, work_path
 
 SHARDS = 8
@@ -78,3 +79,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = F.transform(notices, lambda n: F.concat_ws(":", n["name"], n["start"], n["end"]))
     return found.select("doc_id", F.size(notices).cast("long").alias("n_notices"),
                         F.array_join(listed, ",").alias("notices"), F.array_max(notices["coverage"]).alias("coverage"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses because a passage of 20 words stands earlier too, and what is left."""
+    left = passages.drop_repeated_passages(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
