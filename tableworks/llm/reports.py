@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import (archive, decontaminate, licenses, lines, passages, quality, secrets, sharding,
-                            tokens)
+from tableworks.llm import (archive, decontaminate, licenses, lines, near_duplicates, passages, quality,
+                            secrets, sharding, tokens)
 from tableworks.session import load_table, work_path
 
 SHARDS = 8
@@ -85,3 +85,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses because a passage of 20 words stands earlier too, and what is left."""
     left = passages.drop_repeated_passages(load_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(load_table(spark, data_dir, "documents"))
