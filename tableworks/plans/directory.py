@@ -17,7 +17,7 @@ from tableworks.operators.paging import kept_pages, page_runs
 from tableworks.operators.profile import drop_empty_columns
 from tableworks.session import load_table, materialize, scoped_name
 from tableworks.sinks.files import write_table
-from tableworks.sinks.tables import upsert_latest
+from tableworks.sinks.tables import NewestTable
 
 PAGE_SIZE = 100
 # The fields of one venue record, in delivery order; all are read as text.
@@ -138,13 +138,43 @@ def ingest_paged_directory(spark: SparkSession, data_dir: str, table: str = "ven
     return rows
 
 
+class VenueDirectory:
+    """The stored directory: the chosen fetch of every page, and the venue records of these fetches.
+
+    Which pages of a listing count depends on all its pages, so it is decided on
+    read, from the small page table.  A newer fetch that lacks a venue, or that
+    ends a listing early, thereby takes effect at once, and pages may arrive in
+    any order.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.pages = NewestTable(
+            spark, f"{name}_pages", "request_id bigint, page int, response_id bigint, fetched_at timestamp, records int",
+            ["request_id", "page"], ["fetched_at", "response_id"])
+        self.records = NewestTable(
+            spark, f"{name}_records", "response_id bigint, position int, fetched_at timestamp, "
+            + ", ".join(f"{field} string" for field in VENUE_FIELDS), ["response_id", "position"], ["fetched_at"])
+
+    def merge(self, requests: DataFrame, responses: DataFrame) -> None:
+        """Add the usable fetches among ``responses``; records first, so no page lacks its records after a failure."""
+        usable = usable_fetches(directory_responses(requests, responses))
+        chosen = materialize(chosen_fetches(usable))
+        self.records.merge(records(with_bodies(chosen, responses), ["response_id", "fetched_at"]))
+        self.pages.merge(chosen)
+
+    def venues(self) -> DataFrame:
+        """One row per venue id on the kept pages, from the newest fetch."""
+        kept = kept_pages(self.pages.current(), PAGE_SIZE).select("response_id")
+        counted = self.records.current().join(kept, "response_id", "left_semi").filter(F.col("id").isNotNull())
+        return current_venues(counted).select(*VENUE_FIELDS, "fetched_at")
+
+
 def venue_directory_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Merge the current version of every venue into the stored venue table
-    (by default one table per input folder)."""
-    table = table or scoped_name("venues", data_dir)
-    fresh = current_venues(venue_candidates(*_inputs(spark, data_dir)))
-    merged = upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"])
-    return merged.select(*VENUE_FIELDS, "fetched_at")
+    """Merge all stored responses into the venue directory (by default one per
+    input folder) and return the current venues."""
+    directory = VenueDirectory(spark, table or scoped_name("venues", data_dir))
+    directory.merge(*_inputs(spark, data_dir))
+    return directory.venues()
 
 
 def venues_by_type_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import month_start
-from tableworks.operators.latest import latest_by
 from tableworks.session import load_table, scoped_name
-from tableworks.sinks.tables import upsert_latest
+from tableworks.sinks.tables import NewestTable
 from tableworks.sources.files import name_matches
 from tableworks.sources.landed import landed_month_cells
 
@@ -28,15 +27,14 @@ def candidates(files: DataFrame) -> DataFrame:
                         F.col("value").alias("sales_count"), "modified_at", "path", "member")
 
 
-def current_counts(cands: DataFrame) -> DataFrame:
-    """The winning value per (region, month)."""
-    return latest_by(cands, KEY, ORDER, ["sales_count", "modified_at", "path", "member"])
+def counts_table(spark: SparkSession, name: str) -> NewestTable:
+    """The stored region-month table, created if missing."""
+    columns = "region_id bigint, month date, modified_at timestamp, path string, member string, sales_count bigint"
+    return NewestTable(spark, name, columns, KEY, ORDER)
 
 
-def merge_counts(cands: DataFrame, table: str, snapshot: bool = True) -> DataFrame | None:
-    """Upsert the winners of ``cands`` into the stored table; returns the merged table."""
-    return upsert_latest(current_counts(cands).select(*KEY, *ORDER[:3], "sales_count"), table, KEY, ORDER,
-                         snapshot=snapshot)
+def reported(table: NewestTable) -> DataFrame:
+    return table.current().select("region_id", "month", "sales_count", "modified_at")
 
 
 def manifest(files: DataFrame) -> DataFrame:
@@ -47,9 +45,9 @@ def manifest(files: DataFrame) -> DataFrame:
 def metro_counts_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge every landed file's counts into the stored region-month table
     (by default one table per input folder)."""
-    table = table or scoped_name("metro_counts", data_dir)
-    merged = merge_counts(candidates(load_table(spark, data_dir, "landed_files")), table)
-    return merged.select("region_id", "month", "sales_count", "modified_at")
+    counts = counts_table(spark, table or scoped_name("metro_counts", data_dir))
+    counts.merge(candidates(load_table(spark, data_dir, "landed_files")))
+    return reported(counts)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

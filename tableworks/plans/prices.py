@@ -20,7 +20,7 @@ from tableworks.operators.profile import in_all_periods
 from tableworks.plans.directory import directory_responses
 from tableworks.session import load_table, scoped_name
 from tableworks.sinks.files import write_table
-from tableworks.sinks.tables import upsert_latest
+from tableworks.sinks.tables import NewestTable
 
 # Record fields of the price feed as delivered (all text).
 PRICE_FIELDS = ("period", "stateid", "stateDescription", "sectorid", "sectorName", "price", "price-units")
@@ -110,10 +110,11 @@ def ingest_monthly_prices(spark: SparkSession, data_dir: str, table: str = "mont
 def monthly_prices_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the newest record per (period, area, sector) into the stored table
     (by default one table per input folder)."""
-    table = table or scoped_name("monthly_prices_current", data_dir)
-    merged = upsert_latest(merged_prices(_records(spark, data_dir)), table, PRICE_KEY, FETCH_ORDER)
-    return merged.select(*PRICE_KEY, "state_description", "sector_name", "price",
-                                         "price_units", "fetched_at")
+    rows = merged_prices(_records(spark, data_dir))
+    stored = NewestTable(spark, table or scoped_name("monthly_prices_current", data_dir), rows.schema, PRICE_KEY,
+                         FETCH_ORDER)
+    stored.merge(rows)
+    return stored.current().select(*PRICE_KEY, "state_description", "sector_name", "price", "price_units", "fetched_at")
 
 
 def price_sector_averages(spark: SparkSession, data_dir: str) -> DataFrame:

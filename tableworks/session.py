@@ -8,6 +8,7 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,7 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object store path) before running tableworks jobs"
@@ -59,6 +60,16 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return "/".join(pieces)
 
 
+def durable_path(spark: SparkSession, *parts: str) -> str:
+    """A path that later sessions find again, for stored tables and stream checkpoints.
+
+    It lies directly below the folder set as ``spark.checkpoint.dir``, whereas
+    ``work_path`` lies below the subfolder that Spark makes for one application.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_dir(spark)
+    return "/".join([base.rstrip("/"), "tableworks-state", *parts])
+
+
 def ensure_schema(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> str:
     """Create a catalog schema if missing, placed in the shared folder.
 

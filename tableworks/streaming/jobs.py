@@ -9,43 +9,31 @@ arrival order.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import hour_start
-from tableworks.operators.latest import latest_by
 from tableworks.plans import crew, directory, metro
-from tableworks.session import DEFAULT_SCHEMA, load_table, materialize, read_stored, table_glob, work_path
-from tableworks.sinks.tables import upsert_latest
+from tableworks.session import durable_path, load_table, scoped_name, table_glob
+from tableworks.sinks.tables import NewestTable
 from tableworks.streaming.runner import run_until_caught_up, stream_source
 
 
-PAGE_BUCKETS = 64
-
-
 # ------------------------------------------------------------ crew: latest roster
 
-def latest_crews(polls: DataFrame, table: str, checkpoint: str | None = None) -> DataFrame:
+def latest_crews(polls: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep, per feed, the latest accepted poll (by polled_at, then poll_id);
     return one row per distinct (craft, name) of that poll."""
     gated = crew.accepted(polls).select("feed_id", "polled_at", "poll_id", "body")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_by(batch, ["feed_id"], ["polled_at", "poll_id"], ["polled_at", "poll_id", "body"])
-        upsert_latest(newest, table, ["feed_id"], ["polled_at", "poll_id"], snapshot=False)
-
-    run_until_caught_up(gated, merge, checkpoint, "crew_roster_latest")
-    spark = polls.sparkSession
-    stored = crew.with_people(materialize(read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`").drop("_bucket")))
-    return (stored.select("feed_id", "poll_id", "polled_at", F.inline("people"))
+    newest = NewestTable(polls.sparkSession, table, gated.schema, ["feed_id"], ["polled_at", "poll_id"])
+    run_until_caught_up(gated, lambda batch, batch_id: newest.merge(batch), checkpoint)
+    return (crew.with_people(newest.current()).select("feed_id", "poll_id", "polled_at", F.inline("people"))
             .select("feed_id", "craft", "name", "poll_id", "polled_at").distinct())
 
 
 # ------------------------------------------------------- crew: hourly poll health
 
-def hourly_health(polls: DataFrame, partials_path: str, checkpoint: str | None = None) -> DataFrame:
+def hourly_health(polls: DataFrame, partials_path: str, checkpoint: str) -> DataFrame:
     """Polls and accepted polls per feed and UTC hour, every row counted however late.
 
     Each micro-batch writes its own partial counts to ``<partials_path>/batch_id=<n>``
@@ -63,7 +51,7 @@ def hourly_health(polls: DataFrame, partials_path: str, checkpoint: str | None =
                 .agg(F.count(F.lit(1)).alias("polls"), F.count_if("ok").alias("accepted")))
         part.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
 
-    run_until_caught_up(counted, merge, checkpoint, "poll_health_hourly")
+    run_until_caught_up(counted, merge, checkpoint)
     return (spark.read.schema("feed_id bigint, hour timestamp, polls bigint, accepted bigint, batch_id bigint")
             .parquet(partials_path).groupBy("feed_id", "hour")
             .agg(F.sum("polls").cast("bigint").alias("polls"), F.sum("accepted").cast("bigint").alias("accepted")))
@@ -71,92 +59,55 @@ def hourly_health(polls: DataFrame, partials_path: str, checkpoint: str | None =
 
 # ----------------------------------------------------------------- metro files
 
-def metro_stream(files: DataFrame, table: str, checkpoint: str | None = None) -> DataFrame:
+def metro_stream(files: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Merge each arriving batch of landed files into the region-month table."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        metro.merge_counts(metro.candidates(batch), table, snapshot=False)
-
-    run_until_caught_up(files, merge, checkpoint, "metro_files_stream")
-    return materialize(read_stored(files.sparkSession, f"`{DEFAULT_SCHEMA}`.`{table}`")
-                       .select("region_id", "month", "sales_count", "modified_at"))
+    counts = metro.counts_table(files.sparkSession, table)
+    run_until_caught_up(files, lambda batch, batch_id: counts.merge(metro.candidates(batch)), checkpoint)
+    return metro.reported(counts)
 
 
 # ---------------------------------------------------------- directory responses
 
-def venue_stream(responses: DataFrame, requests: DataFrame, table: str, pages_path: str,
-                 checkpoint: str | None = None) -> DataFrame:
-    """Keep the venue table current while directory responses arrive.
-
-    Every usable directory response of a micro-batch is landed once, in the
-    batch's own folder ``<pages_path>/batch_id=<n>`` (a replayed batch
-    overwrites its own folder, nothing else is rewritten), partitioned by a
-    hash bucket of the request id.  For the requests a batch touches, the kept
-    pages are recomputed from everything landed so far in their buckets only,
-    so a page that arrives before an earlier page starts counting as soon as
-    the gap is filled; their venues are merged by the newest-fetch rule.
-    """
-    spark = responses.sparkSession
-    # The request table grows with the data, so no broadcast is forced: Spark
-    # broadcasts it only while its measured size is under the threshold.
-    wanted = requests.filter(F.col("source") == "directory").select("request_id")
-    landed_schema = ("response_id bigint, request_id bigint, page int, status int, body string, "
-                     "fetched_at timestamp, batch_id bigint, _rb int")
-    request_bucket = F.pmod(F.xxhash64("request_id"), F.lit(PAGE_BUCKETS)).cast("int")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        usable = directory.usable_fetches(batch.join(wanted, "request_id", "left_semi")) \
-            .select("response_id", "request_id", "page", "status", "body", "fetched_at") \
-            .withColumn("_rb", request_bucket)
-        usable.write.mode("overwrite").partitionBy("_rb").parquet(f"{pages_path}/batch_id={batch_id}")
-        mine = session.read.schema(landed_schema.rsplit(", batch_id", 1)[0] + ", _rb int") \
-            .parquet(f"{pages_path}/batch_id={batch_id}")
-        # At most PAGE_BUCKETS small integers: the request buckets this batch touched.
-        buckets = [r[0] for r in mine.select("_rb").distinct().collect()]
-        if not buckets:
-            return
-        touched = mine.select("request_id").distinct()
-        landed = (session.read.schema(landed_schema).parquet(pages_path)
-                  .filter(F.col("_rb").isin(buckets)).drop("batch_id", "_rb")
-                  .join(touched, "request_id", "left_semi"))
-        kept = directory.with_bodies(
-            directory.kept_pages(directory.chosen_fetches(directory.usable_fetches(landed)), directory.PAGE_SIZE),
-            landed.dropDuplicates(["response_id"]))
-        fresh = directory.current_venues(
-            directory.records(kept, ["response_id", "fetched_at"]).filter(F.col("id").isNotNull()))
-        upsert_latest(fresh, table, ["id"], ["fetched_at", "response_id", "position"], snapshot=False)
-
-    run_until_caught_up(responses, merge, checkpoint, "venue_directory_stream")
-    return materialize(read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`").select(*directory.VENUE_FIELDS,
-                                                                                  "fetched_at"))
+def venue_stream(responses: DataFrame, requests: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Keep the venue directory current while its responses arrive, in any order."""
+    venues = directory.VenueDirectory(responses.sparkSession, table)
+    run_until_caught_up(responses, lambda batch, batch_id: venues.merge(requests, batch), checkpoint)
+    return venues.venues()
 
 
 # ---------------------------------------------------------------- stored jobs
+# Tables and checkpoints are named after the job and the input folder, so a
+# later call, also from a new session, reads only what has arrived since.
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = load_table(spark, data_dir, name).schema
     return stream_source(spark, table_glob(data_dir, name), schema)
 
 
-def _fresh(name: str) -> str:
-    return f"{name}_{uuid.uuid4().hex[:12]}"
+def _checkpoint(spark: SparkSession, name: str) -> str:
+    return durable_path(spark, "checkpoints", name)
 
 
 def crew_roster_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_crews(_stream_of(spark, data_dir, "crew_polls"), _fresh("crew_latest"))
+    name = scoped_name("crew_latest", data_dir)
+    return latest_crews(_stream_of(spark, data_dir, "crew_polls"), name, _checkpoint(spark, name))
 
 
 def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_health(_stream_of(spark, data_dir, "crew_polls"), work_path(spark, "poll_health_partials"))
+    name = scoped_name("poll_health", data_dir)
+    return hourly_health(_stream_of(spark, data_dir, "crew_polls"), durable_path(spark, "partials", name),
+                         _checkpoint(spark, name))
 
 
 def metro_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metro_stream(_stream_of(spark, data_dir, "landed_files"), _fresh("metro_counts_stream"))
+    name = scoped_name("metro_stream", data_dir)
+    return metro_stream(_stream_of(spark, data_dir, "landed_files"), name, _checkpoint(spark, name))
 
 
 def venue_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    name = scoped_name("venues_stream", data_dir)
     return venue_stream(_stream_of(spark, data_dir, "api_responses"), load_table(spark, data_dir, "api_requests"),
-                        _fresh("venues_stream"), work_path(spark, "venue_pages"))
+                        name, _checkpoint(spark, name))
 
 
 # ------------------------------------------- expected results in SQL (DuckDB)

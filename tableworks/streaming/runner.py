@@ -13,8 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableworks.session import work_path
-
 
 def stream_source(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,18 +24,14 @@ def stream_source(spark: SparkSession, path: str, schema, fmt: str = "parquet",
 
 
 def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
-                        checkpoint: str | None = None, name: str = "stream") -> str:
-    """Process everything available now in micro-batches, then stop.
-
-    Returns the checkpoint location (pass it again to resume later).
-    """
-    checkpoint = checkpoint or work_path(stream.sparkSession, "checkpoints", name)
+                        checkpoint: str) -> None:
+    """Process everything that has arrived since the last call with this
+    ``checkpoint`` in micro-batches, then stop."""
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return checkpoint
 
 
 def landed_file_stream(spark: SparkSession, folder: str, glob: str | None = None,

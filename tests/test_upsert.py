@@ -1,35 +1,56 @@
+"""Merging into stored tables: what is written, what stays, and what a new session finds."""
+
 import os
 
-from tableworks.sinks.tables import upsert_latest
-
-
-def _files_by_bucket(spark, table):
-    loc = spark.catalog.getDatabase("bronze").locationUri.replace("file:", "") + "/" + table
-    out = {}
-    for d in os.listdir(loc):
-        if d.startswith("_bucket="):
-            out[d] = sorted(f for f in os.listdir(os.path.join(loc, d)) if f.endswith(".parquet"))
-    return out
-
-
-def test_merge_keeps_newest_and_rewrites_only_touched_buckets(spark):
-    schema = "k long, o long, v string"
-    first = spark.createDataFrame([(k, 1, f"v{k}") for k in range(200)], schema)
-    got = upsert_latest(first, "upsert_t", ["k"], ["o"], buckets=16)
-    assert got.count() == 200
-    before = _files_by_bucket(spark, "upsert_t")
-    change = spark.createDataFrame([(5, 2, "new"), (5, 0, "old"), (7, 0, "stale"), (500, 1, "added")], schema)
-    got = {r.k: r.v for r in upsert_latest(change, "upsert_t", ["k"], ["o"], buckets=16).collect()}
-    assert got[5] == "new" and got[7] == "v7" and got[500] == "added" and len(got) == 201
-    after = _files_by_bucket(spark, "upsert_t")
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert 1 <= len(changed) <= 3
-    again = {r.k: r.v for r in upsert_latest(change, "upsert_t", ["k"], ["o"], buckets=16).collect()}
-    assert again == got
-
-
-def test_merge_of_empty_batch_changes_nothing(spark):
-    schema = "k long, o long, v string"
-    upsert_latest(spark.createDataFrame([(1, 1, "a")], schema), "upsert_e", ["k"], ["o"])
-    out = upsert_latest(spark.createDataFrame([], schema), "upsert_e", ["k"], ["o"])
-    assert [tuple(r) for r in out.collect()] == [(1, 1, "a")]
+from tableworks.session import durable_path
+from tableworks.sinks.tables import NewestTable
+
+COLUMNS = "k long, o long, v string"
+
+
+def _files(table):
+    folder = table.folder.removeprefix("file:")
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def _rows(table):
+    return {r.k: r.v for r in table.current().collect()}
+
+
+def test_a_small_merge_leaves_all_files_in_place(spark):
+    table = NewestTable(spark, "upsert_files", COLUMNS, ["k"], ["o"])
+    table.merge(spark.range(20_000).selectExpr("id AS k", "1L AS o", "'first' AS v"))
+    before = _files(table)
+    change = spark.range(0, 20_000, 500).selectExpr("id AS k", "2L AS o", "'second' AS v")
+    table.merge(change)
+    added = _files(table) - before
+    assert before <= _files(table)
+    assert spark.read.parquet(*added).count() == 40
+    table.merge(change)
+    table.merge(spark.createDataFrame([(0, 1, "late"), (None, 1, "no key")], COLUMNS))
+    found = _rows(table)
+    assert len(found) == 20_001 and found[0] == "second" and found[1] == "first" and found[None] == "no key"
+    assert spark.read.parquet(*(_files(table) - before)).count() == 41
+
+
+def test_compaction_moves_the_table_and_keeps_open_readers(spark):
+    table = NewestTable(spark, "upsert_compact", COLUMNS, ["k"], ["o"])
+    for o in range(4):
+        table.merge(spark.range(100).selectExpr("id AS k", f"{o}L AS o", f"'{o}' AS v"), small_bytes=10**9)
+    reader, before = table.current(), _files(table)
+    table.merge(spark.createDataFrame([(5, 9, "new")], COLUMNS), small_bytes=0)
+    assert before < _files(table)
+    assert reader.count() == 100 and _rows(table)[5] == "new" and _rows(table)[6] == "3"
+    spark.sql(f"DROP TABLE {table.full}")  # as in a new session, whose catalog is empty
+    assert len(_rows(NewestTable(spark, "upsert_compact", COLUMNS, ["k"], ["o"]))) == 100
+
+
+def test_a_first_merge_without_rows_gives_an_empty_table(spark):
+    table = NewestTable(spark, "upsert_empty", COLUMNS, ["k"], ["o"])
+    table.merge(spark.createDataFrame([], COLUMNS))
+    assert table.current().count() == 0 and table.current().columns == ["k", "o", "v"]
+
+
+def test_stored_tables_lie_outside_the_folder_of_one_application(spark):
+    assert spark.sparkContext.applicationId not in durable_path(spark, "tables")
+    assert durable_path(spark, "tables") == f"{spark.sparkContext.getConf().get('spark.checkpoint.dir')}/tableworks-state/tables"
