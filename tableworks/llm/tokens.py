@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableworks.llm.batches import add_columns, broadcast_value, chunks, pack, stored, unpack
+from tableworks.llm.batches import add_columns, broadcast_value, chunks, pack, unpack
 
 #: Splits a text into the words that are encoded on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,9 +26,11 @@ BLOCK_BYTES = 16_000_000
 #: A byte that UTF-8 never uses.
 BETWEEN = b"\xff"
 
-#: A block's row of documents has no ``part``; its other rows hold the words that one task encodes.
+#: Of a block's rows one has its documents and the positions of their words; each other one has words of one ``part``.
 CELLS = "block long, part int, slots binary, words binary, doc_ids array<long>, lengths array<int>"
-CODES = "block long, slots binary, sizes binary, tokens binary"
+CELL_SCHEMA = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("slots", pa.binary()), ("words", pa.binary()),
+                         ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32()))])
+CODES = "block long, slots binary, sizes binary, tokens binary, doc_ids array<long>, lengths array<int>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,34 +71,42 @@ def split_block(texts: list[str | None], parts: int) -> tuple[np.ndarray, list[i
 
 
 def explode_words(docs: DataFrame, parts: int) -> DataFrame:
-    """Each block's positions, and its distinct words addressed to the tasks that encode them."""
-    schema = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("slots", pa.binary()), ("words", pa.binary()),
-                        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32()))])
+    """Each block's positions, and its distinct words addressed to the tasks that encode them.
 
+    A block is known by a hash of its ids and texts, so it keeps its name if its task runs again.
+    """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for texts in chunks(batch, "text", BLOCK_BYTES):
-                sequence, lengths, cells = split_block(texts["text"].to_pylist(), parts)
+            for rows in chunks(batch, "text", BLOCK_BYTES):
+                ids, texts = rows["doc_id"].to_pylist(), rows["text"].to_pylist()
+                name, number = xxhash.xxh3_64(repr((task, number, ids))), number + 1
+                for text in texts:
+                    name.update(text or "")
+                block = int(np.uint64(name.intdigest()).astype(np.int64))
+                sequence, lengths, cells = split_block(texts, parts)
                 yield pa.RecordBatch.from_pylist(
-                    [{"block": block, "slots": pack(sequence), "doc_ids": texts["doc_id"].to_pylist(), "lengths": lengths},
+                    [{"block": block, "part": block % parts, "slots": pack(sequence), "doc_ids": ids, "lengths": lengths},
                      *({"block": block, "part": part, "slots": pack(np.diff(slots, prepend=0)),
                         "words": zstandard.compress(BETWEEN.join(words))} for part, (slots, words) in cells.items())],
-                    schema)
-                block += 1
+                    CELL_SCHEMA)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(explode, CELLS)
 
 
 def encode_words(cells: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encode each distinct word once, and answer every block that asked for it."""
+    """Encode each distinct word once, and answer every block that asked for it; positions pass through."""
     held = broadcast_value(cells.sparkSession, ranks)
 
-    def encode(cell_table: pa.Table) -> pa.Table:
+    def encode(batch: pa.Table) -> pa.Table:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=held(), special_tokens={})
         known: dict[bytes, list[int]] = {}
         sizes, tokens = [], []
-        for data in cell_table["words"].to_pylist():
+        for data in batch["words"].to_pylist():
+            if data is None:
+                sizes.append(None)
+                tokens.append(None)
+                continue
             found = []
             for word in zstandard.decompress(data).split(BETWEEN):
                 ids = known.get(word)
@@ -104,10 +115,11 @@ def encode_words(cells: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 found.append(ids)
             sizes.append(pack(np.fromiter(map(len, found), np.uint32, len(found))))
             tokens.append(pack(np.array([token for ids in found for token in ids], np.uint32)))
-        return pa.table({"block": cell_table["block"], "slots": cell_table["slots"],
-                         "sizes": pa.array(sizes, pa.binary()), "tokens": pa.array(tokens, pa.binary())})
+        return pa.table([batch["block"], batch["slots"], pa.array(sizes, pa.binary()), pa.array(tokens, pa.binary()),
+                         batch["doc_ids"], batch["lengths"]],
+                        names=["block", "slots", "sizes", "tokens", "doc_ids", "lengths"])
 
-    return cells.filter("part IS NOT NULL").groupBy("part").applyInArrow(encode, CODES)
+    return cells.groupBy("part").applyInArrow(encode, CODES)
 
 
 def reassemble(block: pa.Table) -> pa.Table:
@@ -142,11 +154,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = stored(explode_words(docs, parts), "word-cells")
-    asked = (cells.filter("part IS NULL")
-             .selectExpr("block", "slots", "CAST(NULL AS binary) sizes", "CAST(NULL AS binary) tokens", "doc_ids", "lengths"))
-    codes = encode_words(cells, ranks).selectExpr("*", "CAST(NULL AS array<long>) doc_ids", "CAST(NULL AS array<int>) lengths")
-    return asked.unionByName(codes).groupBy("block").applyInArrow(reassemble, "doc_id long, ids array<int>")
+    codes = encode_words(explode_words(docs, parts), ranks)
+    return codes.groupBy("block").applyInArrow(reassemble, "doc_id long, ids array<int>")
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
