@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
@@ -164,15 +165,23 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     The table has one entry per token, so it is joined where the ids are. Null
     ids, and ids with one that the table lacks, give null.
     """
-    held = broadcast_value(tokens.sparkSession, {rank: token for token, rank in ranks.items()})
+    table = [b""] * (max(ranks.values(), default=-1) + 2)
+    for token, rank in ranks.items():
+        table[rank] = token
+    known = np.zeros(len(table), bool)
+    known[list(ranks.values())] = True
+    held = broadcast_value(tokens.sparkSession, (pa.array(table, pa.binary()), known))
 
     def look_up(batch: pa.RecordBatch) -> list:
-        token_bytes, decoded = held().__getitem__, []
-        for ids in batch["ids"].to_pylist():
-            try:
-                decoded.append(None if ids is None else b"".join(map(token_bytes, ids)))
-            except KeyError:
-                decoded.append(None)
-        return [decoded]
+        table, known = held()
+        lists = batch["ids"]
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        ids = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1).astype(np.int64)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+        wrong = np.concatenate([[0], np.cumsum(~known[ids])])[ends]
+        found = table.take(pa.array(ids))
+        places = np.frombuffer(found.buffers()[1], np.int32)[ends] if len(ids) else ends.astype(np.int32)
+        decoded = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(places), found.buffers()[2] or pa.py_buffer(b"")])
+        return [pc.if_else(pc.and_(lists.is_valid(), pa.array(wrong[1:] == wrong[:-1])), decoded, None)]
 
     return add_columns(tokens, T.StructType([T.StructField("decoded", T.BinaryType())]), look_up, column="ids")
