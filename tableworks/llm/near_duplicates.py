@@ -21,11 +21,11 @@ TOKENS = 64
 #: Independent trees. A pair at the least similarity meets in one with a chance of over a half.
 TREES = 12
 #: Levels that every document goes down before nodes are compared, and the last one that divides by tokens.
-FIRST_LEVELS, LAST_LEVEL = 2, 5
+FIRST_LEVELS, LAST_LEVEL = 2, 3
 #: Nodes of at most this many documents are compared exhaustively.
 NODE = 64
-#: Parts into which a node is split at random below the last level.
-PARTS = 16
+#: Mean size of the parts into which a larger node is dealt at random below the last level.
+PART = 48
 #: Pairs whose tokens agree less often than the similarity less this margin (almost four standard errors) are not confirmed.
 MARGIN = 0.2
 
@@ -109,7 +109,8 @@ def grow_trees(rows: DataFrame, level: int, similarity: float) -> DataFrame:
             for node in starts:
                 own = np.arange(len(ids))
                 if level > LAST_LEVEL:
-                    node = _mixed(node, _mixed(node, ids.view(np.uint64)) % np.uint64(PARTS) + np.uint64(1))
+                    parts = (batch["count"].to_numpy() // PART + 1).astype(np.uint64)
+                    node = _mixed(node, _mixed(node, ids.view(np.uint64)) % parts + np.uint64(1))
                 else:
                     for _ in range(1 if level else FIRST_LEVELS):
                         chosen, node = choose_paths(node, tokens[own], similarity)
@@ -205,7 +206,7 @@ def candidate_groups(sets: DataFrame, similarity: float) -> DataFrame:
     """All candidate groups of the trees, as ``node`` and ``set_id``."""
     level, rows, groups = 0, sets.select("set_id", "tokens"), []
     while True:
-        placed = grow_trees(rows, level, similarity)
+        placed = stored(grow_trees(rows, level, similarity), "paths")
         shared = placed.groupBy("node").count().filter("count > 1")
         nodes = stored(placed.join(shared, "node").join(sets.select("set_id", "tokens"), "set_id"), "nodes")
         groups.append(compare_tokens(nodes.filter(F.col("count") <= NODE), similarity))
