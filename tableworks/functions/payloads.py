@@ -13,10 +13,21 @@ def starts_with_json(body: Column | str, opener: str) -> Column:
     return F.regexp_replace(_col(body), r"^\s+", "").startswith(opener)
 
 
+def is_json(body: Column | str, opener: str) -> Column:
+    """True when the whole body is one strict JSON value that starts with ``opener``.
+
+    Spark's lenient JSON functions also read single quotes and ignore what
+    follows a value, so the body is parsed strictly, as the only element of an array.
+    """
+    b = _col(body)
+    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    alone = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(starts_with_json(b, opener), alone).otherwise(F.lit(False))
+
+
 def array_length(body: Column | str) -> Column:
     """Number of elements when the body is a JSON array, else NULL."""
-    b = _col(body)
-    return F.when(starts_with_json(b, "["), F.json_array_length(b))
+    return F.when(is_json(body, "["), F.json_array_length(_col(body)))
 
 
 def is_json_array(body: Column | str) -> Column:
@@ -27,7 +38,7 @@ def message_equals(body: Column | str, value: str, path: str = "$.message") -> C
     """True when the body is a JSON object whose field at ``path`` equals ``value``
     exactly (case-sensitive)."""
     b = _col(body)
-    return F.coalesce(starts_with_json(b, "{") & (F.get_json_object(b, path) == F.lit(value)), F.lit(False))
+    return F.coalesce(is_json(b, "{") & (F.get_json_object(b, path) == F.lit(value)), F.lit(False))
 
 
 def error_kind(status: Column | str, body: Column | str,

@@ -87,7 +87,7 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def distinct_count(df: DataFrame, column: str) -> Column:
     """Aggregate: exact distinct count in which NULL counts as one value."""
     return (F.count_distinct(qcol(column))
-            + F.max(F.when(qcol(column).isNull(), 1).otherwise(0))).cast("bigint")
+            + F.coalesce(F.max(F.when(qcol(column).isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint")
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -7,15 +7,19 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import text_concat, text_to_int
 from tableworks.operators.profile import duplicate_count
-from tableworks.session import load_table, work_path
+from tableworks.session import load_table, ship_by_value, work_path
 from tableworks.sinks.files import write_csv
 from tableworks.sources.files import read_csv
 
+ship_by_value(__name__)
+
 TYPED_GAME_SCHEMA = ("season int, w_team_id string, l_team_id string, w_score_int int, "
                      "l_score_int int, total_points int")
 
@@ -49,8 +53,39 @@ def wins_by_season(games: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("wins")))
 
 
+def team_ratings(games: DataFrame) -> DataFrame:
+    """Rate each season's teams from who beat whom, so that wins over strong opponents count more.
+
+    The ratings of a season solve ``(2 + games) * rating = 1 + (wins - losses) / 2 +
+    the sum of the opponents' ratings``, with one equation per team.  Games are
+    first added up per pair of teams, so a season's size is set by its teams.
+    """
+    played = games.filter(F.col("w_team_id") != F.col("l_team_id")).select(
+        text_to_int("season").alias("season"), "w_team_id", "l_team_id")
+    sides = played.select("season", F.inline(F.array(
+        F.struct(F.col("w_team_id").alias("team_id"), F.col("l_team_id").alias("opponent"), F.lit(1).alias("won")),
+        F.struct(F.col("l_team_id").alias("team_id"), F.col("w_team_id").alias("opponent"), F.lit(0).alias("won")))))
+    pairs = sides.groupBy("season", "team_id", "opponent").agg(F.count("*").alias("games"), F.sum("won").alias("wins"))
+
+    def solve(season: pd.DataFrame) -> pd.DataFrame:
+        teams = season.groupby("team_id", as_index=False).agg(
+            season=("season", "first"), games=("games", "sum"), wins=("wins", "sum")).sort_values("team_id")
+        place = {team: number for number, team in enumerate(teams.team_id)}
+        equations = np.diag(2.0 + teams.games.to_numpy())
+        equations[season.team_id.map(place), season.opponent.map(place)] -= season.games
+        teams["rating"] = np.linalg.solve(equations, 1 + teams.wins.to_numpy() - teams.games.to_numpy() / 2)
+        return teams[["season", "team_id", "games", "wins", "rating"]]
+
+    return pairs.groupBy("season").applyInPandas(
+        solve, "season int, team_id string, games bigint, wins bigint, rating double")
+
+
 # ---------------------------------------------------------------- stored jobs
 
+def season_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return team_ratings(load_table(spark, data_dir, "games"))
+
+
 def string_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_text(load_table(spark, data_dir, "games"))
 

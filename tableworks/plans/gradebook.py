@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.scalars import pass_fail_score, row_total
 from tableworks.operators.reshape import qcol, to_long, unmatched
-from tableworks.session import load_table
+from tableworks.session import load_table, read_stored
 from tableworks.sinks.files import write_table
 
 TEST_COLUMNS = ["test1", "test2", "test3", "final_exam"]
@@ -112,6 +112,26 @@ def item_averages(facts: DataFrame, items: DataFrame) -> DataFrame:
             .agg(F.count("score").cast("bigint").alias("scored"), F.avg("score").alias("average_score")))
 
 
+def violations(grades: DataFrame, items: DataFrame, students: DataFrame) -> DataFrame:
+    """Every faulty entry of the wide gradebook: ``student_id, item, value, reason``.
+
+    Faults are points outside 0 to the item's total, marks other than ``P`` and
+    ``F``, and students missing from the roster.  A missing cell is no fault.
+    """
+    cells = [F.struct(F.lit(f.name).alias("item"), qcol(f.name).cast("string").alias("value"),
+                      F.lit(isinstance(f.dataType, T.StringType)).alias("mark"))
+             for f in grades.schema.fields if f.name != "student_id"]
+    entries = (grades.select("student_id", F.inline(F.array(*cells))).filter(F.col("value").isNotNull())
+               .join(items.select("item", "total_points"), "item"))
+    wrong_mark = F.col("mark") & ~F.col("value").isin("P", "F")
+    points = F.when(~F.col("mark"), F.col("value").cast("int"))
+    reason = (F.when(wrong_mark, "unknown mark")
+              .when((points < 0) | (points > F.col("total_points")), "out of range"))
+    unknown = grades.join(students, "student_id", "left_anti").selectExpr(
+        "student_id", "CAST(NULL AS string) AS item", "CAST(NULL AS string) AS value", "'unknown student' AS reason")
+    return entries.select("student_id", "item", "value", reason.alias("reason")).filter("reason IS NOT NULL").union(unknown)
+
+
 # ---------------------------------------------------------------- stored jobs
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -123,9 +143,18 @@ def gradebook_facts(spark: SparkSession, data_dir: str, table: str = "gradebook_
     """Build the fact table and store it in the catalog, replacing any earlier
     version; returns the facts."""
     grades, items, _ = _inputs(spark, data_dir)
-    facts = score_facts(grades, items)
-    write_table(facts, table)
-    return facts
+    return read_stored(spark, write_table(score_facts(grades, items), table))
+
+
+def gradebook_violations(spark: SparkSession, data_dir: str, quarantine: str = "gradebook_faults",
+                         clean: str = "gradebook_clean") -> DataFrame:
+    """Store the gradebook's faults in one table and the rows without any in
+    another, one per student; return the faults."""
+    grades, items, students = _inputs(spark, data_dir)
+    grades = grades.dropDuplicates(["student_id"])
+    faults = read_stored(spark, write_table(violations(grades, items, students), quarantine))
+    write_table(grades.join(faults, "student_id", "left_anti"), clean)
+    return faults
 
 
 def student_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tableworks.operators.profile import drop_empty_columns
-from tableworks.session import materialize
+from tableworks.session import materialize, work_path
 from tableworks.sinks.files import write_table
-from tableworks.sources.rest import HttpTransport, read_remote_csv
+from tableworks.sources.rest import HttpTransport, land_responses, read_remote_csv
 
 
-def ingest_remote_csv(requests: DataFrame, transport: HttpTransport, schema: str, table: str) -> DataFrame:
+def ingest_remote_csv(requests: DataFrame, transport: HttpTransport, table: str, column_type=None) -> DataFrame:
     """Download one CSV file per request row, drop columns with no value, and
     replace the catalog table.  Any HTTP error fails the job before the table
     is touched.
 
-    The download is materialized once, so the empty-column check and the
-    write do not fetch the files a second time.
+    The answers are stored before they are parsed, so no later step fetches a
+    file a second time.
     """
-    rows = materialize(read_remote_csv(requests, transport, schema))
+    folder = work_path(requests.sparkSession, "csv_downloads")
+    rows = materialize(read_remote_csv(requests, transport, lambda answers: land_responses(answers, folder), column_type))
     cleaned = drop_empty_columns(rows)
     write_table(cleaned, table)
     return cleaned

@@ -19,9 +19,8 @@ def rest_scan(spark: SparkSession, data_dir: str, timeout: float = 10.0) -> Data
     return land_responses(fetched, work_path(spark, "rest_scan"))
 
 
-def rest_link_scan(spark: SparkSession, data_dir: str, timeout: float = 100.0, max_pages: int = 1000) -> DataFrame:
+def rest_link_scan(spark: SparkSession, data_dir: str, timeout: float = 100.0) -> DataFrame:
     """Follow ``next`` links from each stored request, 100 s timeout and a 10 ms
     pause per request; the pages are landed once and the stored copy returned."""
-    fetched = fetch_linked(load_table(spark, data_dir, "api_requests"), HttpTransport(timeout=timeout, pause=0.01),
-                           max_pages=max_pages)
+    fetched = fetch_linked(load_table(spark, data_dir, "api_requests"), HttpTransport(timeout=timeout, pause=0.01))
     return land_responses(fetched, work_path(spark, "rest_link_scan"))

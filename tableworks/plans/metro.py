@@ -8,13 +8,18 @@ value).  A rerun with the same files changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import month_start
-from tableworks.session import load_table, scoped_name
+from tableworks.operators.latest import latest_by
+from tableworks.operators.profile import drop_empty_columns
+from tableworks.session import DEFAULT_SCHEMA, load_table, materialize, read_stored, scoped_name
+from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import NewestTable
 from tableworks.sources.files import name_matches
-from tableworks.sources.landed import landed_month_cells
+from tableworks.sources.headers import is_month, parse_csv_texts
+from tableworks.sources.landed import landed_month_cells, read_zipped_csv
 
 KEY = ["region_id", "month"]
 ORDER = ["modified_at", "path", "member", "sales_count"]
@@ -50,6 +55,24 @@ def metro_counts_upsert(spark: SparkSession, data_dir: str, table: str | None =
     return reported(counts)
 
 
+def yearly_growth(counts: DataFrame) -> DataFrame:
+    """Each region's sales in the twelve months up to every month, and their ratio to the twelve before.
+
+    Calendar months count: a total that spans a month without a count is NULL.
+    """
+    at = W.partitionBy("region_id").orderBy("n")
+    year = at.rangeBetween(-11, 0)
+    total = F.when(F.count("sales_count").over(year) == 12, F.sum("sales_count").over(year))
+    totals = (counts.withColumn("n", 12 * F.year("month") + F.month("month")).withColumn("year_total", total)
+              .withColumn("before", F.max("year_total").over(at.rangeBetween(-12, -12))))
+    growth = F.when(F.col("before") != 0, F.col("year_total") / F.col("before"))
+    return totals.select("region_id", "month", "year_total", growth.alias("growth"))
+
+
+def metro_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yearly_growth(metro_counts_upsert(spark, data_dir))
+
+
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest(load_table(spark, data_dir, "landed_files"))
 
@@ -60,29 +83,33 @@ WHERE lower(regexp_extract(path, '[^/]*$')) LIKE '%.csv' OR lower(regexp_extract
 """
 
 
-# Leading columns of a metro CSV file; the monthly columns follow them.
-METRO_LEADING_SCHEMA = ("region_id bigint, size_rank int, region_name string, region_type string, "
-                        "state_code string, notes string")
+#: Types of a metro file's numeric columns; months hold counts, everything else is text.
+NUMBERS = {"region_id": "bigint", "size_rank": "int"}
 
 
-def metro_month_names(first: str = "2019-01", last: str = "2025-06") -> list[str]:
-    """Monthly column names ``yyyy-MM`` from ``first`` to ``last``."""
-    y, m = map(int, first.split("-"))
-    ly, lm = map(int, last.split("-"))
-    out = []
-    while (y, m) <= (ly, lm):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
+def column_type(name: str) -> str:
+    """The type of a metro file's column, by its name in the header."""
+    return "bigint" if is_month(name) else NUMBERS.get(name, "string")
 
 
-def metro_schema(first: str = "2019-01", last: str = "2025-06") -> str:
-    """Declared schema of a metro CSV: leading columns and one count per month."""
-    return METRO_LEADING_SCHEMA + "".join(f", `{n}` bigint" for n in metro_month_names(first, last))
+def archive_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every CSV record inside the landed zip archives."""
+    return read_zipped_csv(load_table(spark, data_dir, "landed_files"), column_type)
 
 
-def archive_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leading columns of every CSV record inside the landed zip archives."""
-    from tableworks.sources.landed import read_zipped_csv
+def downloads(responses: DataFrame) -> DataFrame:
+    """The newest successful answer to each download request, as ``request_id`` and ``body``."""
+    newest = latest_by(responses.filter(F.col("status").between(200, 299) & F.col("body").isNotNull()), ["request_id"],
+                       ["fetched_at", "response_id"], ["response_id"])
+    return responses.join(newest.select("response_id"), "response_id", "left_semi").select("request_id", "body")
+
+
+def url_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all downloaded CSV files, whatever months and column order each has."""
+    return parse_csv_texts(downloads(load_table(spark, data_dir, "csv_responses")), column_type)
+
 
-    return read_zipped_csv(load_table(spark, data_dir, "landed_files"), METRO_LEADING_SCHEMA)
+def ingest_remote_csv(spark: SparkSession, data_dir: str, table: str = "metro_downloads") -> DataFrame:
+    """Store the downloaded records without columns that hold no value, replacing the table."""
+    write_table(drop_empty_columns(materialize(url_csv_scan(spark, data_dir))), table)
+    return read_stored(spark, f"`{DEFAULT_SCHEMA}`.`{table}`")

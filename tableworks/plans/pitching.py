@@ -15,7 +15,7 @@ from tableworks.functions.names import with_clean_names
 from tableworks.operators.profile import (approx_column_profile, column_profile, distinct_count,
                                           distribution_shape, drop_empty_columns, histogram,
                                           in_all_periods, null_counts, numeric_columns, present)
-from tableworks.session import load_table
+from tableworks.session import load_table, read_stored
 from tableworks.sinks.files import write_table
 
 # The numbered questions of the exploration answer sheet, in order.
@@ -119,9 +119,7 @@ def ingest_season_stats(spark: SparkSession, data_dir: str, first: int = 2022, l
                         table: str = "pitching_seasons") -> DataFrame:
     """Load seasons ``first..last`` (both inclusive), clean names, drop empty
     columns, replace the catalog table and return the stored rows."""
-    cleaned = clean_season_stats(_pitching(spark, data_dir), first, last)
-    write_table(cleaned, table)
-    return cleaned
+    return read_stored(spark, write_table(clean_season_stats(_pitching(spark, data_dir), first, last), table))
 
 
 # ------------------------------------------- expected results in SQL (DuckDB)

@@ -11,6 +11,7 @@ newest fetch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tableworks.functions.payloads import starts_with_json
@@ -18,7 +19,7 @@ from tableworks.functions.scalars import month_start, text_to_double, text_to_in
 from tableworks.operators.latest import latest_by
 from tableworks.operators.profile import in_all_periods
 from tableworks.plans.directory import directory_responses
-from tableworks.session import load_table, scoped_name
+from tableworks.session import load_table, read_stored, scoped_name
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import NewestTable
 
@@ -82,6 +83,35 @@ def revisions(records: DataFrame) -> DataFrame:
             .filter(F.col("values") > 1))
 
 
+def price_versions(records: DataFrame) -> DataFrame:
+    """Every price that a key had, with the fetch times from and until which it was the known one.
+
+    Fetches that repeat a price extend its version; a price that comes back is a
+    new one.  Missing prices are a value like any other.
+    """
+    fetched = latest_by(records, [*PRICE_KEY, "fetched_at"], ["response_id", "position"], ["price"])
+    by_time = W.partitionBy(*PRICE_KEY).orderBy("fetched_at")
+    first = F.row_number().over(by_time) == 1
+    changed = fetched.withColumn("_new", first | ~F.col("price").eqNullSafe(F.lag("price").over(by_time))).filter("_new")
+    return changed.select(*PRICE_KEY, "price", F.col("fetched_at").alias("valid_from"),
+                          F.lead("fetched_at").over(by_time).alias("valid_to"))
+
+
+def missing_months(prices: DataFrame) -> DataFrame:
+    """The runs of months in which an (area, sector) pair has no price, between
+    the first and the last month of the whole table."""
+    pair = ["stateid", "sectorid"]
+    number = 12 * F.year("period") + F.month("period") - 1
+    ends = prices.agg(F.min(number).alias("_first"), F.max(number).alias("_last"))
+    edges = prices.select(*pair).distinct().crossJoin(F.broadcast(ends)).select(
+        *pair, F.explode(F.array(F.col("_first") - 1, F.col("_last") + 1)).alias("n"))
+    priced = prices.filter(F.col("price").isNotNull()).select(*pair, number.alias("n")).union(edges)
+    after = priced.withColumn("next", F.lead("n").over(W.partitionBy(*pair).orderBy("n"))).filter("next > n + 1")
+    month = lambda n: F.make_date((n / 12).cast("int"), F.pmod(n, F.lit(12)) + 1, F.lit(1))
+    return after.select(*pair, month(F.col("n") + 1).alias("first_month"), month(F.col("next") - 1).alias("last_month"),
+                        (F.col("next") - F.col("n") - 1).cast("bigint").alias("months"))
+
+
 def sector_year_averages(prices: DataFrame) -> DataFrame:
     return (prices.groupBy("sectorid", F.year("period").alias("year"))
             .agg(F.count("price").cast("bigint").alias("priced"), F.avg("price").alias("average_price")))
@@ -103,8 +133,7 @@ def ingest_monthly_prices(spark: SparkSession, data_dir: str, table: str = "mont
     requests, responses = load_table(spark, data_dir, "api_requests"), load_table(spark, data_dir, "api_responses")
     chosen = chosen_price_fetches(accepted_price_fetches(requests, responses))
     rows = price_records(chosen)
-    write_table(rows, table)
-    return rows
+    return read_stored(spark, write_table(rows, table))
 
 
 def monthly_prices_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -117,6 +146,16 @@ def monthly_prices_upsert(spark: SparkSession, data_dir: str, table: str | None
     return stored.current().select(*PRICE_KEY, "state_description", "sector_name", "price", "price_units", "fetched_at")
 
 
+def monthly_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each monthly price and when it was the known one."""
+    return price_versions(_records(spark, data_dir))
+
+
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months that still lack a price, as ranges to request again."""
+    return missing_months(monthly_prices_upsert(spark, data_dir))
+
+
 def price_sector_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_year_averages(merged_prices(_records(spark, data_dir)))
 

@@ -15,14 +15,14 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
-def csv_options(null_value: str | None = None, header: bool = True, sep: str = ",") -> dict[str, str]:
-    opts = dict(LOSSLESS_CSV, header=str(header).lower(), sep=sep)
+def csv_options(null_value: str | None = None, header: bool = True, sep: str = ",",
+                multi_line: bool = True) -> dict[str, str]:
+    opts = dict(LOSSLESS_CSV, header=str(header).lower(), sep=sep, multiLine=str(multi_line).lower())
     if null_value is not None:
         opts["nullValue"] = null_value
     return opts

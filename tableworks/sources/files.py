@@ -11,14 +11,15 @@ from tableworks.sinks.files import csv_options
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
              infer: bool = False, header: bool = True, sep: str = ",",
-             null_value: str | None = None, recursive: bool = False) -> DataFrame:
-    """Read CSV files.
+             null_value: str | None = None, recursive: bool = False, multi_line: bool = True) -> DataFrame:
+    """Read CSV files of one layout.
 
     With ``schema`` the types are declared (no inference pass); with
     ``infer`` they are inferred from the data (one extra scan); otherwise every
-    column is a string named by the header.
+    column is a string named by the header.  Without ``multi_line`` a large
+    file is split between tasks; that suits data without line breaks in values.
     """
-    reader = spark.read.options(**csv_options(null_value, header, sep))
+    reader = spark.read.options(**csv_options(null_value, header, sep, multi_line))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:

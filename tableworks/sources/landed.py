@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableworks.sources.files import name_matches
+from tableworks.sources.headers import ColumnType, parse_csv_texts
 from tableworks.session import ship_by_value
 
 ship_by_value(__name__)
@@ -110,46 +111,23 @@ def read_landed_folder(spark, path: str, recursive: bool = True) -> DataFrame:
             .select("path", F.col("modificationTime").alias("modified_at"), "content"))
 
 
-def read_zipped_csv(files: DataFrame, schema: str, member_suffix: str = ".csv", header: bool = True,
-                    null_values: tuple[str, ...] = ("", "NA")) -> DataFrame:
-    """Rows of every CSV member of the zip archives among ``files``.
+def zipped_csv_texts(files: DataFrame) -> DataFrame:
+    """The CSV members of the zip archives among ``files``: ``path, member, body``.
 
-    ``schema`` is a DDL string of the leading columns, matched by position;
-    further columns of a row are ignored and missing ones are NULL.  Values
-    that do not fit their declared type become NULL.  Output columns are
-    ``path, member`` followed by ``schema``.  One archive is one unit of work:
-    zip files do not split.
+    One archive is one unit of work: zip files do not split.
     """
-    from pyspark.sql.types import StructType
-
-    struct = StructType.fromDDL(schema)
-    names = [f.name for f in struct.fields]
-    text = "path string, member string, " + ", ".join(f"`{n}` string" for n in names)
-    zips = files.filter(F.lower(F.col("path")).endswith(".zip")).select("path", "content")
-    suffix = member_suffix.lower()
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["path", "member", *names]
         for pdf in batches:
             for row in pdf.itertuples(index=False):
-                with zipfile.ZipFile(io.BytesIO(bytes(row.content))) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir() or not info.filename.lower().endswith(suffix):
-                            continue
-                        reader = csv.reader(io.StringIO(zf.read(info).decode("utf-8-sig", errors="replace")))
-                        if header:
-                            next(reader, None)
-                        chunk = []
-                        for rec in reader:
-                            cells = [None if c in null_values else c for c in rec[:len(names)]]
-                            chunk.append([row.path, info.filename, *cells, *([None] * (len(names) - len(cells)))])
-                            if len(chunk) >= _CHUNK:
-                                yield pd.DataFrame(chunk, columns=cols, dtype=object)
-                                chunk = []
-                        if chunk:
-                            yield pd.DataFrame(chunk, columns=cols, dtype=object)
+                for member, data in csv_members(row.path, bytes(row.content)):
+                    yield pd.DataFrame([[row.path, member, data.decode("utf-8-sig")]], columns=["path", "member", "body"])
 
+    zips = files.filter(name_matches(F.col("path"), [".zip"])).select("path", "content")
     n = files.sparkSession.sparkContext.defaultParallelism
-    raw = zips.repartition(n, "path").mapInPandas(run, text)
-    return raw.select("path", "member", *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
-                                          for f in struct.fields])
+    return zips.repartition(n, "path").mapInPandas(run, "path string, member string, body string")
+
+
+def read_zipped_csv(files: DataFrame, column_type: ColumnType | None = None) -> DataFrame:
+    """Every record of the CSV members of the zip archives among ``files``, after
+    ``path`` and ``member``, with all columns that any member's header names."""
+    return parse_csv_texts(zipped_csv_texts(files), column_type)

@@ -13,9 +13,7 @@ appear in a table, a plan or an error message.
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import io
 import os
 import re
 import time
@@ -27,7 +25,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from tableworks.session import materialize, ship_by_value
+from tableworks.sources.headers import parse_csv_texts
 
 ship_by_value(__name__)
 
@@ -82,27 +82,6 @@ class HttpTransport:
         return text
 
 
-class FileTransport(HttpTransport):
-    """Answers GETs from files: ``<root>/<last url segment>/<k=v&...>.body``
-    (parameters sorted).  A missing file is a 404.  Lets paging and error
-    handling be exercised with no network or server."""
-
-    def __init__(self, root: str, pause: float = 0.0):
-        super().__init__(pause=pause)
-        self.root = root
-
-    def get(self, url, params=None):
-        segment = urllib.parse.urlparse(url).path.rstrip("/").rsplit("/", 1)[-1] or "index"
-        query = dict(urllib.parse.parse_qsl(urllib.parse.urlparse(url).query))
-        query.update(params or {})
-        name = "&".join(f"{k}={v}" for k, v in sorted(query.items())) or "_"
-        path = os.path.join(self.root, segment, urllib.parse.quote(name, safe="=&") + ".body")
-        if not os.path.exists(path):
-            return 404, "not found", {}, None
-        with open(path, encoding="utf-8") as fh:
-            return 200, fh.read(), {}, None
-
-
 _LINK_NEXT = re.compile(r'<([^>]+)>\s*;[^,]*rel="?next"?', re.IGNORECASE)
 
 
@@ -150,13 +129,12 @@ def fetch(requests: DataFrame, transport: HttpTransport, partitions: int | None
     return _spread(requests.select(*cols), partitions).mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def fetch_linked(requests: DataFrame, transport: HttpTransport, max_pages: int = 1000,
-                 partitions: int | None = None) -> DataFrame:
+def fetch_linked(requests: DataFrame, transport: HttpTransport, partitions: int | None = None) -> DataFrame:
     """Follow ``next`` links from each request's first page.
 
     Pages of one chain are fetched one after another (each needs the previous
-    link); chains run in parallel across tasks.  A chain longer than
-    ``max_pages`` raises, so a link loop cannot run forever.
+    link) and passed on as they arrive; chains run in parallel across tasks.  A
+    chain may have any length, but a link back to a page of its own raises.
     """
     has_params = "params" in requests.columns
 
@@ -164,25 +142,26 @@ def fetch_linked(requests: DataFrame, transport: HttpTransport, max_pages: int =
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 params = dict(row.params) if has_params and row.params is not None else {}
-                url, page, out = row.url, 1, []
+                url, page, visited = row.url, 1, set()
                 while url is not None:
-                    if page > max_pages:
-                        raise RuntimeError(f"request {row.request_id}: more than {max_pages} linked pages")
+                    if url in visited:
+                        raise RuntimeError(f"request {row.request_id}: the linked pages form a loop")
+                    visited.add(url)
                     status, body, headers, error = transport.get(url, params if page == 1 else None)
                     link = next_link(headers, body)
                     if link is not None:
                         link = urllib.parse.urljoin(url, link)
-                    out.append((row.request_id, page, url, status, body, link, error, _now()))
+                    yield pd.DataFrame([(row.request_id, page, url, status, body, link, error, _now())],
+                                       columns=["request_id", "page", "url", "status", "body", "next_url", "error",
+                                                "fetched_at"])
                     url, page = link, page + 1
-                yield pd.DataFrame(out, columns=["request_id", "page", "url", "status", "body", "next_url",
-                                                 "error", "fetched_at"])
 
     cols = ["request_id", "url"] + (["params"] if has_params else [])
     return _spread(requests.select(*cols), partitions).mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size: int = 100,
-                wave: int = 4, max_pages: int = 1000, on_error: str = "raise",
+                wave: int = 4, on_error: str = "raise",
                 partitions: int | None = None) -> DataFrame:
     """Read numbered pages 1, 2, ... of each request up to the first short page.
 
@@ -192,8 +171,7 @@ def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size:
     stops at its first short page.  A failed page (non-200 status or a body
     that is not a JSON array) before that raises by default; with
     ``on_error="stop"`` the request simply ends there and only its earlier
-    pages count.  Reaching ``max_pages`` is an error.  Returns all landed
-    responses; :func:`tableworks.operators.paging.kept_pages` picks the pages
+    pages count.  Returns all landed responses; :func:`tableworks.operators.paging.kept_pages` picks the pages
     that belong to the result.
     """
     from tableworks.functions.payloads import array_length
@@ -204,8 +182,6 @@ def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size:
     landed: list[DataFrame] = []
     first = 1
     while True:
-        if first > max_pages:
-            raise RuntimeError(f"paging reached max_pages={max_pages} without a short page")
         pages = open_requests.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(first + wave - 1))))
         stored = land(fetch(pages, transport, partitions))
         landed.append(stored)
@@ -230,47 +206,19 @@ def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size:
     return out
 
 
-def read_remote_csv(requests: DataFrame, transport: HttpTransport, schema: str,
-                    null_values: tuple[str, ...] = ("", "NA"), partitions: int | None = None) -> DataFrame:
-    """Download one CSV file per request row and parse it against ``schema``
-    (a DDL string of the file's columns, in order); the request id comes first.
+def read_remote_csv(requests: DataFrame, transport: HttpTransport, land, column_type=None) -> DataFrame:
+    """Download one CSV file per request row and parse them as one table, by
+    header name; the request id comes first.
 
-    Any HTTP or network error fails the job.  Files are parsed with the
-    streaming ``csv`` module inside the task, in chunks, so a large file
-    never has to fit in memory as a whole table.
+    ``land`` stores the answers and returns the stored copy, so each file is
+    fetched once.  Any HTTP or network error then fails the job.
     """
-    from pyspark.sql.types import StructType
-
-    struct = StructType.fromDDL(schema)
-    names = [f.name for f in struct.fields]
-    out_schema = StructType.fromDDL(f"request_id bigint, {schema}")
-    has_params = "params" in requests.columns
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                params = dict(row.params) if has_params and row.params is not None else {}
-                status, body, _, error = transport.get(row.url, params)
-                if error is not None or status is None or not 200 <= status <= 299:
-                    raise RuntimeError(f"request {row.request_id}: download failed ({status or error})")
-                reader = csv.reader(io.StringIO(body))
-                next(reader, None)
-                chunk = []
-                for rec in reader:
-                    cells = [None if c in null_values else c for c in rec[:len(names)]]
-                    cells += [None] * (len(names) - len(cells))
-                    chunk.append([row.request_id, *cells])
-                    if len(chunk) >= 50_000:
-                        yield pd.DataFrame(chunk, columns=["request_id", *names], dtype=object)
-                        chunk = []
-                if chunk:
-                    yield pd.DataFrame(chunk, columns=["request_id", *names], dtype=object)
-
-    text = "request_id bigint, " + ", ".join(f"`{n}` string" for n in names)
-    cols = ["request_id", "url"] + (["params"] if has_params else [])
-    raw = _spread(requests.select(*cols), partitions).mapInPandas(run, text)
-    typed = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in struct.fields]
-    return raw.select("request_id", *typed).select(*[F.col(f"`{f.name}`") for f in out_schema.fields])
+    answers = land(fetch(requests, transport))
+    failed = answers.filter(F.col("error").isNotNull() | F.col("status").isNull() | ~F.col("status").between(200, 299))
+    first = failed.select("request_id", "status", "error").first()
+    if first is not None:
+        raise RuntimeError(f"request {first.request_id}: download failed ({first.status or first.error})")
+    return parse_csv_texts(answers.select("request_id", "body"), column_type)
 
 
 def range_requests(spark, url: str, param: str, first: int, last: int,

@@ -182,3 +182,21 @@ def test_approx_distinct_venues_within_bounds(spark, mid_dir, odd_dir):
         exact = directory.json_array_records(spark, data).filter(F.col("id").isNotNull()).select("id").distinct().count()
         got = directory.approx_distinct_venues(spark, data).first().distinct_venues
         assert abs(got - exact) <= max(1, 0.05 * exact)
+
+
+def test_bodies_must_be_strict_json(spark):
+    """Made-up bodies that lenient JSON functions would accept."""
+    from tableworks.functions.payloads import array_length, message_equals
+    bodies = {'{"message":"success"}': (True, None), "{'message':'success'}": (False, None),
+              '{"message":"success"} trailing': (False, None), '{"message":"success"},{"a":1}': (False, None),
+              ' [1, "a"] ': (False, 2), "[1] 2": (False, None), "['a']": (False, None), "": (False, None)}
+    rows = spark.createDataFrame([(body,) for body in bodies], "body string")
+    found = rows.select("body", message_equals("body", "success").alias("ok"), array_length("body").alias("n")).collect()
+    assert {r.body: (r.ok, r.n) for r in found} == bodies
+
+
+def test_every_array_element_is_a_record(spark):
+    from tableworks.plans.directory import records
+    rows = spark.createDataFrame([(1, '["a", {"id": "b", "name": 1.5}, null]')], "response_id long, body string")
+    found = records(rows, ["response_id"]).orderBy("position").collect()
+    assert [(r.position, r.id, r.name) for r in found] == [(0, None, None), (1, "b", "1.5"), (2, None, None)]

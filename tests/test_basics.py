@@ -62,21 +62,27 @@ def test_zipped_csv_reader(spark):
     # Made-up archive rows for the test.
     files = spark.createDataFrame([("land/a.zip", buf.getvalue()), ("land/c.csv", b"id\n1\n")],
                                   "path string, content binary")
-    rows = sorted(tuple(r) for r in read_zipped_csv(files, "id bigint, name string, n int").collect())
+    rows = sorted(tuple(r) for r in read_zipped_csv(files, {"id": "bigint", "name": "string", "n": "int"}.get).collect())
     assert rows == [("land/a.zip", "dir/a.csv", 1, "x, y", 5), ("land/a.zip", "dir/a.csv", 2, None, None),
                     ("land/a.zip", "dir/a.csv", 3, "z", None), ("land/a.zip", "dir/b.CSV", 4, "w", None)]
 
 
-def test_archive_scan_covers_every_zip_record(spark, mid_dir):
+def test_archive_scan_returns_every_cell(spark, mid_dir):
     import csv
-    want = 0
+    want = []
     for r in spark.read.parquet(f"{mid_dir}/landed_files.parquet").collect():
         if r.path.lower().endswith(".zip"):
             with zipfile.ZipFile(io.BytesIO(bytes(r.content))) as zf:
                 for m in zf.namelist():
                     if m.lower().endswith(".csv"):
-                        want += sum(1 for _ in csv.reader(io.StringIO(zf.read(m).decode()))) - 1
-    assert metro.archive_csv_scan(spark, mid_dir).count() == want
+                        want += [{**record, "path": r.path, "member": m}
+                                 for record in csv.DictReader(io.StringIO(zf.read(m).decode()))]
+    names = {name for record in want for name in record}
+    text = lambda value: "" if value in (None, "NA") else str(value)
+    key = lambda record: sorted((name, text(record.get(name))) for name in names)
+    found = metro.archive_csv_scan(spark, mid_dir)
+    assert set(found.columns) == names
+    assert sorted(map(key, want)) == sorted(key(row.asDict()) for row in found.collect())
 
 
 def test_range_requests(spark):
@@ -86,7 +92,41 @@ def test_range_requests(spark):
     assert range_requests(spark, "http://h", "season", 2024, 2024).first().params == {"season": "2024"}
 
 
-def test_month_names_rule():
-    names = metro.metro_month_names("2019-11", "2020-02")
-    assert names == ["2019-11", "2019-12", "2020-01", "2020-02"]
-    assert len(metro.metro_month_names()) == 78
+def test_csv_files_of_different_width_keep_every_cell(spark, tmp_path):
+    from tableworks.sources.headers import read_csv_by_header
+    # Made-up files: each has columns that the other lacks, in another order.
+    files = {"a.csv": "id,2020-01\n1,5\n", "b.csv": "2020-02,id,2020-01\n7,2,6.5\n8,3,\n"}
+    for names in (["a.csv", "b.csv"], ["b.csv", "a.csv"]):
+        folder = tmp_path / names[0]
+        folder.mkdir()
+        for order, name in enumerate(names):
+            (folder / f"{order}{name}").write_text(files[name])
+        text = read_csv_by_header(spark, str(folder)).select("id", "2020-01", "2020-02")
+        assert sorted(map(tuple, text.collect())) == [("1", "5", None), ("2", "6.5", "7"), ("3", None, "8")]
+        typed = read_csv_by_header(spark, str(folder), infer=True).select("id", "2020-01", "2020-02")
+        assert sorted(map(tuple, typed.collect()), key=lambda r: r[0]) == [(1, 5.0, None), (2, 6.5, 7), (3, None, 8)]
+
+
+def test_large_csv_files_split(spark, tmp_path):
+    from tableworks.sources.headers import read_csv_by_header
+    (tmp_path / "big.csv").write_text("id,v\n" + "".join(f"{n},{'x' * 50}\n" for n in range(100_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        found = read_csv_by_header(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 3 and found.count() == 100_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_downloads_are_read_by_header(spark, mid_dir):
+    import csv
+    newest = {}
+    for r in spark.read.parquet(f"{mid_dir}/csv_responses.parquet").filter("status = 200").collect():
+        newest[r.request_id] = max(newest.get(r.request_id, r), r, key=lambda x: (x.fetched_at, x.response_id))
+    want = [(r.request_id, *(record.get(name) or "" for name in ("region_id", "region_name", "2021-03", "2025-06")))
+            for r in newest.values() for record in csv.DictReader(io.StringIO(r.body, newline=""))]
+    found = metro.url_csv_scan(spark, mid_dir).select("request_id", "region_id", "region_name", "2021-03", "2025-06")
+    text = lambda row: (row[0], *("" if v in (None, "NA") else str(v) for v in row[1:]))
+    assert sorted(map(text, found.collect())) == sorted(map(text, want))
+    stored = metro.ingest_remote_csv(spark, mid_dir)
+    assert stored.count() == len(want) and "notes" not in stored.columns

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tableworks.plans import metro, storage
 from tableworks.sinks.files import Sink, copy_dataset, write_dataset
 from tableworks.sources.landed import landed_month_cells
-from tableworks.sources.rest import FileTransport, fetch, fetch_linked, fetch_pages, read_remote_csv
+from tableworks.sources.rest import fetch, fetch_linked, fetch_pages, land_responses, read_remote_csv
+from tests.file_transport import FileTransport
 
 
 def _write(root, segment, name, text):
@@ -77,28 +78,37 @@ def test_credentials_stay_out_of_rows_and_errors(spark, monkeypatch):
     assert row.status is None and "s3cr3t-value" not in (row.error or "") and "s3cr3t-value" not in row.url
 
 
-def test_link_loop_raises(spark, tmp_path):
+def test_long_chains_end_and_loops_raise(spark):
     from tableworks.sources import rest
 
-    class Looping(rest.HttpTransport):
+    class Chain(rest.HttpTransport):
+        """Made-up server: each page links to the next, up to ``last``; /loop links back to its start."""
+
         def get(self, url, params=None):
-            return 200, "[]", {"Link": f'<{url}>; rel="next"'}, None
+            number = int(url.rsplit("/", 1)[1])
+            after = (number + 1) % 3 if "loop" in url else number + 1
+            headers = {"Link": f'<{after}>; rel="next"'} if number < 1001 else {}
+            return 200, "[]", headers, None
 
-    reqs = spark.createDataFrame([(1, "http://h/a")], "request_id long, url string")
-    with pytest.raises(Exception, match="linked pages"):
-        fetch_linked(reqs, Looping(), max_pages=3).collect()
+    reqs = spark.createDataFrame([(1, "http://h/a/1")], "request_id long, url string")
+    assert fetch_linked(reqs, Chain()).count() == 1001
+    with pytest.raises(Exception, match="loop"):
+        fetch_linked(reqs.withColumn("url", F.lit("http://h/loop/0")), Chain()).collect()
 
 
 def test_remote_csv_parses_and_fails_on_error(spark, tmp_path):
     root = str(tmp_path / "server")
-    # Made-up CSV download for the test.
+    # Made-up CSV downloads for the test; the second has other columns in another order.
     _write(root, "file.csv", "_", 'a,b\n1,"x, y"\n2,NA\n')
-    reqs = spark.createDataFrame([(7, "http://h/file.csv")], "request_id long, url string")
-    rows = read_remote_csv(reqs, FileTransport(root), "a int, b string").orderBy("a").collect()
-    assert [tuple(r) for r in rows] == [(7, 1, "x, y"), (7, 2, None)]
+    _write(root, "more.csv", "_", 'c,a\r\n"two\nlines",3\r\n')
+    reqs = spark.createDataFrame([(7, "http://h/file.csv"), (8, "http://h/more.csv")], "request_id long, url string")
+    land = lambda answers: land_responses(answers, str(tmp_path / "landed"))
+    types = lambda name: "int" if name == "a" else "string"
+    rows = read_remote_csv(reqs, FileTransport(root), land, types).orderBy("a").select("request_id", "a", "b", "c")
+    assert [tuple(r) for r in rows.collect()] == [(7, 1, "x, y", None), (7, 2, None, None), (8, 3, None, "two\nlines")]
     missing = spark.createDataFrame([(8, "http://h/none.csv")], "request_id long, url string")
-    with pytest.raises(Exception, match="download failed"):
-        read_remote_csv(missing, FileTransport(root), "a int").collect()
+    with pytest.raises(RuntimeError, match="download failed"):
+        read_remote_csv(missing, FileTransport(root), land)
 
 
 def test_round_trips_are_exact(spark, mid_dir, odd_dir, tmp_path):
@@ -188,7 +198,7 @@ def test_ingest_remote_csv_drops_empty_columns_and_fails_cleanly(spark, tmp_path
     _write(root, "a.csv", "_", "region_id,notes,2020-01\n1,,5\n2,,NA\n")
     _write(root, "b.csv", "_", "region_id,notes,2020-01\n3,,7\n")
     reqs = spark.createDataFrame([(1, "http://h/a.csv"), (2, "http://h/b.csv")], "request_id long, url string")
-    out = ingest_remote_csv(reqs, FileTransport(root), "region_id bigint, notes string, `2020-01` bigint", "remote_csv_t")
+    out = ingest_remote_csv(reqs, FileTransport(root), "remote_csv_t", lambda name: "bigint")
     assert out.columns == ["request_id", "region_id", "2020-01"]
     assert sorted(tuple(r) for r in spark.read.table("bronze.remote_csv_t").collect()) == [(1, 1, 5), (1, 2, None), (2, 3, 7)]
     bad = spark.createDataFrame([(3, "http://h/missing.csv")], "request_id long, url string")

@@ -104,3 +104,39 @@ def test_metro_stream_from_a_landing_folder(spark, mid_dir, tmp_path):
     listed = list_files(spark, str(folder))
     assert listed.columns == ["path", "length", "modified_at"] and listed.count() == len(rows)
     assert "content" not in listed._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1][:200]
+
+
+def _listing(*ids):
+    return "[" + ",".join(f'{{"id": "{i}"}}' for i in ids) + "]"
+
+
+def test_venues_follow_the_chosen_fetches_in_any_order(spark, tmp_path):
+    """Made-up fetches: a newer one lacks venue c, and a newer short page ends the second listing early."""
+    import itertools
+
+    full = _listing(*(f"v{n}" for n in range(100)))
+    fetches = [(1, 1, 1, _listing("a", "b", "c"), 1), (2, 1, 1, _listing("a", "b"), 2),
+               (3, 2, 1, full, 1), (4, 2, 2, _listing("late"), 1), (5, 2, 1, _listing("v0", "v1"), 3)]
+    rows = spark.createDataFrame([(r, q, p, 200, b, t) for r, q, p, b, t in fetches],
+                                 "response_id long, request_id long, page int, status int, body string, t int")
+    rows = rows.withColumn("fetched_at", F.timestamp_seconds("t")).drop("t")
+    requests = spark.createDataFrame([(1, "directory"), (2, "directory")], "request_id long, source string")
+    for number, order in enumerate([*itertools.permutations(range(1, 6))][::31]):
+        venues = directory.VenueDirectory(spark, f"venues_order_{number}")
+        for response in order:
+            venues.merge(requests, rows.filter(F.col("response_id") == response))
+        venues.merge(requests, rows)
+        assert {r.id for r in venues.venues().collect()} == {"a", "b", "v0", "v1"}
+
+
+def test_registered_stream_reads_only_what_is_new(spark, mid_dir, tmp_path):
+    """A later call goes on where the last one stopped; a first batch without a usable poll gives no rows."""
+    polls = spark.read.parquet(f"{mid_dir}/crew_polls.parquet")
+    folder = tmp_path / "tables" / "crew_polls.parquet"
+    polls.filter("status = 503").coalesce(1).write.parquet(str(folder))
+    assert jobs.crew_roster_latest(spark, str(tmp_path / "tables")).count() == 0
+    polls.filter("status <> 503").coalesce(1).write.mode("append").parquet(str(folder))
+    spark.catalog.refreshByPath(str(folder))
+    found = jobs.crew_roster_latest(spark, str(tmp_path / "tables"))
+    want = jobs.crew_roster_latest(spark, mid_dir)
+    assert found.count() > 0 and found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
