@@ -8,6 +8,8 @@ as a status-200 object such as ``{"message": ...}``, or as a non-200 status.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from tableworks.functions.payloads import array_length
 from tableworks.operators.latest import latest_by
 from tableworks.operators.paging import kept_pages, page_runs
 from tableworks.operators.profile import drop_empty_columns
-from tableworks.session import load_table, materialize, scoped_name
+from tableworks.session import load_table, materialize, read_stored, scoped_name, work_path
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import NewestTable
+from tableworks.sources.rest import fetch_pages, land_responses
 
 PAGE_SIZE = 100
 # The fields of one venue record, in delivery order; all are read as text.
@@ -140,6 +143,24 @@ def ingest_paged_directory(spark: SparkSession, data_dir: str, table: str = "ven
     return rows
 
 
+def ingest_listings(requests: DataFrame, ask: Callable[[DataFrame], DataFrame], table: str = "venues_live") -> DataFrame:
+    """Fetch every listing page by page, store the raw answers, and store their
+    venue records without empty columns, replacing the table.
+
+    ``ask`` fetches the pages it is given (see ``tableworks.sources.rest.fetch``).
+    A listing ends at its first short page or at an error, which keeps the
+    records before it; ``<table>_stopped`` lists those that an error ended.
+    """
+    spark = requests.sparkSession
+    answers = fetch_pages(requests, ask, lambda wave: land_responses(wave, work_path(spark, "listing_pages")),
+                          page_size=PAGE_SIZE, wave=1, on_error="stop")
+    usable = usable_fetches(answers)
+    stopped = answers.join(usable.select("request_id", "page"), ["request_id", "page"], "left_anti")
+    write_table(stopped.select("request_id", "page", "status", "error"), f"{table}_stopped")
+    rows = materialize(records(usable, ["request_id", "page"]).drop("position"))
+    return read_stored(spark, write_table(drop_empty_columns(rows), table))
+
+
 class VenueDirectory:
     """The stored directory: the chosen fetch of every page, and the venue records of these fetches.
 

@@ -8,15 +8,20 @@ inside the plan instead of passing through Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableworks.functions.names import with_clean_names
+from tableworks.functions.payloads import is_json
 from tableworks.operators.profile import (approx_column_profile, column_profile, distinct_count,
                                           distribution_shape, drop_empty_columns, histogram,
                                           in_all_periods, null_counts, numeric_columns, present)
-from tableworks.session import load_table, read_stored
+from tableworks.session import load_table, read_stored, work_path
 from tableworks.sinks.files import write_table
+from tableworks.sources.rest import land_responses, range_requests
 
 # The numbered questions of the exploration answer sheet, in order.
 QUESTIONS = (
@@ -122,6 +127,22 @@ def ingest_season_stats(spark: SparkSession, data_dir: str, first: int = 2022, l
     return read_stored(spark, write_table(clean_season_stats(_pitching(spark, data_dir), first, last), table))
 
 
+def load_season_range(spark: SparkSession, ask: Callable[[DataFrame], DataFrame], schema: T.StructType,
+                      first: int = 2022, last: int = 2024, url: str = "https://stats.example.com/pitching",
+                      table: str = "pitching_range") -> DataFrame:
+    """Request seasons ``first..last`` one by one, store the raw answers, and
+    store their rows as one table, replacing it.
+
+    ``ask`` fetches the requests it is given (see ``tableworks.sources.rest.fetch``).
+    Fields are matched by name; one that no answer holds is a column of NULLs.
+    """
+    answers = land_responses(ask(range_requests(spark, url, "season", first, last)), work_path(spark, "season_answers"))
+    if not answers.filter(F.coalesce(F.col("status") != 200, F.lit(True)) | ~is_json("body", "[")).isEmpty():
+        raise RuntimeError("a season's request failed; the stored table is unchanged")
+    rows = answers.select(F.inline(F.from_json("body", T.ArrayType(schema))))
+    return read_stored(spark, write_table(rows, table))
+
+
 # ------------------------------------------- expected results in SQL (DuckDB)
 # The int and double columns of the statistics table, in stored order.
 NUMERIC_COLUMNS = ("season", "age", "w", "l", "era", "g", "gs", "ip", "k_per_9", "bb_per_9", "k_pct", "bb_pct",

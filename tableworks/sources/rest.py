@@ -20,7 +20,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -160,12 +160,13 @@ def fetch_linked(requests: DataFrame, transport: HttpTransport, partitions: int
     return _spread(requests.select(*cols), partitions).mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size: int = 100,
-                wave: int = 4, on_error: str = "raise",
-                partitions: int | None = None) -> DataFrame:
+def fetch_pages(requests: DataFrame, ask: Callable[[DataFrame], DataFrame], land, page_size: int = 100,
+                wave: int = 4, on_error: str = "raise") -> DataFrame:
     """Read numbered pages 1, 2, ... of each request up to the first short page.
 
-    Pages are fetched in waves of ``wave`` pages per open request; each wave's
+    ``ask`` fetches the pages it is given, usually by :func:`fetch`.  Pages are
+    fetched in waves of ``wave`` pages per open request; with 1, no page after a
+    listing's end is ever called.  Each wave's
     responses are handed to ``land`` (which stores them and returns the stored
     DataFrame), so no page is ever refetched by a later action.  A request
     stops at its first short page.  A failed page (non-200 status or a body
@@ -183,7 +184,7 @@ def fetch_pages(requests: DataFrame, transport: HttpTransport, land, page_size:
     first = 1
     while True:
         pages = open_requests.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(first + wave - 1))))
-        stored = land(fetch(pages, transport, partitions))
+        stored = land(ask(pages))
         landed.append(stored)
         marked = stored.withColumn("n", array_length("body")).withColumn(
             "failed", (F.col("status") != 200) | F.col("status").isNull() | F.col("n").isNull())

@@ -34,7 +34,7 @@ def test_fetch_and_paging_through_files(spark, tmp_path):
         landed.append(path)
         return spark.read.parquet(path)
 
-    pages = fetch_pages(reqs, FileTransport(root), land, page_size=100, wave=2).collect()
+    pages = fetch_pages(reqs, lambda asked: fetch(asked, FileTransport(root)), land, page_size=100, wave=2).collect()
     ok = sorted((r.page, r.status) for r in pages)
     assert ok[:3] == [(1, 200), (2, 200), (3, 200)]
     assert len(landed) == 2
@@ -59,8 +59,8 @@ def test_error_page_raises_or_stops(spark, tmp_path):
         return spark.read.parquet(path)
 
     with pytest.raises(RuntimeError, match="on_error"):
-        fetch_pages(reqs, FileTransport(root), land, page_size=100, wave=3)
-    out = fetch_pages(reqs, FileTransport(root), land, page_size=100, wave=3, on_error="stop")
+        fetch_pages(reqs, lambda asked: fetch(asked, FileTransport(root)), land, page_size=100, wave=3)
+    out = fetch_pages(reqs, lambda asked: fetch(asked, FileTransport(root)), land, page_size=100, wave=3, on_error="stop")
     from tableworks.functions.payloads import array_length
     pages = (out.withColumn("records", array_length("body"))
              .filter((F.col("status") == 200) & F.col("records").isNotNull())
