@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.scalars import is_missing
 from tableworks.operators.reshape import qcol
+from tableworks.operators.sequence import ROWS_PER_PART, in_ordered_parts
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
@@ -190,33 +191,25 @@ def _moments(df: DataFrame, columns: list[str]) -> DataFrame:
     return one.select(F.inline(rows))
 
 
-def cumulative_counts(freq: DataFrame, key: str, value: str, weight: str, buckets: int = 64) -> DataFrame:
+def cumulative_counts(freq: DataFrame, key: str, value: str, weight: str,
+                      rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Add ``cum`` (total weight of rows with ``value`` <= this one, per ``key``)
     and ``n`` (total weight per key) to a frequency table.
 
     A running sum over ``Window.partitionBy(key)`` would sort every distinct
-    value of a key in one task.  Instead each key's values are cut into
-    ``buckets`` ranges at approximate quantiles, the running sum runs per
-    (key, range), and each range adds the total of the ranges below it, taken
-    from a summary with one row per range.  Work per task is bounded by one
-    range; the result is exact.
+    value of a key in one task.  Instead the running sum runs per part of at
+    most about ``rows_per_part`` rows, and each part adds the total of the key's
+    parts below it, taken from a summary with one row per key and part.
     """
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = freq.groupBy(key).agg(F.percentile_approx(value, cuts, 1000).alias("_cuts"))
-    # One row per key (a profiled column), so its size is bounded by the schema.
-    tagged = freq.join(F.broadcast(bounds), key).withColumn(
-        "_range", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
-    within = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                            Window.currentRow)
-    tagged = tagged.withColumn("_cum_in", F.sum(weight).over(within))
-    ranges = tagged.groupBy(key, "_range").agg(F.sum(weight).alias("_size"))
-    below = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(key, "_range",
-                           F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_offset"),
-                           F.sum("_size").over(Window.partitionBy(key)).alias("n"))
-    return (tagged.join(ranges, [key, "_range"])
-            .withColumn("cum", F.col("_offset") + F.col("_cum_in"))
-            .drop("_range", "_cum_in", "_offset"))
+    parts = in_ordered_parts(freq, [key, value], rows_per_part)
+    within = Window.partitionBy(key, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = parts.groupBy(key, "_part").agg(F.sum(weight).alias("_size"))
+    below = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(key, "_part", F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_offset"),
+                         F.sum("_size").over(Window.partitionBy(key)).alias("n"))
+    return (parts.withColumn("_within", F.sum(weight).over(within)).join(sizes, [key, "_part"])
+            .withColumn("cum", F.col("_offset") + F.col("_within"))
+            .drop("_part", "_within", "_offset"))
 
 
 def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -57,9 +57,9 @@ def sequenced(polls: DataFrame) -> DataFrame:
     poll's names and time, and the poll's position ``seq``.
 
     The bodies are parsed once into a small per-poll name set, which the
-    sequencing then reads several times.
+    sequencing stores and reads several times.
     """
-    return with_predecessor(materialize(name_sets(polls)), "feed_id", ["polled_at", "poll_id"],
+    return with_predecessor(name_sets(polls), "feed_id", ["polled_at", "poll_id"],
                             ["names", "polled_at"])
 
 

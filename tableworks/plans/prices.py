@@ -60,9 +60,12 @@ def price_records(fetches: DataFrame) -> DataFrame:
 
 
 def chosen_price_fetches(fetches: DataFrame) -> DataFrame:
-    """Per (request, page) the accepted fetch with the latest ``fetched_at``, ties to the larger id."""
-    return latest_by(fetches, ["request_id", "page"], ["fetched_at", "response_id"],
-                     ["response_id", "fetched_at", "records", "declared_total", "env"])
+    """Per (request, page) the accepted fetch with the latest ``fetched_at``, ties to the larger id.
+
+    The choice is made on ids and times; envelopes only meet the chosen ids.
+    """
+    chosen = latest_by(fetches, ["request_id", "page"], ["fetched_at", "response_id"], ["response_id"])
+    return fetches.join(chosen.select("response_id"), "response_id", "left_semi")
 
 
 def merged_prices(records: DataFrame) -> DataFrame:

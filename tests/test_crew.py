@@ -83,3 +83,28 @@ def test_ingest_crew_roster_writes_all_sinks(spark, mid_dir, tmp_path):
     assert len(parts) == 1
     assert spark.read.parquet(str(tmp_path / "parquet")).count() == out.count()
     assert out.count() == crew.crew_rows(spark.read.parquet(f"{mid_dir}/crew_polls.parquet")).count()
+
+
+def test_a_key_with_most_rows_is_split(spark):
+    from tableworks.operators.sequence import in_ordered_parts, with_predecessor
+    events = spark.range(5_000).selectExpr("IF(id % 10 = 0, id, 1) AS feed", "id AS at", "id AS v")
+    parts = in_ordered_parts(events, ["feed", "at"], 200).groupBy("_part").count().collect()
+    assert len(parts) > 15 and max(r["count"] for r in parts) < 600
+    want = {}
+    for r in sorted(events.collect(), key=lambda r: (r.feed, r["at"])):
+        want.setdefault(r.feed, []).append(r["at"])
+    for r in with_predecessor(events, "feed", ["at"], ["v"], rows_per_part=200).collect():
+        own = want[r.feed]
+        assert own[r.seq - 1] == r["at"] and r.prev_v == (own[r.seq - 2] if r.seq > 1 else None)
+
+
+def test_running_counts_are_exact_over_many_parts(spark):
+    from tableworks.operators.profile import cumulative_counts
+    freq = spark.range(3_000).selectExpr("IF(id < 2900, 'a', 'b') AS k", "CAST(id % 2900 AS double) AS v", "id % 7 AS w")
+    total = {k: 0 for k in "ab"}
+    want = {}
+    for r in sorted(freq.collect(), key=lambda r: (r.k, r.v)):
+        total[r.k] += r.w
+        want[r.k, r.v] = total[r.k]
+    for r in cumulative_counts(freq, "k", "v", "w", rows_per_part=100).collect():
+        assert (r["cum"], r.n) == (want[r.k, r.v], total[r.k])
