@@ -117,7 +117,7 @@ def test_benchmark_passages_match_a_plain_search(spark, docs, rows):
         assert Counter(str((r.doc_id, r.n_words, r.n, sorted(r["items"]))) for r in got) == expected
 
 
-def test_line_index_knows_its_lines_and_no_others():
+def test_line_index_knows_its_gridand_no_others():
     numbers = np.random.default_rng(1)
     pairs = numbers.integers(0, 2**63, (20_000, 2), np.uint64)
     index = lines.LineShard.build(pairs[:10_000], np.arange(1, 10_001))
@@ -126,14 +126,14 @@ def test_line_index_knows_its_lines_and_no_others():
     assert len(index.counts) == 10_000
 
 
-def test_shared_lines_go_from_every_document(docs, rows):
+def test_shared_gridgo_from_every_document(docs, rows):
     left = {r.doc_id: r for r in lines.drop_repeated_lines(docs).filter("doc_id >= 20").collect()}
     for doc, text in rows[-12:]:
         first, _, last = text.split("\n")
         assert (left[doc].text, left[doc].n_lines, left[doc].n_dropped) == (f"{first}\n{last}", 3, 1)
 
 
-def test_lines_are_found_in_several_passes_too(docs):
+def test_gridare_found_in_several_passes_too(docs):
     once = lines.mark_repeated_lines(docs, 2)
     often = lines.mark_repeated_lines(docs, 2, shard_lines=5, pass_lines=10)
     assert by_text(once, "doc_id", "repeated") == by_text(often, "doc_id", "repeated")
@@ -233,9 +233,9 @@ def test_trees_learn_and_never_fall_in_rising_features():
     assert ((model.probability(x[3_000:]) > 0.5) == y[3_000:]).mean() > 0.9
     steps = np.linspace(0, 1, 50)
     for feature in (0, 1):
-        lines_ = np.repeat(x[:40], 50, axis=0)
-        lines_[:, feature] = np.tile(steps, 40)
-        assert (np.diff(model.probability(lines_).reshape(40, 50), axis=1) >= -1e-12).all()
+        grid = np.repeat(x[:40], 50, axis=0)
+        grid[:, feature] = np.tile(steps, 40)
+        assert (np.diff(model.probability(grid).reshape(40, 50), axis=1) >= -1e-12).all()
 
 
 def test_token_ids_equal_those_of_whole_texts(docs, rows):
