@@ -72,25 +72,22 @@ def records(fetches: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.select(*keep, "position", *[F.col("r")[f].alias(f) for f in VENUE_FIELDS])
 
 
-def kept_index(requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Ids of the chosen fetch of every kept page of every directory listing.
-
-    The chosen-page index (one small row per page) is computed once from the
-    bodies and reused by the run analysis, which reads it several times.
-    """
-    chosen = materialize(chosen_fetches(usable_fetches(directory_responses(requests, responses))))
-    return kept_pages(chosen, page_size)
+def chosen_index(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The chosen fetch of every page of every directory listing, one small row
+    each, stored because the run analysis reads it several times."""
+    return materialize(chosen_fetches(usable_fetches(directory_responses(requests, responses))))
 
 
-def kept_fetches(requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The chosen fetch of every kept page, with its body."""
-    return with_bodies(kept_index(requests, responses, page_size), responses)
+def kept_fetches(requests: DataFrame, responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen fetch of every kept page, with its body; only bodies of
+    successful directory answers are read."""
+    answers = directory_responses(requests, responses.filter(F.col("status") == 200))
+    return with_bodies(kept_pages(chosen, PAGE_SIZE), answers)
 
 
-def resume_plan(requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def resume_plan(requests: DataFrame, chosen: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per directory request: pages kept, whether a short page ended it, and
     the page a resumed fetch should ask for next."""
-    chosen = materialize(chosen_fetches(usable_fetches(directory_responses(requests, responses))))
     runs = page_runs(chosen.select("request_id", "page", "records"), page_size)
     return (requests.filter(F.col("source") == "directory").select("request_id")
             .join(runs, "request_id", "left")
@@ -102,7 +99,7 @@ def resume_plan(requests: DataFrame, responses: DataFrame, page_size: int = PAGE
 
 def venue_candidates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Records of kept pages with what decides between versions of one venue."""
-    kept = kept_fetches(requests, responses)
+    kept = kept_fetches(requests, responses, chosen_index(requests, responses))
     return records(kept, ["response_id", "fetched_at"]).filter(F.col("id").isNotNull())
 
 
@@ -121,12 +118,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def rest_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept pages of each listing, as a paged reader would have collected them."""
-    kept = kept_index(*_inputs(spark, data_dir))
+    kept = kept_pages(chosen_index(*_inputs(spark, data_dir)), PAGE_SIZE)
     return kept.select("request_id", "page", "response_id", F.col("records").cast("int"))
 
 
 def directory_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resume_plan(*_inputs(spark, data_dir))
+    requests, responses = _inputs(spark, data_dir)
+    return resume_plan(requests, chosen_index(requests, responses))
 
 
 def ingest_paged_directory(spark: SparkSession, data_dir: str, table: str = "venue_listing") -> DataFrame:
@@ -136,11 +134,10 @@ def ingest_paged_directory(spark: SparkSession, data_dir: str, table: str = "ven
     ``<table>_incomplete`` table with the page to fetch next.
     """
     requests, responses = _inputs(spark, data_dir)
-    parsed = materialize(records(kept_fetches(requests, responses), []).drop("position"))
-    rows = drop_empty_columns(parsed)
-    write_table(rows, table)
-    write_table(resume_plan(requests, responses).filter(~F.col("complete")), f"{table}_incomplete")
-    return rows
+    chosen = chosen_index(requests, responses)
+    parsed = materialize(records(kept_fetches(requests, responses, chosen), []).drop("position"))
+    write_table(resume_plan(requests, chosen).filter(~F.col("complete")), f"{table}_incomplete")
+    return read_stored(spark, write_table(drop_empty_columns(parsed), table))
 
 
 def ingest_listings(requests: DataFrame, ask: Callable[[DataFrame], DataFrame], table: str = "venues_live") -> DataFrame:

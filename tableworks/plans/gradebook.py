@@ -73,10 +73,9 @@ def major_averages(totals: DataFrame) -> DataFrame:
                                        F.avg("student_total_points").alias("average_total"))
 
 
-def type_totals(facts: DataFrame, students: DataFrame, items: DataFrame) -> DataFrame:
-    """Points earned and available per item type over rostered students' facts."""
-    rostered = facts.join(students.select("student_id"), "student_id", "left_semi")
-    return (rostered.join(items.select("item", "item_type", "total_points"), "item", "inner")
+def type_totals(facts: DataFrame, items: DataFrame) -> DataFrame:
+    """Points earned and available per item type."""
+    return (facts.join(items.select("item", "item_type", "total_points"), "item", "inner")
             .groupBy("item_type")
             .agg(F.sum("score").cast("bigint").alias("item_total_points"),
                  F.sum("total_points").cast("bigint").alias("total_points_available"))
@@ -169,7 +168,8 @@ def major_averages_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_type_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     grades, items, roster = _inputs(spark, data_dir)
-    return type_totals(score_facts(grades, items), roster, items)
+    rostered = grades.join(roster.select("student_id"), "student_id", "left_semi")  # before one row becomes many
+    return type_totals(score_facts(rostered, items), items)
 
 
 def state_test_averages_report(spark: SparkSession, data_dir: str) -> DataFrame:
