@@ -20,8 +20,9 @@ def is_json(body: Column | str, opener: str) -> Column:
     follows a value, so the body is parsed strictly, as the only element of an array.
     """
     b = _col(body)
-    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    alone = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))))
+    # A lambda, so that each body is parsed once for both conditions.
+    alone = F.exists(parsed, lambda v: v.isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull())
     return F.when(starts_with_json(b, opener), alone).otherwise(F.lit(False))
 
 
