@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tableworks.session import DEFAULT_SCHEMA, ensure_schema
+from tableworks.session import DEFAULT_SCHEMA, ensure_schema, work_path
 
 # CSV options that make a write lossless when read back with the same options:
 # no trimming, RFC 4180 quote doubling, and an explicit null marker.
@@ -60,11 +60,15 @@ def write_table(df: DataFrame, name: str, schema: str = DEFAULT_SCHEMA, mode: st
                 partition_by: list[str] | None = None) -> str:
     """Create the schema if missing, then replace (or append to) ``schema.name``.
 
-    Safe to rerun.  Returns the qualified table name.
+    Safe to rerun.  Every replacement gets a folder of its own, so a reader of
+    the version before it can finish; remove old folders by age.  Returns the
+    qualified table name.
     """
     ensure_schema(df.sparkSession, schema)
     full = f"`{schema}`.`{name}`"
     writer = df.write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("path", work_path(df.sparkSession, "tables", name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(full)
