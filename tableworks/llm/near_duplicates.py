@@ -26,6 +26,10 @@ FIRST_LEVELS, LAST_LEVEL = 2, 3
 NODE = 64
 #: Mean size of the parts into which a larger node is dealt at random below the last level.
 PART = 48
+#: Documents that show what is usual in such a node, and unusual tokens by which each document branches there.
+USUAL, UNUSUAL = 3, 5
+#: Copies of a node's usual tokens, so that no task gets a whole large node.
+SALTS = 16
 #: Pairs whose tokens agree less often than the similarity less this margin (almost four standard errors) are not confirmed.
 MARGIN = 0.2
 
@@ -92,15 +96,10 @@ def choose_paths(node: np.ndarray, tokens: np.ndarray, similarity: float) -> tup
 
 
 def grow_trees(rows: DataFrame, level: int, similarity: float) -> DataFrame:
-    """Move every document of ``rows`` one level down; level 0 starts all trees and takes their first levels at once.
-
-    Below the last level only near copies of each other still fill a node. Tokens
-    no longer divide them well, so they are dealt to parts at random, anew in
-    every node: each meets enough of the others to be linked with them.
-    """
+    """Move every document of ``rows`` one level down; level 0 starts all trees and takes their first levels at once."""
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = np.frombuffer(b"".join(batch["tokens"].to_pylist()), "<u2").reshape(-1, TOKENS)
+            tokens = as_tokens(batch["tokens"])
             ids = batch["set_id"].to_numpy()
             if level:
                 starts = [batch["node"].to_numpy().view(np.uint64)]
@@ -108,18 +107,57 @@ def grow_trees(rows: DataFrame, level: int, similarity: float) -> DataFrame:
                 starts = [_mixed(np.full(len(ids), tree + 1)) for tree in range(TREES)]
             for node in starts:
                 own = np.arange(len(ids))
-                if level > LAST_LEVEL:
-                    parts = (batch["count"].to_numpy() // PART + 1).astype(np.uint64)
-                    node = _mixed(node, _mixed(node, ids.view(np.uint64)) % parts + np.uint64(1))
-                else:
-                    for _ in range(1 if level else FIRST_LEVELS):
-                        chosen, node = choose_paths(node, tokens[own], similarity)
-                        own = own[chosen]
+                for _ in range(1 if level else FIRST_LEVELS):
+                    chosen, node = choose_paths(node, tokens[own], similarity)
+                    own = own[chosen]
                 yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(ids[own])], names=["node", "set_id"])
 
     return rows.mapInArrow(grow, "node long, set_id long")
 
 
+def as_tokens(column: pa.Array, per_row: int = TOKENS) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, per_row)
+
+
+def unusual_paths(node: np.ndarray, tokens: np.ndarray, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the children of its first few tokens that none of the ``usual`` documents has, with the row's number.
+
+    The order of tokens is the same for all documents of a node, so two that
+    share much unusual text are likely to choose the same child.
+    """
+    children = _mixed(node[:, None], np.arange(TOKENS)[None] + 1, tokens)
+    children[(usual.reshape(len(node), -1, TOKENS) == tokens[:, None]).any(axis=1)] = 2**64 - 1
+    children = np.partition(children, UNUSUAL, axis=1)[:, :UNUSUAL]
+    rows, places = np.nonzero(children != 2**64 - 1)
+    return rows, children[rows, places]
+
+
+def divide_large_nodes(rows: DataFrame) -> DataFrame:
+    """Divide nodes that are still large below the last level, where documents share most of their text.
+
+    Tokens of the shared text no longer divide them. So every document goes on by
+    tokens that are unusual in its node, which finds the pairs that are closer
+    than the rest. Copies with few changes have hardly any such tokens; for them
+    the node is also dealt to parts at random, where each meets enough of the
+    others to be linked with them.
+    """
+    first = [F.min_by("tokens", F.xxhash64("set_id", F.lit(number))) for number in range(USUAL)]
+    usual = (rows.groupBy("node").agg(F.concat(*first).alias("usual"))
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, ids = batch["node"].to_numpy().view(np.uint64), batch["set_id"].to_numpy()
+            parts = (batch["count"].to_numpy() // PART + 1).astype(np.uint64)
+            dealt = _mixed(node, _mixed(node, ids.view(np.uint64)) % parts + np.uint64(1))
+            own, children = unusual_paths(node, as_tokens(batch["tokens"]), as_tokens(batch["usual"], USUAL * TOKENS))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([dealt, children]).view(np.int64)),
+                                              pa.array(np.concatenate([ids, ids[own]]))], names=["node", "set_id"])
+
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int"))
+    return salted.join(usual, ["node", "salt"]).mapInArrow(divide, "node long, set_id long")
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[dict]]:
     """The rows of each group, from batches sorted by ``column``."""
     group: list[dict] = []
@@ -206,7 +244,7 @@ def candidate_groups(sets: DataFrame, similarity: float) -> DataFrame:
     """All candidate groups of the trees, as ``node`` and ``set_id``."""
     level, rows, groups = 0, sets.select("set_id", "tokens"), []
     while True:
-        placed = stored(grow_trees(rows, level, similarity), "paths")
+        placed = stored(divide_large_nodes(rows) if level > LAST_LEVEL else grow_trees(rows, level, similarity), "paths")
         shared = placed.groupBy("node").count().filter("count > 1")
         nodes = stored(placed.join(shared, "node").join(sets.select("set_id", "tokens"), "set_id"), "nodes")
         groups.append(compare_tokens(nodes.filter(F.col("count") <= NODE), similarity))

@@ -117,7 +117,7 @@ def test_benchmark_passages_match_a_plain_search(spark, docs, rows):
         assert Counter(str((r.doc_id, r.n_words, r.n, sorted(r["items"]))) for r in got) == expected
 
 
-def test_line_index_knows_its_gridand_no_others():
+def test_line_index_knows_its_lines_and_no_others():
     numbers = np.random.default_rng(1)
     pairs = numbers.integers(0, 2**63, (20_000, 2), np.uint64)
     index = lines.LineShard.build(pairs[:10_000], np.arange(1, 10_001))
@@ -126,14 +126,14 @@ def test_line_index_knows_its_gridand_no_others():
     assert len(index.counts) == 10_000
 
 
-def test_shared_gridgo_from_every_document(docs, rows):
+def test_shared_lines_go_from_every_document(docs, rows):
     left = {r.doc_id: r for r in lines.drop_repeated_lines(docs).filter("doc_id >= 20").collect()}
     for doc, text in rows[-12:]:
         first, _, last = text.split("\n")
         assert (left[doc].text, left[doc].n_lines, left[doc].n_dropped) == (f"{first}\n{last}", 3, 1)
 
 
-def test_gridare_found_in_several_passes_too(docs):
+def test_shared_lines_are_found_in_several_passes_too(docs):
     once = lines.mark_repeated_lines(docs, 2)
     often = lines.mark_repeated_lines(docs, 2, shard_lines=5, pass_lines=10)
     assert by_text(once, "doc_id", "repeated") == by_text(often, "doc_id", "repeated")
@@ -168,6 +168,18 @@ def test_a_large_group_of_near_copies_is_one(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_close_pairs_are_found_among_pages_of_one_template(spark):
+    frame, texts = made_up(6, 210), []
+    for page in range(600):
+        own = made_up(1_000 + page, 90).split()
+        texts.append(" ".join([frame, *own]))
+        if page % 30 == 0:  # a twin with other words at its end, about 0.8 alike; other pages are about half alike
+            texts.append(" ".join([frame, *own[:60], made_up(9_000 + page, 30)]))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), SCHEMA))
+    twins = {page + page // 30 + 1 for page in range(0, 600, 30)}
+    assert {r.doc_id: r.component_id for r in found.collect()} == {a: a - (a in twins) for a in range(len(texts))}
+
+
 def test_components_follow_long_chains(spark):
     from tableworks.llm.components import connected_components
     links = spark.createDataFrame([(a, a + 1) for a in range(100) if a != 49], "a long, b long")
