@@ -119,20 +119,23 @@ def as_tokens(column: pa.Array, per_row: int = TOKENS) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, per_row)
 
 
-def unusual_paths(node: np.ndarray, tokens: np.ndarray, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def unusual_paths(node: np.ndarray, tokens: np.ndarray, usual: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """For each row the children of its first few tokens that none of the ``usual`` documents has, with the row's number.
 
     The order of tokens is the same for all documents of a node, so two that
-    share much unusual text are likely to choose the same child.
+    share much unusual text are likely to choose the same child. Documents with
+    so little unusual text that any two of them are similar have no children.
     """
+    known = (usual.reshape(len(node), -1, TOKENS) == tokens[:, None]).any(axis=1)
+    known |= ((~known).mean(axis=1) <= (1 - similarity) / (1 + similarity))[:, None]
     children = _mixed(node[:, None], np.arange(TOKENS)[None] + 1, tokens)
-    children[(usual.reshape(len(node), -1, TOKENS) == tokens[:, None]).any(axis=1)] = 2**64 - 1
+    children[known] = 2**64 - 1
     children = np.partition(children, UNUSUAL, axis=1)[:, :UNUSUAL]
     rows, places = np.nonzero(children != 2**64 - 1)
     return rows, children[rows, places]
 
 
-def divide_large_nodes(rows: DataFrame) -> DataFrame:
+def divide_large_nodes(rows: DataFrame, similarity: float) -> DataFrame:
     """Divide nodes that are still large below the last level, where documents share most of their text.
 
     Tokens of the shared text no longer divide them. So every document goes on by
@@ -150,7 +153,7 @@ def divide_large_nodes(rows: DataFrame) -> DataFrame:
             node, ids = batch["node"].to_numpy().view(np.uint64), batch["set_id"].to_numpy()
             parts = (batch["count"].to_numpy() // PART + 1).astype(np.uint64)
             dealt = _mixed(node, _mixed(node, ids.view(np.uint64)) % parts + np.uint64(1))
-            own, children = unusual_paths(node, as_tokens(batch["tokens"]), as_tokens(batch["usual"], USUAL * TOKENS))
+            own, children = unusual_paths(node, as_tokens(batch["tokens"]), as_tokens(batch["usual"], USUAL * TOKENS), similarity)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([dealt, children]).view(np.int64)),
                                               pa.array(np.concatenate([ids, ids[own]]))], names=["node", "set_id"])
 
@@ -244,7 +247,8 @@ def candidate_groups(sets: DataFrame, similarity: float) -> DataFrame:
     """All candidate groups of the trees, as ``node`` and ``set_id``."""
     level, rows, groups = 0, sets.select("set_id", "tokens"), []
     while True:
-        placed = stored(divide_large_nodes(rows) if level > LAST_LEVEL else grow_trees(rows, level, similarity), "paths")
+        lower = divide_large_nodes(rows, similarity) if level > LAST_LEVEL else grow_trees(rows, level, similarity)
+        placed = stored(lower, "paths")
         shared = placed.groupBy("node").count().filter("count > 1")
         nodes = stored(placed.join(shared, "node").join(sets.select("set_id", "tokens"), "set_id"), "nodes")
         groups.append(compare_tokens(nodes.filter(F.col("count") <= NODE), similarity))
