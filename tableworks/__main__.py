@@ -1,4 +1,4 @@
-"""Run one job over a folder of tables and store its result.
+"""Run one job over a folder of tables and store its result in a new folder.
 
     python -m tableworks <job> <data_dir> <output_path> [--format parquet]
     python -m tableworks --list
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tableworks {args.job}").getOrCreate()
-    fn(spark, args.data_dir).write.mode("overwrite").format(args.format).save(args.output)
+    fn(spark, args.data_dir).write.format(args.format).save(args.output)
     return 0
 
 

@@ -20,6 +20,22 @@ LOSSLESS_CSV = {
 }
 
 
+#: Folders that this process has written; only these are ever replaced.
+_written: set[str] = set()
+
+
+def save(df: DataFrame, path: str, fmt: str, mode: str, options: dict[str, str] | None = None,
+         partition_by: list[str] | None = None) -> None:
+    """Write a folder.  ``overwrite`` replaces what this process wrote there
+    before; a folder from elsewhere is left alone and makes the write fail."""
+    if mode == "overwrite" and path not in _written:
+        mode = "errorifexists"
+    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+    if mode == "errorifexists":
+        _written.add(path)
+
+
 def csv_options(null_value: str | None = None, header: bool = True, sep: str = ",",
                 multi_line: bool = True) -> dict[str, str]:
     opts = dict(LOSSLESS_CSV, header=str(header).lower(), sep=sep, multiLine=str(multi_line).lower())
@@ -37,18 +53,15 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
     only the file writing itself is serial.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).options(**csv_options(null_value, header)).csv(path)
+    save(out, path, "csv", mode, csv_options(null_value, header))
     return path
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> str:
-    """Write a Parquet, Delta, ORC or JSON folder (default: replace what is there)."""
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    """Write a Parquet, Delta, ORC or JSON folder (default: replace what this process wrote there)."""
     try:
-        writer.save(path)
+        save(df, path, fmt, mode, partition_by=partition_by)
     except Exception as exc:
         if fmt == "delta" and "DATA_SOURCE_NOT_FOUND" in str(exc):
             raise RuntimeError("format 'delta' needs the Delta Lake connector on the classpath") from exc
@@ -90,5 +103,5 @@ def copy_dataset(source: DataFrame, sink: Sink | None) -> str:
     """Copy a dataset's rows to a sink of any format.  A sink is required."""
     if sink is None:
         raise ValueError("copy_dataset needs a sink; refusing to read without writing")
-    source.write.mode(sink.mode).format(sink.fmt).options(**sink.options).save(sink.path)
+    save(source, sink.path, sink.fmt, sink.mode, sink.options)
     return sink.path

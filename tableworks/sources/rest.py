@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableworks.session import materialize, ship_by_value
+from tableworks.sinks.files import write_dataset
 from tableworks.sources.headers import parse_csv_texts
 
 ship_by_value(__name__)
@@ -236,5 +237,5 @@ def range_requests(spark, url: str, param: str, first: int, last: int,
 def land_responses(responses: DataFrame, path: str) -> DataFrame:
     """Store fetched responses once as Parquet and return the stored copy, so
     later actions read the copy instead of calling the servers again."""
-    responses.write.mode("overwrite").parquet(path)
+    write_dataset(responses, path)
     return responses.sparkSession.read.parquet(path)

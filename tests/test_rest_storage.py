@@ -205,3 +205,11 @@ def test_ingest_remote_csv_drops_empty_columns_and_fails_cleanly(spark, tmp_path
     with pytest.raises(Exception, match="download failed"):
         ingest_remote_csv(bad, FileTransport(root), "region_id bigint", "remote_csv_t")
     assert spark.read.table("bronze.remote_csv_t").count() == 3
+
+
+def test_folders_from_elsewhere_are_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    spark.range(5).write.parquet(path)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_dataset(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 5
