@@ -9,8 +9,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableworks.llm.batches import byte_texts, chunks, stored
+from tableworks.llm.batches import add_columns, byte_texts, chunks, stored
 from tableworks.llm.components import connected_components
 from tableworks.llm.passages import hash_runs, word_hashes
 
@@ -20,19 +21,19 @@ SIMILARITY = 0.75
 TOKENS = 64
 #: Independent trees. A pair at the least similarity meets in one with a chance of over a half.
 TREES = 12
-#: Levels that every document goes down before nodes are compared, and the last one that divides by tokens.
-FIRST_LEVELS, LAST_LEVEL = 2, 3
+#: Levels that every document goes down before nodes are compared.
+FIRST_LEVELS = 2
 #: Nodes of at most this many documents are compared exhaustively.
 NODE = 64
-#: Mean size of the parts into which a larger node is dealt at random below the last level.
-PART = 48
-#: Documents that show what is usual in such a node, and unusual tokens by which each document branches there.
-USUAL, UNUSUAL = 3, 5
-#: Copies of a node's usual tokens, so that no task gets a whole large node.
+#: Mean size of the parts in which a larger group is compared, and documents that each part may hold besides.
+PART, GUESTS = 48, 16
+#: Copies of what is known about a node, so that no task gets a whole large node.
 SALTS = 16
 #: Pairs whose tokens agree less often than the similarity less this margin (almost four standard errors) are not confirmed.
 MARGIN = 0.2
 
+CENTRE = T.StructType([T.StructField("centre", T.BinaryType())])
+ALIKE = T.StructType([T.StructField("alike", T.DoubleType())])
 SETS = "doc_id long, n_shingles long, set_id long, tokens binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = (np.random.default_rng(7).integers(0, 2**32, (2, TOKENS, 1), np.uint32) | np.uint32(1))
@@ -115,50 +116,71 @@ def grow_trees(rows: DataFrame, level: int, similarity: float) -> DataFrame:
     return rows.mapInArrow(grow, "node long, set_id long")
 
 
-def as_tokens(column: pa.Array, per_row: int = TOKENS) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, per_row)
+def as_tokens(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, TOKENS)
 
 
-def unusual_paths(node: np.ndarray, tokens: np.ndarray, usual: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the children of its first few tokens that none of the ``usual`` documents has, with the row's number.
+def usual_tokens(sample: list[bytes]) -> bytes:
+    """The most frequent token at each place."""
+    tokens = np.frombuffer(b"".join(sample), "<u2").reshape(-1, TOKENS)
+    counts = (tokens[:, None] == tokens[None]).sum(axis=1)
+    return tokens[counts.argmax(axis=0), np.arange(TOKENS)].tobytes()
 
-    The order of tokens is the same for all documents of a node, so two that
-    share much unusual text are likely to choose the same child. Documents with
-    so little unusual text that any two of them are similar have no children.
-    """
-    known = (usual.reshape(len(node), -1, TOKENS) == tokens[:, None]).any(axis=1)
-    known |= ((~known).mean(axis=1) <= (1 - similarity) / (1 + similarity))[:, None]
-    children = _mixed(node[:, None], np.arange(TOKENS)[None] + 1, tokens)
-    children[known] = 2**64 - 1
-    children = np.partition(children, UNUSUAL, axis=1)[:, :UNUSUAL]
-    rows, places = np.nonzero(children != 2**64 - 1)
-    return rows, children[rows, places]
-
-
-def divide_large_nodes(rows: DataFrame, similarity: float) -> DataFrame:
-    """Divide nodes that are still large below the last level, where documents share most of their text.
-
-    Tokens of the shared text no longer divide them. So every document goes on by
-    tokens that are unusual in its node, which finds the pairs that are closer
-    than the rest. Copies with few changes have hardly any such tokens; for them
-    the node is also dealt to parts at random, where each meets enough of the
-    others to be linked with them.
-    """
-    first = [F.min_by("tokens", F.xxhash64("set_id", F.lit(number))) for number in range(USUAL)]
-    usual = (rows.groupBy("node").agg(F.concat(*first).alias("usual"))
-             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
 
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            node, ids = batch["node"].to_numpy().view(np.uint64), batch["set_id"].to_numpy()
-            parts = (batch["count"].to_numpy() // PART + 1).astype(np.uint64)
-            dealt = _mixed(node, _mixed(node, ids.view(np.uint64)) % parts + np.uint64(1))
-            own, children = unusual_paths(node, as_tokens(batch["tokens"]), as_tokens(batch["usual"], USUAL * TOKENS), similarity)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([dealt, children]).view(np.int64)),
-                                              pa.array(np.concatenate([ids, ids[own]]))], names=["node", "set_id"])
+def join_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to each row what ``nodes`` tells of its node; rows of unlisted nodes go."""
+    salted = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int")
+    return rows.withColumn("salt", salt).join(salted, ["node", "salt"]).drop("salt")
+
+
+def compare_with_centres(rows: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add ``alike``, the share of a document's tokens that are also its node's ``centre``."""
+    return add_columns(join_nodes(rows, centres), ALIKE,
+                       lambda batch: [(as_tokens(batch["tokens"]) == as_tokens(batch["centre"])).mean(axis=1)], "tokens")
+
+
+def deal(rows: DataFrame, guests: DataFrame) -> DataFrame:
+    """Deal the documents of each node to parts of about ``PART``; all its guests are in every part."""
+    sizes = rows.groupBy("node").agg((F.count("*") / PART + 1).cast("long").alias("parts"))
+    dealt = join_nodes(rows.select("node", "set_id"), sizes).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+    everywhere = (guests.select("node", "set_id").join(sizes, "node")
+                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    return dealt.union(everywhere.select(dealt.columns)).select(F.xxhash64("node", "part").alias("node"), "set_id").distinct()
+
 
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int"))
-    return salted.join(usual, ["node", "salt"]).mapInArrow(divide, "node long, set_id long")
+def hub_groups(rows: DataFrame, similarity: float) -> DataFrame:
+    """Groups of each dense node's most central document, its hub, with all documents that seem like it.
+
+    A node is dense if its documents are on average as similar to the hub as a
+    link asks. Tokens would divide such a node slowly or never, but most of its
+    documents are linked through the hub. Other nodes get no groups.
+    """
+    sampled = rows.filter(F.pmod(F.xxhash64("node", "set_id"), F.expr(f"count div {PART}")) == 0)
+    samples = sampled.groupBy("node").agg(F.collect_list("tokens").alias("sample"))
+    centres = add_columns(samples, CENTRE, lambda batch: [[usual_tokens(own) for own in batch["sample"].to_pylist()]], "sample")
+    hubs = (compare_with_centres(rows, centres.drop("sample")).groupBy("node")
+            .agg(F.max_by(F.struct("set_id", "tokens"), F.struct("alike", "set_id")).alias("hub"))
+            .select("node", F.col("hub.set_id").alias("hub"), F.col("hub.tokens").alias("centre")))
+    near = stored(compare_with_centres(rows, stored(hubs, "hubs")).select("node", "hub", "set_id", "alike"), "near-hubs")
+    dense = near.groupBy("node").agg(F.avg("alike").alias("mean")).filter(F.col("mean") >= similarity).select("node")
+    members = (join_nodes(near.filter(F.col("alike") >= similarity - MARGIN), dense)
+               .select(F.col("hub").alias("node"), "set_id").distinct())
+    members = stored(members, "hub-members")
+    return deal(members.filter("node <> set_id"), members.filter("node = set_id"))
+
+
+def name_outsiders(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``outside``, whether a document is not linked with the largest linked group of its node, and how many are not.
+
+    Nodes that the links connect as a whole have no pair left to find and go.
+    """
+    components = connected_components(links).toDF("set_id", "component")
+    named = stored(rows.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "named")
+    mains = (named.groupBy("node", "component").agg(F.count("*").alias("size")).groupBy("node")
+             .agg((F.sum("size") - F.max("size")).alias("outsiders"), F.max(F.struct("size", "component")).alias("main"))
+             .filter("outsiders > 0").select("node", "outsiders", F.col("main.component").alias("main")))
+    return join_nodes(named, mains).withColumn("outside", F.col("component") != F.col("main")).drop("component", "main")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[dict]]:
@@ -216,7 +238,11 @@ def compare_tokens(nodes: DataFrame, similarity: float) -> DataFrame:
 
 
 def confirm_links(groups: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Compare the full sets of each candidate group; return enough links to connect all that are similar."""
+    """Compare the full sets of each candidate group; return enough links to connect all that are similar.
+
+    Each group links its similar members through one that differs from group to
+    group, so a document in many groups doesn't collect all their links.
+    """
     percent = round(100 * similarity)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,41 +250,62 @@ def confirm_links(groups: DataFrame, docs: DataFrame, size: int, similarity: flo
         for group in whole_groups(small, "node"):
             sets = {row["set_id"]: own for row in group
                     if set_id(own := shingle_set((row["text"] or "").encode(), size)) == row["set_id"]}
-            ids, root, links = list(sets), {own: own for own in sets}, []
+            ids, root = list(sets), {own: own for own in sets}
             for place, one in enumerate(ids):
                 for other in ids[:place]:
                     if root[one] == root[other]:
                         continue
                     both = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                     if 100 * both >= percent * (len(sets[one]) + len(sets[other]) - both):
-                        links.append((one, other))
                         old, new = root[one], root[other]
                         root = {own: new if top == old else top for own, top in root.items()}
+            leads: dict[int, int] = {}
+            for own in sorted(ids, key=lambda own: hash((group[0]["node"], own))):
+                leads.setdefault(root[own], own)
+            links = [(leads[root[own]], own) for own in ids if leads[root[own]] != own]
             if links:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text")
-    return (texts.join(groups.hint("shuffle_hash"), "first_id").select("node", "set_id", "text")
+    return (texts.join(groups, "first_id").select("node", "set_id", "text")
             .repartition("node").sortWithinPartitions("node").mapInArrow(confirm, "a long, b long"))
 
 
-def candidate_groups(sets: DataFrame, similarity: float) -> DataFrame:
-    """All candidate groups of the trees, as ``node`` and ``set_id``."""
-    level, rows, groups = 0, sets.select("set_id", "tokens"), []
+def find_links(sets: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links that connect all similar sets, as ``a`` and ``b``.
+
+    Every tree branches until its nodes are small enough to compare all their
+    documents. A larger node is finished earlier when links already connect it,
+    but for a few documents that are then compared with all others.
+    """
+    tokens, first = sets.select("set_id", "tokens"), sets.select("set_id", "first_id")
+    level, rows, groups, links = 0, tokens, [], None
     while True:
-        lower = divide_large_nodes(rows, similarity) if level > LAST_LEVEL else grow_trees(rows, level, similarity)
-        placed = stored(lower, "paths")
+        placed = stored(grow_trees(rows, level, similarity), "paths")
         shared = placed.groupBy("node").count().filter("count > 1")
-        nodes = stored(placed.join(shared, "node").join(sets.select("set_id", "tokens"), "set_id"), "nodes")
+        nodes = stored(placed.join(shared, "node").join(tokens, "set_id"), "nodes")
         groups.append(compare_tokens(nodes.filter(F.col("count") <= NODE), similarity))
-        rows, level = nodes.filter(F.col("count") > NODE), max(level + 1, FIRST_LEVELS + 1)
+        large, level = nodes.filter(F.col("count") > NODE), max(level + 1, FIRST_LEVELS)
+        if large.isEmpty():
+            break
+        hubs = stored(hub_groups(large, similarity).join(first, "set_id"), "hub-groups")
+        found = stored(confirm_links(hubs, docs, size, similarity), "links")
+        links = found if links is None else links.union(found)
+        named = stored(name_outsiders(large, links), "outsiders")
+        # Documents that no token tells apart are compared whatever their number.
+        few = F.col("outsiders") <= (GUESTS if level < TOKENS else 2**62)
+        parts = deal(named.filter(few & ~F.col("outside")), named.filter(few & F.col("outside")))
+        groups.append(compare_tokens(parts.join(tokens, "set_id"), similarity))
+        rows = named.filter(~few).select("node", "set_id", "tokens")
         if rows.isEmpty():
             break
-    found = groups[0]
+    candidates = groups[0]
     for more in groups[1:]:
-        found = found.union(more)
-    return found.distinct()
+        candidates = candidates.union(more)
+    candidates = candidates.distinct().join(first, "set_id").hint("shuffle_hash")
+    found = confirm_links(candidates, docs, size, similarity)
+    return stored(found if links is None else links.union(found), "links")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -278,8 +325,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     described = stored(describe_sets(docs, shingle), "shingle-sets")
     sets = stored(described.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
                   .agg(F.min("doc_id").alias("first_id"), F.max("tokens").alias("tokens")), "distinct-sets")
-    groups = candidate_groups(sets, similarity).join(sets.select("set_id", "first_id"), "set_id")
-    links = stored(confirm_links(groups, docs, shingle, similarity), "links")
+    links = find_links(sets, docs, shingle, similarity)
     first = sets.select("set_id", "first_id")
     named = (links.join(first.toDF("a", "a_id"), "a").join(first.toDF("b", "b_id"), "b")
              .selectExpr("a_id AS a", "b_id AS b").filter("a <> b"))

@@ -180,6 +180,15 @@ def test_close_pairs_are_found_among_pages_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {a: a - (a in twins) for a in range(len(texts))}
 
 
+def test_an_original_is_linked_with_copies_that_differ_from_each_other(spark):
+    base, texts = made_up(7, 300).split(), []
+    for copy in range(3_000):  # 7 edits each: about 0.79 like the original, but 0.66 like each other
+        places = set(random.Random(copy).sample(range(3, 297, 6), 7))
+        texts.append(" ".join(f"new{copy}" if place in places else word for place, word in enumerate(base)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate([*texts, " ".join(base)])), SCHEMA))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_components_follow_long_chains(spark):
     from tableworks.llm.components import connected_components
     links = spark.createDataFrame([(a, a + 1) for a in range(100) if a != 49], "a long, b long")
