@@ -285,7 +285,7 @@ def find_links(sets: DataFrame, docs: DataFrame, size: int, similarity: float) -
         placed = stored(grow_trees(rows, level, similarity), "paths")
         shared = placed.groupBy("node").count().filter("count > 1")
         nodes = stored(placed.join(shared, "node").join(tokens, "set_id"), "nodes")
-        groups.append(compare_tokens(nodes.filter(F.col("count") <= NODE), similarity))
+        groups.append(stored(compare_tokens(nodes.filter(F.col("count") <= NODE), similarity), "groups"))
         large, level = nodes.filter(F.col("count") > NODE), max(level + 1, FIRST_LEVELS)
         if large.isEmpty():
             break
@@ -296,7 +296,7 @@ def find_links(sets: DataFrame, docs: DataFrame, size: int, similarity: float) -
         # Documents that no token tells apart are compared whatever their number.
         few = F.col("outsiders") <= (GUESTS if level < TOKENS else 2**62)
         parts = deal(named.filter(few & ~F.col("outside")), named.filter(few & F.col("outside")))
-        groups.append(compare_tokens(parts.join(tokens, "set_id"), similarity))
+        groups.append(stored(compare_tokens(parts.join(tokens, "set_id"), similarity), "groups"))
         rows = named.filter(~few).select("node", "set_id", "tokens")
         if rows.isEmpty():
             break
