@@ -225,6 +225,18 @@ def test_license_notices_are_found_where_they_stand():
     assert not licenses.find_notices(template["free"][::-1], template, 0.85)
 
 
+def test_licenses_are_told_apart_by_name_and_version(spark):
+    bsd = licenses.TEMPLATES["bsd-3-clause"]
+    texts = {"Licensed under CC BY 4.0.": ["cc-by-4.0-notice"], "Licensed under CC BY-SA 4.0.": ["cc-by-sa-4.0-notice"],
+             "Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.": ["cc-by-4.0-notice", "cc-by-nc-4.0-notice"],
+             "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0-notice"],
+             "Licensed under the Mozilla Public License, Version 2.0.": ["mpl-2.0-notice"],
+             licenses.TEMPLATES["isc"]: ["isc"], bsd: ["bsd-3-clause"], licenses.BSD_2_CLAUSE: ["bsd-2-clause"],
+             licenses.TEMPLATES["lgpl-2.1-header"]: ["lgpl-2.1-header"]}
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {r.text: [notice.name for notice in r.licenses] for r in found} == texts
+
+
 def test_secret_patterns_and_learned_formats(spark):
     # All credentials here are invented for the test.
     digits = random.Random(1)
