@@ -28,6 +28,8 @@ ASSIGN_NAMES = ("passw", "secret", "token", "api")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 #: Distinct strings of each kind that the automata learn from, at most.
 EXAMPLES = 2_000
+#: Shares of a kind's strings from which the examples are first chosen.
+SALTS = 64
 #: How much likelier (as a log ratio) a learned format must make a string than ordinary text does.
 LEAST_ADVANTAGE = 12.0
 
@@ -71,6 +73,19 @@ SHAPES = str.maketrans({c: symbol for symbol, group in {
     "+": "+/"}.items() for c in group})
 
 
+def smallest_hashes(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` values of smallest hash per kind.
+
+    Each of ``SALTS`` shares of a kind is cut to its own smallest first, so no
+    task sorts all values of a kind.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("value"), F.lit(SALTS)))
+    for group in (["kind", "salt"], ["kind"]):
+        order = F.row_number().over(W.partitionBy(*group).orderBy(F.xxhash64("value"), "value"))
+        salted = salted.withColumn("place", order).filter(F.col("place") <= count)
+    return salted.select("kind", "value")
+
+
 def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Automaton]:
     """An automaton per kind of known credential, and one (``""``) for ordinary strings.
 
@@ -90,9 +105,8 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Automa
                 yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())],
                                                  ["kind", "value"])
 
-    order = F.row_number().over(W.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    rows = (docs.select("text").mapInArrow(label, "kind string, value string").distinct()
-            .withColumn("place", order).filter(F.col("place") <= examples).collect())
+    found = docs.select("text").mapInArrow(label, "kind string, value string").distinct()
+    rows = smallest_hashes(found, examples).collect()
     by_kind: dict[str, list[str]] = {}
     for row in rows:
         by_kind.setdefault(row["kind"], []).append(shape(row["value"]))

@@ -251,6 +251,15 @@ def test_secret_patterns_and_learned_formats(spark):
     assert found[201] == [] and found[202] == [("access", 4, 24)]
 
 
+def test_examples_are_the_smallest_hashes_of_each_kind(spark):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 'hex', '') AS kind", "concat('v', id) AS value")
+    hashed = rows.select("kind", "value", F.xxhash64("value").alias("hash")).collect()
+    expected = {(kind, r.value) for kind in ("hex", "") for r in sorted((r for r in hashed if r.kind == kind), key=lambda r: r.hash)[:20]}
+    found = secrets.smallest_hashes(rows, 20)
+    assert {tuple(r) for r in found.collect()} == expected
+    assert re.search(r"windowspecdefinition\(kind#\d+, salt#", found._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_an_automaton_learns_a_format():
     examples = ["k" + "9" * n for n in range(1, 8) for _ in range(30)]
     learned = Automaton.infer(examples)
