@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,6 +11,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tableworks.llm.batches import add_columns
 
 #: Examples, and tokens, among which a task chooses at a time.
 POOL, POOL_TOKENS = 1_000, 8_000_000
@@ -25,14 +29,16 @@ class Limits:
     segments: int = 64
     loss_tokens: int = 4096
 
+    def __post_init__(self):
+        if min(self.tokens, self.segments, self.loss_tokens) < 1:
+            raise ValueError("every limit must be at least 1")
+
 
 class Packer:
     """Fills one sequence after another from a pool of examples."""
 
     def __init__(self, limits: Limits):
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens], np.int64)
-        if self.limits.min() < 1:
-            raise ValueError("every limit must be at least 1")
         self.examples: list[tuple] = []
         #: Per example: ids already placed, all ids, and ids at the start that bear no loss.
         self.state = np.zeros((0, 3), np.int64)
@@ -154,14 +160,8 @@ def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
-def ids_crc32(pieces: DataFrame) -> DataFrame:
+def add_checksum(pieces: DataFrame) -> DataFrame:
     """Add ``ids_crc32``, the checksum of the ``ids`` as little-endian 32-bit numbers."""
-    import zlib
-
-    from pyspark.sql import types as T
-
-    from tableworks.llm.batches import add_columns
-
     def check(batch: pa.RecordBatch) -> list:
         return [[zlib.crc32(own.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()) for own in batch["ids"]]]
 

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import (archive, decontaminate, licenses, lines, near_duplicates, passages, quality,
-                            secrets, sharding, tokens)
+from tableworks.llm import (archive, decontaminate, licenses, lines, near_duplicates, packing, passages, quality,
+                            secrets, sharding, tokens, word_tokens)
 from tableworks.session import load_table, work_path
 
 SHARDS = 8
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+#: The id that ends every document in a training sequence.
+END_OF_DOCUMENT = 2
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(load_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of at most 4,096 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        docs = word_tokens.encode_by_words(load_table(spark, data_dir, "documents").select("doc_id", "text"), file.read(), END_OF_DOCUMENT)
+    return packing.add_checksum(packing.pack(docs)).drop("ids")

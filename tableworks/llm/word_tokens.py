@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,50 +11,61 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from tableworks.llm.batches import add_columns, broadcast_value
 
 #: Splits lower-case text as the vocabulary's file says.
 PIECES = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
 WORD_END = "</w>"
+WORD = regex.compile(r"\P{White_Space}+")
+#: str.split() also splits at these, though they are no white space.
+SEPARATORS = regex.compile(r"[\x1c-\x1f]")
+#: The faster encoder takes words of these letters only. On others, libraries
+#: differ in the version of Unicode that they know, so the file's own library takes them.
+COMMON = regex.compile(r"[!-\u024f]+")
 #: Distinct words of which a task remembers the ids.
 KNOWN = 1_000_000
 
 IDS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
 
-def read_vocabulary(path: str) -> dict[bytes, int]:
-    """Read a tokenizer file into ids by bytes; a space stands for the end of a word.
+def ids_by_bytes(tokenizer: str) -> dict[bytes, int]:
+    """The ids in a tokenizer file's text by their bytes; a space stands for the end of a word.
 
     The file must number its merges in the order in which they apply, since the
     ids then say which merge goes first.
     """
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+    model = json.loads(tokenizer)["model"]
     vocabulary, merges = model["vocab"], [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
     merged = [vocabulary["".join(pair)] for pair in merges]
     if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END or merged != sorted(set(merged)):
-        raise ValueError(f"{path} holds no byte-pair vocabulary with word ends and ordered merges")
+        raise ValueError("the file holds no byte-pair vocabulary with word ends and ordered merges")
     # The file writes printable bytes as themselves, and the others as the characters from U+0100 on.
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [byte for byte in range(256) if byte not in printable]
     byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
     ids = {}
     for token, number in vocabulary.items():
-        ends = token.endswith(WORD_END)
         letters = token.removesuffix(WORD_END)
-        if all(letter in byte_of for letter in letters) and (number in merged[:1] or not letters.startswith("<|")):
-            ids[bytes(map(byte_of.get, letters)) + b" " * ends] = number
+        if all(letter in byte_of for letter in letters) and not letters.startswith("<|"):
+            ids[bytes(map(byte_of.get, letters)) + b" " * token.endswith(WORD_END)] = number
     return ids
 
 
+def split_words(text: str) -> list[str]:
+    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
+
 class WordEncoder:
     """Encodes texts by their distinct words, each of which is encoded once."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=vocabulary, special_tokens={})
-        self.pieces = regex.compile(PIECES)
-        self.between = vocabulary[b"\n"]
+    def __init__(self, tokenizer: str):
+        vocabulary = ids_by_bytes(tokenizer)
+        self.fast = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=vocabulary, special_tokens={})
+        self.pieces, self.between = regex.compile(PIECES), vocabulary[b"\n"]
+        self.exact = Tokenizer.from_str(tokenizer)
+        self.exact.encode_special_tokens = True
         self.forget()
 
     def forget(self) -> None:
@@ -62,38 +73,44 @@ class WordEncoder:
         self.ids, self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        found = np.array(self.encoding.encode_ordinary(self.pieces.sub(r"\1 ", "\n".join(words)) + "\n"), np.int32)
+        others = [] if COMMON.fullmatch("".join(words)) else [word for word in words if not COMMON.fullmatch(word)]
+        common = list(set(words).difference(others)) if others else words
+        found = np.array(self.fast.encode_ordinary(self.pieces.sub(r"\1 ", "\n".join(common).lower()) + "\n"), np.int32)
         ends = np.flatnonzero(found == self.between)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        self.first = np.concatenate([self.first, starts + len(self.ids)])
-        self.size = np.concatenate([self.size, ends - starts])
-        self.ids = np.concatenate([self.ids, found])
+        self.remember(common, found[found != self.between], np.diff(ends, prepend=-1)[:len(common)] - 1)
+        lists = [one.ids for one in self.exact.encode_batch_fast(others, add_special_tokens=False)]
+        self.remember(others, np.fromiter(chain.from_iterable(lists), np.int32), np.array([len(ids) for ids in lists], np.int64))
+
+    def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.first = np.concatenate([self.first, np.cumsum(sizes) - sizes + len(self.ids)])
+        self.size, self.ids = np.concatenate([self.size, sizes]), np.concatenate([self.ids, ids])
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids end, from 0 on."""
-        # Every capital sigma becomes the usual small one, whatever follows it.
-        split = [unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split() for text in texts]
+        split = [split_words(text) for text in texts]
         if len(self.known) > KNOWN:
             self.forget()
         new = set().union(*split).difference(self.known)
         if new:
             self.learn(list(new))
-        numbers = np.fromiter((self.known[word] for words in split for word in words), np.int64, sum(map(len, split)))
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
         sizes = self.size[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         places = np.repeat(self.first[numbers] - ends[:-1], sizes) + np.arange(ends[-1])
         return self.ids[places], ends[np.cumsum([0, *map(len, split)])]
 
 
-def encode_by_words(docs: DataFrame, vocabulary: dict[bytes, int], last: int | None = None) -> DataFrame:
+def encode_by_words(docs: DataFrame, tokenizer: str, last: int | None = None) -> DataFrame:
     """Add ``ids`` of each whole ``text``, followed by the id ``last`` if given.
 
+    ``tokenizer`` is the text of a tokenizer file.
+
     Null and empty texts have no ids of their own. Strings that look like
     special tokens are ordinary text. An input column ``ids`` is replaced, other
     columns stay.
     """
-    held, made = broadcast_value(docs.sparkSession, vocabulary), []
+    held, made = broadcast_value(docs.sparkSession, tokenizer), []
     tail = [] if last is None else [last]
 
     def encode(batch: pa.RecordBatch) -> list:
