@@ -48,7 +48,11 @@ class Packer:
         self.state = np.concatenate([self.state, np.stack([np.zeros(len(ids), np.int64), [len(own) for own in ids], prompts], axis=1)])
 
     def full(self) -> bool:
-        return len(self.examples) >= POOL or int((self.state[:, 1] - self.state[:, 0]).sum()) >= POOL_TOKENS
+        left = self.state[:, 1] - self.state[:, 0]
+        return np.count_nonzero(left) >= POOL or int(left.sum()) >= POOL_TOKENS
+
+    def empty(self) -> bool:
+        return bool((self.state[:, 0] == self.state[:, 1]).all())
 
     def fill(self) -> list[tuple[int, int, int]]:
         """Choose the pieces of the next sequence, as example, start and end.
@@ -124,13 +128,12 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         def sequences(until_empty: bool) -> Iterator[pa.RecordBatch]:
             nonlocal number
             rows: list[tuple] = []
-            while packer.examples and (until_empty or packer.full()):
+            while packer.full() or until_empty and not packer.empty():
                 for sequence in cut_to_lengths(packer.fill(), limits.tokens):
                     for one, start, end, offset in sequence:
                         doc_id, ids = packer.examples[one]
                         rows.append((doc_id, start, end - start, ids[start:end], len(ids), number, offset))
                     number += 1
-                packer.drop_finished()
                 if len(rows) > 2_000:
                     yield as_batch(rows)
                     rows = []

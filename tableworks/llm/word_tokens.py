@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+from collections import defaultdict
+from functools import cached_property
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -64,37 +66,46 @@ class WordEncoder:
         vocabulary = ids_by_bytes(tokenizer)
         self.fast = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=vocabulary, special_tokens={})
         self.pieces, self.between = regex.compile(PIECES), vocabulary[b"\n"]
-        self.exact = Tokenizer.from_str(tokenizer)
-        self.exact.encode_special_tokens = True
+        self.tokenizer = tokenizer
         self.forget()
 
+    @cached_property
+    def exact(self) -> Tokenizer:
+        """The file's own library, which few tasks need."""
+        own = Tokenizer.from_str(self.tokenizer)
+        own.encode_special_tokens = True
+        return own
+
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        #: Words by number, in the order in which they came up; a new word gets the next number.
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
         self.ids, self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        others = [] if COMMON.fullmatch("".join(words)) else [word for word in words if not COMMON.fullmatch(word)]
-        common = list(set(words).difference(others)) if others else words
-        found = np.array(self.fast.encode_ordinary(self.pieces.sub(r"\1 ", "\n".join(common).lower()) + "\n"), np.int32)
-        ends = np.flatnonzero(found == self.between)
-        self.remember(common, found[found != self.between], np.diff(ends, prepend=-1)[:len(common)] - 1)
-        lists = [one.ids for one in self.exact.encode_batch_fast(others, add_special_tokens=False)]
-        self.remember(others, np.fromiter(chain.from_iterable(lists), np.int32), np.array([len(ids) for ids in lists], np.int64))
-
-    def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.first = np.concatenate([self.first, np.cumsum(sizes) - sizes + len(self.ids)])
-        self.size, self.ids = np.concatenate([self.size, sizes]), np.concatenate([self.ids, ids])
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        """Encode the words that were numbered last."""
+        common = np.ones(len(words), bool)
+        if not COMMON.fullmatch("".join(words)):
+            common = np.fromiter((COMMON.fullmatch(word) is not None for word in words), bool, len(words))
+        spaced = self.pieces.sub(r"\1 ", "\n".join(compress(words, common)).lower())
+        found = np.array(self.fast.encode_ordinary(spaced + "\n"), np.int32)
+        between = found == self.between
+        lists = [one.ids for one in self.exact.encode_batch_fast(list(compress(words, ~common)), add_special_tokens=False)] if not common.all() else []
+        ids = np.concatenate([found[~between], np.fromiter(chain.from_iterable(lists), np.int32)])
+        sizes = np.concatenate([np.diff(np.flatnonzero(between), prepend=-1)[:common.sum()] - 1, np.array([len(own) for own in lists], np.int64)])
+        places = np.argsort(np.argsort(~common, kind="stable"))
+        self.first = np.concatenate([self.first, (np.cumsum(sizes) - sizes + len(self.ids))[places]])
+        self.size, self.ids = np.concatenate([self.size, sizes[places]]), np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids end, from 0 on."""
         split = [split_words(text) for text in texts]
         if len(self.known) > KNOWN:
             self.forget()
-        new = set().union(*split).difference(self.known)
-        if new:
-            self.learn(list(new))
+        before = len(self.known)
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        if len(self.known) > before:
+            self.learn(list(islice(self.known, before, None)))
         sizes = self.size[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         places = np.repeat(self.first[numbers] - ends[:-1], sizes) + np.arange(ends[-1])
