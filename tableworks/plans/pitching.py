@@ -19,6 +19,7 @@ from tableworks.functions.payloads import is_json
 from tableworks.operators.profile import (approx_column_profile, column_profile, distinct_count,
                                           distribution_shape, drop_empty_columns, histogram,
                                           in_all_periods, null_counts, numeric_columns, present)
+from tableworks.operators.statistics import anderson_darling, rank_correlations
 from tableworks.session import load_table, read_stored, work_path
 from tableworks.sinks.files import write_table
 from tableworks.sources.rest import land_responses, range_requests
@@ -111,6 +112,16 @@ def approx_column_profile_report(spark: SparkSession, data_dir: str) -> DataFram
     return approx_column_profile(df, numeric_columns(df))
 
 
+def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether earned run average and age are normally distributed."""
+    return anderson_darling(_pitching(spark, data_dir), ["era", "age"])
+
+
+def column_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statistics move together, as the rank correlation of every pair."""
+    return rank_correlations(_pitching(spark, data_dir))
+
+
 def approx_era_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_quantiles(_pitching(spark, data_dir), "era", "season")
 

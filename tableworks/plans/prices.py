@@ -10,6 +10,8 @@ newest fetch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from tableworks.plans.directory import directory_responses
 from tableworks.session import load_table, read_stored, scoped_name
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import NewestTable
+from tableworks.sources.rest import HttpTransport
+from tableworks.sources.service import Service
 
 # Record fields of the price feed as delivered (all text).
 PRICE_FIELDS = ("period", "stateid", "stateDescription", "sectorid", "sectorName", "price", "price-units")
@@ -124,6 +128,17 @@ def areas_in_all_periods(prices: DataFrame) -> DataFrame:
     return in_all_periods(prices.filter(F.col("price").isNotNull()), "stateid", "period", by="periods")
 
 
+def price_service(url: str, transport: HttpTransport, page_size: int = 500) -> Service:
+    """The price service, which selects by month, area and sector, but not by price."""
+    return Service("price_service", url, "period date, stateid string, sectorid string, price double", "period",
+                   ("stateid", "sectorid"), transport, page_size)
+
+
+def priced_since(prices: DataFrame, first: dt.date, sector: str) -> DataFrame:
+    """The known prices of one sector from a month on."""
+    return prices.filter((F.col("period") >= F.lit(first)) & (F.col("sectorid") == sector) & F.col("price").isNotNull())
+
+
 # ---------------------------------------------------------------- stored jobs
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +224,10 @@ MONTHLY_PRICES_UPSERT_SQL = _PRICE_BASE_SQL + """
 SELECT period, stateid, sectorid, state_description, sector_name, price, price_units, fetched_at FROM merged
 """
 
+PRICES_SINCE_2019_SQL = _PRICE_BASE_SQL + """
+SELECT period, stateid, sectorid, price FROM merged WHERE period >= DATE '2019-01-01' AND sectorid = 'RES' AND price IS NOT NULL
+"""
+
 PRICE_SECTOR_AVERAGES_SQL = _PRICE_BASE_SQL + """
 SELECT sectorid, CAST(year(period) AS INTEGER) AS year, count(price) AS priced, avg(price) AS average_price
 FROM merged GROUP BY ALL
