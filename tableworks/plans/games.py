@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.scalars import text_concat, text_to_int
+from tableworks.operators.dependencies import keys_and_dependencies
 from tableworks.operators.profile import duplicate_count
 from tableworks.session import load_table, ship_by_value, work_path
 from tableworks.sinks.files import write_csv
@@ -86,6 +87,11 @@ def season_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_ratings(load_table(spark, data_dir, "games"))
 
 
+def game_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns identify a game, and which follow from others."""
+    return keys_and_dependencies(load_table(spark, data_dir, "games"))
+
+
 def string_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_text(load_table(spark, data_dir, "games"))
 
