@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,6 +107,40 @@ def landed_month_cells(files: DataFrame) -> DataFrame:
     return wanted.repartition(n, "path").mapInPandas(run, CELL_SCHEMA)
 
 
+def landed_cells(files: DataFrame) -> DataFrame:
+    """Every cell of the CSV files and CSV zip members among ``files`` as text, under its column's name in the header.
+
+    Returns ``path, modified_at, member, column_name, cell``.  A NULL cell
+    stands for the header itself, and a NULL column for the file, so that files
+    without rows or without any CSV count too.  Cells beyond the header have no
+    column; bytes that are no UTF-8 become U+FFFD.
+    """
+    names = ["path", "modified_at", "member", "column_name", "cell"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            def cells(member: str | None, columns: list, values: list) -> pa.RecordBatch:
+                n = len(values)
+                return pa.RecordBatch.from_arrays(
+                    [pa.array([row["path"]] * n, pa.string()), pa.array([row["modified_at"]] * n, pa.timestamp("us", "UTC")), pa.array([member] * n, pa.string()),
+                     pa.array(columns, pa.string()), pa.array(values, pa.string())], names=names)
+
+            yield cells(None, [None], [None])
+            for member, data in csv_members(row["path"], row["content"]):
+                records = csv.reader(io.StringIO(data.decode("utf-8-sig", errors="replace"), newline=""))
+                header = next(records, [])
+                yield cells(member, header, [None] * len(header))
+                while some := list(itertools.islice(records, max(1, _CHUNK // max(1, len(header))))):
+                    pairs = [pair for record in some for pair in zip(header, record)]
+                    yield cells(member, [name for name, _ in pairs], [cell for _, cell in pairs])
+
+    # One file per task slice, as for month cells.
+    n = files.sparkSession.sparkContext.defaultParallelism
+    return (files.select("path", "modified_at", "content").repartition(n, "path")
+            .mapInArrow(run, "path string, modified_at timestamp, member string, column_name string, cell string"))
+
+
 def read_landed_folder(spark, path: str, recursive: bool = True) -> DataFrame:
     """Files of a landing folder as rows ``path, modified_at, content``."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(path)
