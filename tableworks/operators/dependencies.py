@@ -15,7 +15,7 @@ from tableworks.session import materialize, ship_by_value
 ship_by_value(__name__)
 
 #: Of so many groups and rows, one takes part in the first look at all column sets.
-SHARE = 32
+SHARE = 200
 #: The number of column sets doubles with every column.
 MOST_COLUMNS = 16
 
@@ -44,7 +44,8 @@ def undetermined(rows: DataFrame, width: int, sets: list[int], share: int = 1) -
                 taken = np.flatnonzero(chosen | (group_b % share == 0))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(taken), one, np.int64)), pa.array(group_a[taken]), pa.array(group_b[taken]),
-                     *[pa.array(a[taken, place]) for place in range(width)]], names=["columns", "a", "b", *names])
+                     *[pa.nulls(len(taken), pa.int64()) if place in columns else pa.array(a[taken, place]) for place in range(width)]],
+                    names=["columns", "a", "b", *names])  # a set's own columns are equal within a group
 
     grouped = (rows.mapInArrow(spread, "columns long, a long, b long, " + ", ".join(f"{name} long" for name in names))
                .groupBy("columns", "a", "b").agg(*[(F.min(name) != F.max(name)).alias(name) for name in names]))
@@ -63,8 +64,9 @@ def keys_and_dependencies(df: DataFrame, share: int = SHARE) -> DataFrame:
     distinct row has the empty set as its key.
 
     What two rows disprove for a set of columns is disproved for its subsets
-    too.  So a share of the groups, and then all rows for the largest sets, rule
-    out most sets.  The others are tested over all rows, small ones first.
+    too.  So all rows for the largest sets, and then a share of the groups for
+    the others, rule out most sets.  What is left is tested over all rows, small
+    sets first.
     """
     width = len(df.columns)
     if not 0 < width <= MOST_COLUMNS:
@@ -81,12 +83,15 @@ def keys_and_dependencies(df: DataFrame, share: int = SHARE) -> DataFrame:
             refuted[masks & ~one == 0] |= columns
         return found
 
-    test(by_size, share)
-    test([one for one in by_size if one.bit_count() == width - 1])
+    def unsure() -> list[int]:
+        return [one for one in by_size if everything & ~(one | int(refuted[one] | known[one]))]
+
+    done = test([one for one in by_size if one.bit_count() == width - 1])
+    test([one for one in unsure() if one not in done], share)
     dependencies = []
     for size in range(width):
-        unsure = [one for one in by_size if one.bit_count() == size and everything & ~(one | int(refuted[one] | known[one]))]
-        for one, columns in test(unsure).items():
+        found = test([one for one in unsure() if one.bit_count() == size and one not in done])
+        for one, columns in (found | {one: columns for one, columns in done.items() if one.bit_count() == size}).items():
             new = everything & ~(one | columns | int(known[one]))
             dependencies += [(one, place) for place in range(width) if new >> place & 1]
             known[masks & one == one] |= new

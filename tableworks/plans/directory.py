@@ -17,6 +17,7 @@ from tableworks.functions.payloads import array_length
 from tableworks.operators.latest import latest_by
 from tableworks.operators.paging import kept_pages, page_runs
 from tableworks.operators.profile import drop_empty_columns
+from tableworks.operators.similar import similar_texts
 from tableworks.session import load_table, materialize, read_stored, scoped_name, work_path
 from tableworks.sinks.files import write_table
 from tableworks.sinks.tables import NewestTable
@@ -197,6 +198,22 @@ def venue_directory_upsert(spark: SparkSession, data_dir: str, table: str | None
     return directory.venues()
 
 
+def listed_twice(venues: DataFrame, edits: int = 2) -> DataFrame:
+    """Pairs of venues of one region whose names are almost the same, whatever their case and outer white space."""
+    named = venues.select("id", "name", "state_province", F.regexp_replace(F.lower("name"), r"(?U)^\s+|\s+$", "").alias("plain"))
+    alike = similar_texts(named, "state_province", "plain", edits).withColumnRenamed("group", "state_province")
+    side = lambda letter: named.select("state_province", F.col("plain").alias(f"text_{letter}"), F.struct("id", "name").alias(letter))
+    pairs = (alike.join(side("a"), ["state_province", "text_a"]).join(side("b"), ["state_province", "text_b"])
+             .filter((F.col("text_a") != F.col("text_b")) | (F.col("a.id") < F.col("b.id"))))
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return pairs.select(first["id"].alias("id_a"), second["id"].alias("id_b"), first["name"].alias("name_a"), second["name"].alias("name_b"), "edits")
+
+
+def venue_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venues of the current directory that are probably listed twice."""
+    return listed_twice(materialize(venue_directory_upsert(spark, data_dir)))
+
+
 def venues_by_type_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current venues per (type, region); NULL is a group of its own."""
     venues = current_venues(venue_candidates(*_inputs(spark, data_dir)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.functions.fields import json_fields
 from tableworks.functions.payloads import error_kind
 from tableworks.functions.scalars import text_to_int
 from tableworks.plans import directory, prices
@@ -49,6 +50,14 @@ def ingest_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness(load_table(spark, data_dir, "api_requests"), load_table(spark, data_dir, "api_responses"))
 
 
+def response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the stored service answers, by the source that was asked; crew polls are one too."""
+    sources = load_table(spark, data_dir, "api_requests").select("request_id", "source")
+    answers = load_table(spark, data_dir, "api_responses").join(sources, "request_id").select("source", "body", "fetched_at")
+    polls = load_table(spark, data_dir, "crew_polls").select(F.lit("crew"), "body", "polled_at")
+    return json_fields(answers.union(polls).withColumnRenamed("fetched_at", "seen_at"))
+
+
 RESPONSE_ERRORS_SQL = """
 SELECT response_id, request_id, page, status,
        CASE WHEN status IS NULL OR status < 200 OR status > 299 THEN 'http'
