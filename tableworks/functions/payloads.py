@@ -13,17 +13,23 @@ def starts_with_json(body: Column | str, opener: str) -> Column:
     return F.regexp_replace(_col(body), r"^\s+", "").startswith(opener)
 
 
+#: What standard JSON doesn't know, Spark's parser must not accept either.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(body: Column | str, opener: str) -> Column:
     """True when the whole body is one strict JSON value that starts with ``opener``.
 
-    Spark's lenient JSON functions also read single quotes and ignore what
-    follows a value, so the body is parsed strictly, as the only element of an array.
+    An object may repeat a key.  Spark's parser ignores what follows a value, so
+    the body is parsed as the first of two array elements, and the second one,
+    the body's checksum, must be there.
     """
     b = _col(body)
-    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))))
+    end = F.crc32(b).cast("string")
+    parsed = F.array(F.from_json(F.concat(F.lit("["), b, F.lit(', "'), end, F.lit('"]')), "array<string>", STRICT_JSON))
     # A lambda, so that each body is parsed once for both conditions.
-    alone = F.exists(parsed, lambda v: v.isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull())
-    return F.when(starts_with_json(b, opener), alone).otherwise(F.lit(False))
+    alone = F.exists(parsed, lambda values: (F.size(values) == 2) & (values[1] == end))
+    return F.when(starts_with_json(b, opener), F.coalesce(alone, F.lit(False))).otherwise(F.lit(False))
 
 
 def array_length(body: Column | str) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.functions.fields import array_records
 from tableworks.functions.payloads import array_length
 from tableworks.operators.latest import latest_by
 from tableworks.operators.paging import kept_pages, page_runs
@@ -27,7 +28,6 @@ PAGE_SIZE = 100
 # The fields of one venue record, in delivery order; all are read as text.
 VENUE_FIELDS = ("id", "name", "venue_type", "address_1", "address_2", "address_3", "city", "state_province",
                 "postal_code", "country", "longitude", "latitude", "phone", "website_url")
-VENUE_SCHEMA = ", ".join(f"`{f}` string" for f in VENUE_FIELDS)
 
 
 def directory_responses(requests: DataFrame, responses: DataFrame, source: str = "directory") -> DataFrame:
@@ -68,9 +68,7 @@ def records(fetches: DataFrame, keep: list[str]) -> DataFrame:
     """One row per array element of each body: ``keep`` columns, ``position``
     (0-based) and the venue fields as text; a missing key is NULL, and so are
     all fields of an element that is no object."""
-    elements = F.posexplode(F.from_json("body", "array<string>")).alias("position", "element")
-    parsed = fetches.select(*keep, elements).select(*keep, "position", F.from_json("element", VENUE_SCHEMA).alias("r"))
-    return parsed.select(*keep, "position", *[F.col("r")[f].alias(f) for f in VENUE_FIELDS])
+    return array_records(fetches, keep, VENUE_FIELDS)
 
 
 def chosen_index(requests: DataFrame, responses: DataFrame) -> DataFrame:

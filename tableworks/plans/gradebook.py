@@ -152,7 +152,8 @@ def gradebook_violations(spark: SparkSession, data_dir: str, quarantine: str = "
     grades, items, students = _inputs(spark, data_dir)
     grades = grades.dropDuplicates(["student_id"])
     faults = read_stored(spark, write_table(violations(grades, items, students), quarantine))
-    write_table(grades.join(faults, "student_id", "left_anti"), clean)
+    # NULL equals NULL here: a row without student is faulty too.
+    write_table(grades.join(faults, grades["student_id"].eqNullSafe(faults["student_id"]), "left_anti"), clean)
     return faults
 
 

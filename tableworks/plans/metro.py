@@ -97,16 +97,29 @@ def archive_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zipped_csv(load_table(spark, data_dir, "landed_files"), column_type)
 
 
-def downloads(responses: DataFrame) -> DataFrame:
-    """The newest successful answer to each download request, as ``request_id`` and ``body``."""
-    newest = latest_by(responses.filter(F.col("status").between(200, 299) & F.col("body").isNotNull()), ["request_id"],
-                       ["fetched_at", "response_id"], ["response_id"])
-    return responses.join(newest.select("response_id"), "response_id", "left_semi").select("request_id", "body")
+def downloads(responses: DataFrame, failures: str | None = None) -> DataFrame:
+    """The newest successful answer to each download request, as ``request_id`` and ``body``.
+
+    A request that only ever failed is an error.  To go on without it, name a
+    table for ``failures``, which then lists each such request with its last status.
+    """
+    last = latest_by(responses.withColumn("good", F.col("status").between(200, 299) & F.col("body").isNotNull()), ["request_id"],
+                     ["good", "fetched_at", "response_id"], ["good", "status", "response_id", "fetched_at"])
+    last = materialize(last)
+    failed = last.filter("NOT good").select("request_id", "status", "fetched_at")
+    if failures:
+        write_table(failed, failures)
+    elif first := failed.first():
+        raise RuntimeError(f"request {first.request_id}: download failed ({first.status})")
+    return responses.join(last.filter("good").select("response_id"), "response_id", "left_semi").select("request_id", "body")
 
 
 def url_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all downloaded CSV files, whatever months and column order each has."""
-    return parse_csv_texts(downloads(load_table(spark, data_dir, "csv_responses")), column_type)
+    """The records of all downloaded CSV files, whatever months and column order each has.
+
+    Requests without any file are listed in the table ``failed_downloads``.
+    """
+    return parse_csv_texts(downloads(load_table(spark, data_dir, "csv_responses"), "failed_downloads"), column_type)
 
 
 def ingest_remote_csv(spark: SparkSession, data_dir: str, table: str = "metro_downloads") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableworks.operators.profile import empty_columns
 from tableworks.operators.reshape import qcol
 from tableworks.session import ship_by_value
 from tableworks.sources.files import read_csv
@@ -33,12 +34,24 @@ def split_header(line: str) -> list[str]:
 
 
 def all_columns(headers: list[list[str]]) -> list[str]:
-    """Every name of the headers once, those of long headers first and months in order among themselves."""
-    names = list(dict.fromkeys(name for header in sorted(headers, key=lambda h: (-len(h), h)) for name in header))
+    """Every name of the headers once, those of long headers first and months in order among themselves.
+
+    Names that differ only in case are one, in the spelling that comes first.
+    """
+    found: dict[str, str] = {}
+    for header in sorted(headers, key=lambda h: (-len(h), h)):
+        for name in header:
+            found.setdefault(name.lower(), name)
+    names = list(found.values())
     months = iter(sorted(filter(is_month, names)))
     return [next(months) if is_month(name) else name for name in names]
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """The names of one header; one that comes up again, in any case, gets its place added."""
+    return [f"{name}_{place}" if name.lower() in map(str.lower, names[:place]) else name for place, name in enumerate(names)]
+
+
 def is_month(name: str) -> bool:
     """True for a column name of the form ``yyyy-MM``."""
     return len(name) == 7 and name[4] == "-" and name[:4].isdigit() and name[5:].isdigit()
@@ -84,15 +97,22 @@ def read_csv_by_header(spark: SparkSession, path: str, column_type: ColumnType |
         return read_csv(spark, files, schema=schema, infer=infer and types is None, null_value=null_value,
                         multi_line=multi_line)
 
+    groups = [(distinct_names(names), files) for names, files in groups]
     columns, types = all_columns([names for names, _ in groups]), {}
+    spelling = {name.lower(): name for name in columns}
+    groups = [([spelling[name.lower()] for name in names], files) for names, files in groups]
     if column_type:
         types = {name: T.StructType.fromDDL(f"c {column_type(name)}")["c"].dataType for name in columns}
     elif infer:
         seen: dict[str, list[T.DataType]] = {}
         for names, files in groups:
-            for name, field in zip(names, read(names, files, None).schema):
-                seen.setdefault(name, []).append(field.dataType)
-        types = {name: common_type(kinds) for name, kinds in seen.items()}
+            rows = read(names, files, None).toDF(*names)
+            # Spark calls a column text if it has no value here; other files then say what it is.
+            texts = rows.select(*[qcol(field.name) for field in rows.schema if field.dataType == T.StringType()])
+            empty = {*empty_columns(texts)} if rows.take(1) else {*names}
+            for name, field in zip(names, rows.schema):
+                seen.setdefault(name, []).extend([] if name in empty else [field.dataType])
+        types = {name: common_type(kinds) if kinds else T.StringType() for name, kinds in seen.items()}
     else:
         types = dict.fromkeys(columns, T.StringType())
     parts = [read(names, files, types) for names, files in groups]
@@ -108,14 +128,14 @@ def parse_csv_texts(texts: DataFrame, column_type: ColumnType | None = None,
     """
     keys = [name for name in texts.columns if name != "body"]
     head = F.regexp_extract("body", "^[^\\n]*", 0)
-    names = all_columns([split_header(row[0]) for row in texts.select(head).distinct().collect() if row[0]])
-    places = {name: place for place, name in enumerate(names)}
+    names = all_columns([distinct_names(split_header(row[0])) for row in texts.select(head).distinct().collect() if row[0]])
+    places = {name.lower(): place for place, name in enumerate(names)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.to_dict("records"):
                 records = csv.reader(io.StringIO((row["body"] or "").removeprefix("﻿"), newline=""))
-                own = [places[name.strip()] for name in next(records, [])]
+                own = [places[name.lower()] for name in distinct_names([name.strip() for name in next(records, [])])]
                 chunk = []
                 for record in records:
                     cells = [None] * len(names)
@@ -131,5 +151,5 @@ def parse_csv_texts(texts: DataFrame, column_type: ColumnType | None = None,
     schema = T.StructType([texts.schema[key] for key in keys]).add("_cells", T.ArrayType(T.StringType()))
     cells = texts.mapInPandas(run, schema)
     typed = [F.col("_cells")[place].try_cast(column_type(name) if column_type else "string").alias(name)
-             for name, place in places.items()]
+             for place, name in enumerate(names)]
     return cells.select(*map(qcol, keys), *typed)
