@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableworks.llm.batches import add_columns, byte_texts, chunks, stored
+from tableworks.llm.batches import byte_texts, chunks, stored
 from tableworks.llm.components import connected_components
 from tableworks.llm.passages import hash_runs, word_hashes
 
@@ -19,21 +19,23 @@ SHINGLE = 5
 SIMILARITY = 0.75
 #: Minwise tokens kept per document, two bytes each.
 TOKENS = 64
-#: Independent trees. A pair at the least similarity meets in one with a chance of over a half.
-TREES = 12
-#: Levels that every document goes down before nodes are compared.
-FIRST_LEVELS = 2
+#: Independent trees. A pair at the least similarity meets in the first levels of one with a chance of over two thirds.
+TREES = 10
+#: Levels that documents go down between two looks at the nodes.
+STEP = 2
 #: Nodes of at most this many documents are compared exhaustively.
-NODE = 64
-#: Mean size of the parts in which a larger group is compared, and documents that each part may hold besides.
-PART, GUESTS = 48, 16
-#: Copies of what is known about a node, so that no task gets a whole large node.
-SALTS = 16
+NODE = 4096
+#: Mean size of the parts into which a larger node is cut, and of the blocks of documents that meet every part.
+PART = 2048
+#: Documents of a large node that meet all others in the first tree.
+ANCHORS = 32
+#: Level at which nodes are compared whatever their size.
+LAST_LEVEL = 32
+#: Shingles whose sets a task holds at a time; two longer sets alone may take more.
+GROUP_SHINGLES = 4_000_000
 #: Pairs whose tokens agree less often than the similarity less this margin (almost four standard errors) are not confirmed.
 MARGIN = 0.2
 
-CENTRE = T.StructType([T.StructField("centre", T.BinaryType())])
-ALIKE = T.StructType([T.StructField("alike", T.DoubleType())])
 SETS = "doc_id long, n_shingles long, set_id long, tokens binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = (np.random.default_rng(7).integers(0, 2**32, (2, TOKENS, 1), np.uint32) | np.uint32(1))
@@ -96,148 +98,159 @@ def choose_paths(node: np.ndarray, tokens: np.ndarray, similarity: float) -> tup
     return rows, _mixed(node[rows], places + 1, tokens[rows, places])
 
 
-def grow_trees(rows: DataFrame, level: int, similarity: float) -> DataFrame:
-    """Move every document of ``rows`` one level down; level 0 starts all trees and takes their first levels at once."""
+def grow_trees(rows: DataFrame, similarity: float, trees: range | None = None) -> DataFrame:
+    """Move every document ``STEP`` levels down, from the roots of ``trees`` or else from its ``node``."""
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = as_tokens(batch["tokens"])
-            ids = batch["set_id"].to_numpy()
-            if level:
+            if trees is None:
                 starts = [batch["node"].to_numpy().view(np.uint64)]
             else:
-                starts = [_mixed(np.full(len(ids), tree + 1)) for tree in range(TREES)]
+                starts = [_mixed(np.full(len(tokens), tree + 1)) for tree in trees]
             for node in starts:
-                own = np.arange(len(ids))
-                for _ in range(1 if level else FIRST_LEVELS):
+                own = np.arange(len(tokens))
+                for _ in range(STEP):
                     chosen, node = choose_paths(node, tokens[own], similarity)
                     own = own[chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(ids[own])], names=["node", "set_id"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node.view(np.int64)), batch["set_id"].take(pa.array(own)), batch["component"].take(pa.array(own))],
+                    names=["node", "set_id", "component"])
 
-    return rows.mapInArrow(grow, "node long, set_id long")
+    return rows.mapInArrow(grow, "node long, set_id long, component long")
 
 
-def as_tokens(column: pa.Array) -> np.ndarray:
+def as_tokens(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, TOKENS)
 
 
-def usual_tokens(sample: list[bytes]) -> bytes:
-    """The most frequent token at each place."""
-    tokens = np.frombuffer(b"".join(sample), "<u2").reshape(-1, TOKENS)
-    counts = (tokens[:, None] == tokens[None]).sum(axis=1)
-    return tokens[counts.argmax(axis=0), np.arange(TOKENS)].tobytes()
-
-
-def join_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add to each row what ``nodes`` tells of its node; rows of unlisted nodes go."""
-    salted = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salt = F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int")
-    return rows.withColumn("salt", salt).join(salted, ["node", "salt"]).drop("salt")
+def open_nodes(placed: DataFrame) -> DataFrame:
+    """The rows of nodes that hold more than one component, with the node's ``count``; the others have no link left to find."""
+    mixed = (placed.groupBy("node").agg(F.count("*").alias("count"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("node", "count"))
+    return placed.join(mixed, "node")
 
 
-def compare_with_centres(rows: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add ``alike``, the share of a document's tokens that are also its node's ``centre``."""
-    return add_columns(join_nodes(rows, centres), ALIKE,
-                       lambda batch: [(as_tokens(batch["tokens"]) == as_tokens(batch["centre"])).mean(axis=1)], "tokens")
+def mark_outsiders(nodes: DataFrame) -> DataFrame:
+    """Add ``guest``, whether a document is outside its node's largest component, and ``guests``, how many are."""
+    sizes = nodes.groupBy("node", "component").agg(F.count("*").alias("size"))
+    mains = (sizes.groupBy("node").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"))
+             .select("node", F.col("main.component").alias("main"), (F.col("all") - F.col("main.size")).alias("guests")))
+    return nodes.join(mains, "node").withColumn("guest", F.col("component") != F.col("main")).drop("main")
 
 
-def deal(rows: DataFrame, guests: DataFrame) -> DataFrame:
-    """Deal the documents of each node to parts of about ``PART``; all its guests are in every part."""
-    sizes = rows.groupBy("node").agg((F.count("*") / PART + 1).cast("long").alias("parts"))
-    dealt = join_nodes(rows.select("node", "set_id"), sizes).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-    everywhere = (guests.select("node", "set_id").join(sizes, "node")
-                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-    return dealt.union(everywhere.select(dealt.columns)).select(F.xxhash64("node", "part").alias("node"), "set_id").distinct()
+def deal(nodes: DataFrame) -> DataFrame:
+    """Cut nodes of more than ``NODE`` documents into cells, so that every guest shares a cell with every document.
 
-
-def hub_groups(rows: DataFrame, similarity: float) -> DataFrame:
-    """Groups of each dense node's most central document, its hub, with all documents that seem like it.
-
-    A node is dense if its documents are on average as similar to the hub as a
-    link asks. Tokens would divide such a node slowly or never, but most of its
-    documents are linked through the hub. Other nodes get no groups.
-    """
-    sampled = rows.filter(F.pmod(F.xxhash64("node", "set_id"), F.expr(f"count div {PART}")) == 0)
-    samples = sampled.groupBy("node").agg(F.collect_list("tokens").alias("sample"))
-    centres = add_columns(samples, CENTRE, lambda batch: [[usual_tokens(own) for own in batch["sample"].to_pylist()]], "sample")
-    hubs = (compare_with_centres(rows, centres.drop("sample")).groupBy("node")
-            .agg(F.max_by(F.struct("set_id", "tokens"), F.struct("alike", "set_id")).alias("hub"))
-            .select("node", F.col("hub.set_id").alias("hub"), F.col("hub.tokens").alias("centre")))
-    near = stored(compare_with_centres(rows, stored(hubs, "hubs")).select("node", "hub", "set_id", "alike"), "near-hubs")
-    dense = near.groupBy("node").agg(F.avg("alike").alias("mean")).filter(F.col("mean") >= similarity).select("node")
-    members = (join_nodes(near.filter(F.col("alike") >= similarity - MARGIN), dense)
-               .select(F.col("hub").alias("node"), "set_id").distinct())
-    members = stored(members, "hub-members")
-    return deal(members.filter("node <> set_id"), members.filter("node = set_id"))
-
-
-def name_outsiders(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``outside``, whether a document is not linked with the largest linked group of its node, and how many are not.
-
-    Nodes that the links connect as a whole have no pair left to find and go.
+    The documents are dealt to parts and the guests to blocks; each part meets
+    each block in a cell of its own. A smaller node is one cell.
     """
-    components = connected_components(links).toDF("set_id", "component")
-    named = stored(rows.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "named")
-    mains = (named.groupBy("node", "component").agg(F.count("*").alias("size")).groupBy("node")
-             .agg((F.sum("size") - F.max("size")).alias("outsiders"), F.max(F.struct("size", "component")).alias("main"))
-             .filter("outsiders > 0").select("node", "outsiders", F.col("main.component").alias("main")))
-    return join_nodes(named, mains).withColumn("outside", F.col("component") != F.col("main")).drop("component", "main")
+    large = F.col("count") > NODE
+    number = lambda column: F.when(large, F.expr(f"{column} div {PART}")).otherwise(0)  # the last part or block
+    part, block = (F.pmod(F.xxhash64("set_id", F.lit(name)), F.col(name) + 1) for name in ("parts", "blocks"))
+    as_member = F.transform(F.sequence(F.lit(0).cast("long"), "blocks"), lambda other: F.xxhash64("node", part, other))
+    as_guest = F.transform(F.sequence(F.lit(0).cast("long"), "parts"), lambda other: F.xxhash64("node", other, block))
+    cells = F.when(large & F.col("guest"), F.array_union(as_member, as_guest)).otherwise(as_member)
+    return (nodes.withColumns({"parts": number("count").cast("long"), "blocks": number("guests").cast("long")})
+            .select(F.explode(cells).alias("node"), "set_id", "component"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[dict]]:
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """The rows of each group, from batches sorted by ``column``."""
-    group: list[dict] = []
+    held: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
-        for row in batch.to_pylist():
-            if group and group[0][column] != row[column]:
-                yield group
-                group = []
-            group.append(row)
-    if group:
-        yield group
-
-
-def linked_groups(near: np.ndarray) -> list[np.ndarray]:
-    """The groups of two or more that a symmetric matrix of links connects."""
-    label = np.arange(len(near))
-    while True:
-        lower = np.where(near, label, len(near)).min(axis=1, initial=len(near))
-        lower = np.minimum(label, lower)
-        lower = lower[lower]
-        if (lower == label).all():
-            break
-        label = lower
-    return [members for root in np.unique(label) if len(members := np.flatnonzero(label == root)) > 1]
-
-
-def compare_tokens(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Compare all documents of each node by their tokens; the ones that seem alike form a candidate group.
+        keys = batch[column].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if held and keys[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = keys[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def join_rows(label: np.ndarray, row: int, partners: np.ndarray) -> None:
+    """Give the groups of a row and of its partners (a mask) one label."""
+    joined = np.zeros(len(label), bool)
+    joined[label[partners]] = joined[label[row]] = True
+    if joined.sum() > 1:
+        label[joined[label]] = joined.argmax()
+
+
+def groups_of(label: np.ndarray) -> list[np.ndarray]:
+    """The rows of each label that two or more have."""
+    order = np.argsort(label, kind="stable")
+    cuts = np.flatnonzero(np.diff(label[order])) + 1
+    return [rows for rows in np.split(order, cuts) if len(rows) > 1]
+
+
+def alike_groups(tokens: np.ndarray, component: np.ndarray, least: float) -> list[np.ndarray]:
+    """Groups of rows connected by pairs of different components that share at least ``least`` of their tokens."""
+    _, component, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    outside, places = np.flatnonzero(component != sizes.argmax()), np.ascontiguousarray(tokens.T)
+    label, tile = np.arange(len(tokens)), max(1, 2**22 // tokens.size)
+    for start in range(0, len(outside), tile):
+        rows = outside[start:start + tile]
+        same = (places[:, rows, None] == places[:, None]).sum(axis=0, dtype=np.uint8)
+        near = (same >= least * TOKENS) & (component[rows, None] != component)
+        for at in np.flatnonzero(near.any(axis=1)):
+            join_rows(label, rows[at], near[at])
+    return groups_of(label)
+
+
+def bounded_groups(sizes: np.ndarray, limit: int = GROUP_SHINGLES) -> Iterator[np.ndarray]:
+    """Cut a group so that every pair of its rows is in a group of about ``limit`` shingles at most."""
+    part = np.cumsum(sizes) // max(1, limit // 2) if sizes.sum() > limit else np.zeros(len(sizes), np.int64)
+    names = np.unique(part)
+    for place, one in enumerate(names):
+        for other in names[place + 1:] if len(names) > 1 else names:
+            yield np.flatnonzero((part == one) | (part == other))
+
+
+def compare_tokens(cells: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare the documents of each cell by their tokens; the ones that seem alike form a candidate group.
 
     A group is named by its members, so one that several trees find is one group.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list[int]] = {}
-
-        def rows() -> pa.RecordBatch:
-            names = [group for group, members in found.items() for _ in members]
-            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(
-                [member for members in found.values() for member in members], pa.int64())], names=["node", "set_id"])
-
-        for node in whole_groups(batches, "node"):
-            tokens = np.frombuffer(b"".join(row["tokens"] for row in node), "<u2").reshape(-1, TOKENS)
-            near = (tokens[:, None] == tokens[None]).mean(axis=2) >= similarity - MARGIN
-            for members in linked_groups(near):
-                ids = sorted(node[member]["set_id"] for member in members)
-                found[set_id(np.array(ids))] = ids
-            if len(found) > 20_000:
-                yield rows()
-                found = {}
-        yield rows()
-
-    return (nodes.repartition("node").sortWithinPartitions("node")
-            .mapInArrow(compare, "node long, set_id long").distinct())
-
-
-def confirm_links(groups: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+        for cell in whole_groups(batches, "node"):
+            ids, sizes = cell["set_id"].to_numpy(), cell["n_shingles"].to_numpy()
+            for alike in alike_groups(as_tokens(cell["tokens"]), cell["component"].to_numpy(), similarity - MARGIN):
+                alike = alike[np.argsort(ids[alike])]
+                for some in bounded_groups(sizes[alike]):
+                    members = ids[alike[some]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(members), set_id(members))), pa.array(members)],
+                                                     names=["node", "set_id"])
+
+    return (cells.join(sets.select("set_id", "n_shingles", "tokens"), "set_id")
+            .repartition("node").sortWithinPartitions("node").mapInArrow(compare, "node long, set_id long").distinct())
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(shingles[order]) != 0]))
+    counts = np.diff(np.append(starts, len(order)))
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    often = counts > max(2, len(sets) // 32)
+    for count in np.unique(counts[(counts > 1) & ~often]):  # rare shingles: add up the pairs of their owners
+        owners = owner[order[starts[counts == count][:, None] + np.arange(count)]]
+        for some in np.array_split(owners, 1 + owners.size * count // 2**20):
+            np.add.at(both, (some[:, :, None], some[:, None]), 1)
+    column = np.repeat(np.where(often, np.cumsum(often) - 1, -1), counts)
+    for first in range(0, int(often.sum()), 1024):  # frequent ones: multiply their columns
+        some = (column >= first) & (column < first + 1024)
+        holds = np.zeros((len(sets), 1024), np.float32)
+        holds[owner[order[some]], column[some] - first] = 1
+        both += holds @ holds.T
+    return both
+
+
+def confirm_links(groups: DataFrame, docs: DataFrame, first: DataFrame, size: int, similarity: float) -> DataFrame:
     """Compare the full sets of each candidate group; return enough links to connect all that are similar.
 
     Each group links its similar members through one that differs from group to
@@ -248,64 +261,58 @@ def confirm_links(groups: DataFrame, docs: DataFrame, size: int, similarity: flo
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small = (part for batch in batches for part in chunks(batch, "text"))
         for group in whole_groups(small, "node"):
-            sets = {row["set_id"]: own for row in group
-                    if set_id(own := shingle_set((row["text"] or "").encode(), size)) == row["set_id"]}
-            ids, root = list(sets), {own: own for own in sets}
-            for place, one in enumerate(ids):
-                for other in ids[:place]:
-                    if root[one] == root[other]:
-                        continue
-                    both = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                    if 100 * both >= percent * (len(sets[one]) + len(sets[other]) - both):
-                        old, new = root[one], root[other]
-                        root = {own: new if top == old else top for own, top in root.items()}
-            leads: dict[int, int] = {}
-            for own in sorted(ids, key=lambda own: hash((group[0]["node"], own))):
-                leads.setdefault(root[own], own)
-            links = [(leads[root[own]], own) for own in ids if leads[root[own]] != own]
-            if links:
-                a, b = zip(*links)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            found = {}
+            for name, text in zip(group["set_id"].to_pylist(), group["text"].to_pylist()):
+                own = shingle_set((text or "").encode(), size)
+                if set_id(own) == name:
+                    found[name] = own
+            if len(found) < 2:
+                continue
+            ids, sizes = np.array(list(found)), np.array([len(own) for own in found.values()])
+            both, label = shared_shingles(list(found.values())), np.arange(len(ids))
+            for row in range(len(ids)):
+                join_rows(label, row, 100 * both[row].astype(np.int64) >= percent * (sizes[row] + sizes - both[row].astype(np.int64)))
+            name = group["node"][0].as_py()
+            for linked in groups_of(label):
+                lead = ids[linked[name % len(linked)]]
+                others = ids[linked][ids[linked] != lead]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), lead)), pa.array(others)], names=["a", "b"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text")
-    return (texts.join(groups, "first_id").select("node", "set_id", "text")
+    return (texts.join(groups.join(first, "set_id").hint("shuffle_hash"), "first_id").select("node", "set_id", "text")
             .repartition("node").sortWithinPartitions("node").mapInArrow(confirm, "a long, b long"))
 
 
 def find_links(sets: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """Links that connect all similar sets, as ``a`` and ``b``.
 
-    Every tree branches until its nodes are small enough to compare all their
-    documents. A larger node is finished earlier when links already connect it,
-    but for a few documents that are then compared with all others.
+    The first tree links most copies. From then on only nodes that hold several
+    components can have a link left to find, and only pairs across components
+    are compared. The other trees branch until their nodes are small, or until all but a few
+    documents of a node are one component; those few then meet all the others.
     """
-    tokens, first = sets.select("set_id", "tokens"), sets.select("set_id", "first_id")
-    level, rows, groups, links = 0, tokens, [], None
-    while True:
-        placed = stored(grow_trees(rows, level, similarity), "paths")
-        shared = placed.groupBy("node").count().filter("count > 1")
-        nodes = stored(placed.join(shared, "node").join(tokens, "set_id"), "nodes")
-        groups.append(stored(compare_tokens(nodes.filter(F.col("count") <= NODE), similarity), "groups"))
-        large, level = nodes.filter(F.col("count") > NODE), max(level + 1, FIRST_LEVELS)
-        if large.isEmpty():
-            break
-        hubs = stored(hub_groups(large, similarity).join(first, "set_id"), "hub-groups")
-        found = stored(confirm_links(hubs, docs, size, similarity), "links")
-        links = found if links is None else links.union(found)
-        named = stored(name_outsiders(large, links), "outsiders")
-        # Documents that no token tells apart are compared whatever their number.
-        few = F.col("outsiders") <= (GUESTS if level < TOKENS else 2**62)
-        parts = deal(named.filter(few & ~F.col("outside")), named.filter(few & F.col("outside")))
-        groups.append(stored(compare_tokens(parts.join(tokens, "set_id"), similarity), "groups"))
-        rows = named.filter(~few).select("node", "set_id", "tokens")
-        if rows.isEmpty():
-            break
-    candidates = groups[0]
-    for more in groups[1:]:
-        candidates = candidates.union(more)
-    candidates = candidates.distinct().join(first, "set_id").hint("shuffle_hash")
-    found = confirm_links(candidates, docs, size, similarity)
-    return stored(found if links is None else links.union(found), "links")
+    first = sets.select("set_id", "first_id")
+    single = sets.withColumn("component", F.col("set_id"))
+    nodes = open_nodes(stored(grow_trees(single, similarity, range(1)), "paths"))
+    anchor = F.pmod(F.xxhash64("node", "set_id"), F.greatest(F.lit(1), F.expr(f"count div {ANCHORS}"))) == 0
+    cells = deal(nodes.withColumns({"guest": anchor, "guests": F.lit(0)}))
+    groups = stored(compare_tokens(cells, sets, similarity), "groups")
+    labels = connected_components(confirm_links(groups, docs, first, size, similarity)).toDF("set_id", "component")
+    rows = stored(sets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+                  .select("set_id", "component", "tokens"), "linked-sets")
+    trees, level, candidates = range(1, TREES), 0, None
+    while trees or not rows.isEmpty():
+        nodes = stored(open_nodes(stored(grow_trees(rows, similarity, trees), "paths")), "nodes")
+        trees, level = None, level + STEP
+        large = stored(mark_outsiders(nodes.filter(F.col("count") > NODE)), "large-nodes")
+        few = (F.col("guests") <= PART) if level < LAST_LEVEL else F.lit(True)
+        small = nodes.filter(F.col("count") <= NODE).withColumns({"guests": F.lit(0).cast("long"), "guest": F.lit(False)})
+        cells = deal(small.unionByName(large.filter(few)))
+        found = stored(compare_tokens(cells, sets, similarity), "groups")
+        candidates = found if candidates is None else candidates.union(found)
+        rows = large.filter(~few).select("node", "set_id", "component").join(sets.select("set_id", "tokens"), "set_id")
+    found = confirm_links(candidates.distinct(), docs, first, size, similarity)
+    return stored(labels.toDF("a", "b").filter("a <> b").union(found), "links")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -324,7 +331,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     """
     described = stored(describe_sets(docs, shingle), "shingle-sets")
     sets = stored(described.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
-                  .agg(F.min("doc_id").alias("first_id"), F.max("tokens").alias("tokens")), "distinct-sets")
+                  .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.max("tokens").alias("tokens")),
+                  "distinct-sets")
     links = find_links(sets, docs, shingle, similarity)
     first = sets.select("set_id", "first_id")
     named = (links.join(first.toDF("a", "a_id"), "a").join(first.toDF("b", "b_id"), "b")
