@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableworks.operators.reshape import qcol
-from tableworks.session import materialize, ship_by_value
+from tableworks.operators.sequence import ROWS_PER_PART
+from tableworks.session import ship_by_value
 
 ship_by_value(__name__)
 
@@ -21,9 +24,30 @@ MOST_COLUMNS = 16
 
 
 def hashed_rows(df: DataFrame) -> DataFrame:
-    """The distinct rows, each value as 128 bits that depend on its column too; NULL is a value."""
+    """The rows, each value as 128 bits that depend on its column too; NULL is a value."""
     hashes = lambda salt: F.array(*[F.xxhash64(F.lit(2 * place + salt), qcol(name)) for place, name in enumerate(df.columns)])
-    return df.distinct().select(hashes(0).alias("a"), hashes(1).alias("b"))
+    return df.select(hashes(0).alias("a"), hashes(1).alias("b"))
+
+
+def undetermined_by_the_rest(df: DataFrame, rows_per_part: int = ROWS_PER_PART) -> dict[int, int]:
+    """For each set of all columns but one: that column, if two rows differ in it alone.
+
+    Of two halves of the columns, each such set includes one as a whole.  So the
+    rows are dealt only twice, by either half, and every set finds the rows that
+    agree on it in one part.  Both halves get columns of many values.
+    """
+    names = [qcol(name) for name in df.columns]
+    total, *values = df.agg(F.count("*"), *[F.approx_count_distinct(name) for name in names]).first()
+    by_values = sorted(range(len(names)), key=lambda place: -values[place])
+    halves, parts, tests = (by_values[::2], by_values[1::2]), max(1, math.ceil(total / rows_per_part)), []
+    for half, others in (halves, halves[::-1]):
+        dealt = df.repartition(parts, *[names[place] for place in half])
+        for place in others:
+            value = F.xxhash64(names[place])
+            groups = dealt.groupBy(*names[:place], *names[place + 1:]).agg((F.min(value) != F.max(value)).alias("differs"))
+            tests.append(groups.agg(F.lit(place).alias("place"), F.coalesce(F.bool_or("differs"), F.lit(False)).alias("differs")))
+    everything = (1 << len(names)) - 1
+    return {everything & ~(1 << row["place"]): row["differs"] << row["place"] for row in reduce(DataFrame.union, tests).collect()}
 
 
 def undetermined(rows: DataFrame, width: int, sets: list[int], share: int = 1) -> dict[int, int]:
@@ -71,22 +95,24 @@ def keys_and_dependencies(df: DataFrame, share: int = SHARE) -> DataFrame:
     width = len(df.columns)
     if not 0 < width <= MOST_COLUMNS:
         raise ValueError(f"a search needs 1 to {MOST_COLUMNS} columns, not {width}")
-    rows, everything = materialize(hashed_rows(df)), (1 << width) - 1
+    rows, everything = hashed_rows(df), (1 << width) - 1
     by_size = sorted(range(everything), key=int.bit_count)
     # For each set, the columns that it is known not to determine, and those that a smaller one determines.
     refuted, known = np.zeros(1 << width, np.int64), np.zeros(1 << width, np.int64)
     masks = np.arange(1 << width)
 
-    def test(sets: list[int], share: int = 1) -> dict[int, int]:
-        found = undetermined(rows, width, sets, share) if sets else {}
+    def note(found: dict[int, int]) -> dict[int, int]:
         for one, columns in found.items():
             refuted[masks & ~one == 0] |= columns
         return found
 
+    def test(sets: list[int], share: int = 1) -> dict[int, int]:
+        return note(undetermined(rows, width, sets, share) if sets else {})
+
     def unsure() -> list[int]:
         return [one for one in by_size if everything & ~(one | int(refuted[one] | known[one]))]
 
-    done = test([one for one in by_size if one.bit_count() == width - 1])
+    done = note(undetermined_by_the_rest(df)) if width > 1 else test([0])
     test([one for one in unsure() if one not in done], share)
     dependencies = []
     for size in range(width):

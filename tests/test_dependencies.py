@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tableworks.operators.dependencies import keys_and_dependencies
+from tableworks.operators.dependencies import keys_and_dependencies, undetermined_by_the_rest
 from tableworks.plans import games
 from tableworks.session import load_table
 
@@ -41,6 +41,12 @@ def test_equals_a_search_over_every_set(spark, seed):
         assert {tuple(row) for row in found} == plain_search(rows, names)
 
 
+def test_columns_that_follow_from_no_others(spark):
+    rows = [(i, i % 7, str(i % 5), None) for i in range(300)] + [(3, 3, "3", "x"), (4, 4, "x", None)]
+    df = spark.createDataFrame(rows + rows, "a int, b int, c string, d string")
+    assert undetermined_by_the_rest(df, rows_per_part=50) == {0b0111: 0b1000, 0b1011: 0b0100, 0b1101: 0, 0b1110: 0b0001}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, None)] * 3])
 def test_at_most_one_distinct_row(spark, rows):
     found = keys_and_dependencies(spark.createDataFrame(rows, "a int, b string")).collect()
