@@ -18,7 +18,7 @@ from tableworks.operators.reshape import enrich, head, qcol, stack, to_long, upd
 from tableworks.plans.gradebook import score_facts
 from tableworks.plans.prices import accepted_price_fetches
 from tableworks.session import load_table, read_stored, work_path
-from tableworks.sinks.files import write_csv, write_table
+from tableworks.sinks.files import has_line_breaks, write_csv, write_table
 from tableworks.sources.files import read_csv
 
 NUMERIC_ITEMS = ("quiz1", "quiz2", "test1", "assignment1", "quiz3", "quiz4", "test2", "assignment2", "quiz5",
@@ -64,11 +64,12 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_single_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the roster as one CSV file with a header (upstream stays parallel;
-    only the final write is one task) and read it back."""
+    only the final write is one task) and read it back, by many tasks unless a
+    value has a line break."""
     roster = _t(spark, data_dir, "roster")
     path = write_csv(roster, work_path(spark, "roster_csv"), header=True, mode="overwrite",
                      null_value="\\N", single_file=True)
-    return read_csv(spark, path, schema=roster.schema, null_value="\\N")
+    return read_csv(spark, path, schema=roster.schema, null_value="\\N", multi_line=has_line_breaks(roster))
 
 
 def json_envelope_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tableworks.operators.reshape import qcol
 from tableworks.session import DEFAULT_SCHEMA, ensure_schema, work_path
 
 # CSV options that make a write lossless when read back with the same options:
@@ -44,16 +47,25 @@ def csv_options(null_value: str | None = None, header: bool = True, sep: str = "
     return opts
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text value has a line break, so that its CSV file can only be read as a whole."""
+    texts = [qcol(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return not df.filter(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty()
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
               null_value: str | None = None, single_file: bool = False) -> str:
     """Write a CSV folder.
 
-    ``single_file`` produces one part file (for a download) by adding a final
-    one-partition exchange, so everything upstream still runs in parallel;
-    only the file writing itself is serial.
+    ``single_file`` produces one part file (for a download).  All tasks first
+    store their rows in compressed columns, in the shared folder; one task then
+    reads these, which are much smaller than the rows, and writes the file.
     """
-    out = df.repartition(1) if single_file else df
-    save(out, path, "csv", mode, csv_options(null_value, header))
+    if single_file:
+        staged = work_path(df.sparkSession, "single_file")
+        df.write.option("compression", "zstd").parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged).coalesce(1)
+    save(df, path, "csv", mode, csv_options(null_value, header))
     return path
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableworks.plans import basics, gradebook, metro
+from tableworks.sinks import files
 from tableworks.sources.landed import read_zipped_csv
 from tableworks.sources.rest import range_requests
 from tests.conftest import assert_matches_sql
@@ -33,6 +34,23 @@ def test_block_matches_sql(spark, mid_dir, odd_dir, job, sql):
         assert_matches_sql(job(spark, data), sql, data)
 
 
+def test_a_single_file_is_read_by_many_tasks_unless_a_value_breaks_lines(spark, tmp_path, monkeypatch):
+    rows = [(i, f"Name {i}", None if i % 3 else "Art, \"new\"") for i in range(3000)]
+    written = []
+    monkeypatch.setattr(basics, "write_csv", lambda *args, **options: written.append(files.write_csv(*args, **options)) or written[-1])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for name, more, split in (("plain", [], True), ("broken", [(-1, "Two\nlines", "\r\n")], False)):
+            spark.createDataFrame(rows + more, "student_id long, full_name string, major string").write.parquet(f"{tmp_path}/{name}/roster.parquet")
+            found = basics.csv_single_file_sink(spark, f"{tmp_path}/{name}")
+            assert sorted(tuple(row) for row in found.collect()) == sorted(rows + more)
+            assert (found.rdd.getNumPartitions() > 1) == split
+            assert len(spark.read.format("binaryFile").load(written[-1]).select("path").collect()) == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_sort_and_head(spark, mid_dir):
     rows = basics.sort_desc(spark, mid_dir).select("war").collect()
     vals = [r.war for r in rows if r.war is not None]
