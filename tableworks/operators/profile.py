@@ -9,6 +9,8 @@ except one-row aggregates where a schema decision needs them
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from tableworks.operators.sequence import ROWS_PER_PART, in_ordered_parts
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
+#: Equal rows are looked for among so many groups of rows with equal hashes.
+HASH_BUCKETS = 1 << 18
 
 
 def _is_floating(df: DataFrame, name: str) -> bool:
@@ -91,13 +95,26 @@ def distinct_count(df: DataFrame, column: str) -> Column:
             + F.coalesce(F.max(F.when(qcol(column).isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint")
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
+def duplicate_count(df: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """One row: rows beyond the first of each group of identical rows.
 
-    NULL equals NULL.  Identical rows are combined map-side first, so a row
-    repeated millions of times costs one partial count per task.
+    NULL equals NULL.  Rows are first dealt into parts of about
+    ``rows_per_part``, so no task holds more distinct rows than that, however
+    well the files are compressed.  Rows that come so often that they would
+    overfill a part are combined where they are read.
     """
-    groups = df.groupBy(*[qcol(c) for c in df.columns]).count()
+    names = [qcol(c) for c in df.columns]
+    hashable = [qcol(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    bucket = F.pmod(F.xxhash64(*hashable), F.lit(HASH_BUCKETS)) if hashable else F.lit(0)
+    crowded = F.when(F.col("rows") > rows_per_part, F.col("bucket"))
+    total, often = df.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows")).agg(F.sum("rows"), F.collect_list(crowded)).first()
+    parts = math.ceil((total or 0) / rows_per_part)
+    if parts < 2 or not hashable:
+        groups = df.groupBy(*names).count().select("count")
+    else:
+        groups = df.filter(~bucket.isin(often)).repartition(parts, *hashable).groupBy(*names).count().select("count")
+        if often:
+            groups = groups.union(df.filter(bucket.isin(often)).groupBy(*names).count().select("count"))
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 

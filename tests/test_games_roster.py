@@ -33,6 +33,13 @@ def test_duplicates_null_equals_null(spark):
     assert duplicate_count(df).first()[0] == 2
 
 
+def test_duplicates_are_counted_in_parts_of_limited_size(spark):
+    from tableworks.operators.profile import duplicate_count
+    rows = [(i % 700, None if i % 2 else "a") for i in range(1000)] + [(-1, "often")] * 400
+    df = spark.createDataFrame(rows, "a int, b string").repartition(3)
+    assert duplicate_count(df, rows_per_part=100).first()[0] == len(rows) - len(set(rows))
+
+
 def test_roster_queries_match_sql(spark, mid_dir, odd_dir):
     for data in (mid_dir, odd_dir):
         assert_matches_sql(roster.major_categories(spark, data), roster.DISTINCT_VALUES_SQL, data)
