@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 from collections import Counter
 
 from tableworks.operators.similar import similar_texts
@@ -62,3 +63,13 @@ def test_venues(spark):
 def test_stored_venues(spark, mid_dir):
     venues = [(row.id, row.name, row.state_province) for row in directory.venue_directory_upsert(spark, mid_dir).collect()]
     assert Counter(tuple(row) for row in directory.venue_near_duplicates(spark, mid_dir).collect()) == all_pairs(venues)
+
+
+def test_long_texts_take_little_longer(spark):
+    picks = random.Random(3)
+    long = ["".join(picks.choices("ab é", k=1500)) for _ in range(10)]
+    texts = [*long, *[f"{one[:9]}x{one[9:]}" for one in long], *[one[:-2] for one in long]]
+    start = time.monotonic()
+    found = similar_texts(spark.createDataFrame([("g", text) for text in texts], "g string, t string"), "g", "t").collect()
+    assert Counter(row.edits for row in found) == {0: 30, 1: 10, 2: 10}
+    assert time.monotonic() - start < 60
