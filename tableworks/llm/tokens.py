@@ -24,6 +24,8 @@ from tableworks.llm.batches import add_columns, broadcast_value, chunks, pack, u
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose words share one dictionary; it bounds what a task holds at a time.
 BLOCK_BYTES = 16_000_000
+#: Words whose ids are put in place at a time; a longer text stands alone.
+WORDS_AT_ONCE = 250_000
 #: A byte that UTF-8 never uses.
 BETWEEN = b"\xff"
 
@@ -123,9 +125,9 @@ def encode_words(cells: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return cells.groupBy("part").applyInArrow(encode, CODES)
 
 
-def reassemble(block: pa.Table) -> pa.Table:
-    """Put the ids of one block's words back in the order of its texts."""
-    rows = block.to_pylist()
+def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the ids of one block's words back in the order of its texts, a few texts at a time."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
     own = next(row for row in rows if row["doc_ids"] is not None)
     cells = [row for row in rows if row["doc_ids"] is None]
     gather = lambda arrays: np.concatenate([np.zeros(0, np.int64), *arrays]).astype(np.int64)
@@ -134,13 +136,16 @@ def reassemble(block: pa.Table) -> pa.Table:
     tokens = gather(unpack(row["tokens"]) for row in cells).astype(np.int32)
     size_of, first_of = np.zeros(len(slots), np.int64), np.zeros(len(slots), np.int64)
     size_of[slots], first_of[slots] = sizes, np.cumsum(sizes) - sizes
-    sequence = unpack(own["slots"])
-    lengths = size_of[sequence]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    places = np.repeat(first_of[sequence] - ends[:-1], lengths) + np.arange(ends[-1])
-    offsets = ends[np.cumsum([0, *own["lengths"]])].astype(np.int32)
-    return pa.table({"doc_id": pa.array(own["doc_ids"], pa.int64()),
-                     "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[places]))})
+    sequence, starts = unpack(own["slots"]), np.cumsum([0, *own["lengths"]])
+    runs = [*np.unique(starts[:-1] // WORDS_AT_ONCE, return_index=True)[1].tolist(), len(own["doc_ids"])]
+    for first, last in zip(runs, runs[1:]):
+        words = sequence[starts[first]:starts[last]]
+        lengths = size_of[words]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(first_of[words] - ends[:-1], lengths) + np.arange(ends[-1])
+        offsets = ends[starts[first:last + 1] - starts[first]].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(own["doc_ids"][first:last], pa.int64()),
+                                          pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[places]))], names=["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

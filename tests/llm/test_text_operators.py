@@ -288,6 +288,13 @@ def test_token_ids_equal_those_of_whole_texts(docs, rows):
     assert Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in found) == expected
 
 
+def test_ids_are_put_in_place_a_few_texts_at_a_time(docs, monkeypatch):
+    ranks = {bytes([value]): value for value in range(256)}
+    expected = Counter((r.doc_id, tuple((r.text or "").encode())) for r in docs.collect())
+    monkeypatch.setattr(tokens, "WORDS_AT_ONCE", 100)
+    assert Counter((r.doc_id, tuple(r.ids)) for r in tokens.encode(docs, ranks).collect()) == expected
+
+
 def test_ids_outside_the_table_decode_to_null(spark):
     ids = spark.createDataFrame([(1, [0, 1]), (2, [0, 9]), (3, None), (4, []), (5, [-1])], "doc_id long, ids array<int>")
     found = {r.doc_id: r.decoded if r.decoded is None else bytes(r.decoded)
