@@ -66,9 +66,9 @@ def add_columns(rows: DataFrame, schema: T.StructType, compute: Callable[[pa.Rec
 
 def pack(values, kind: str = "<u4") -> bytes:
     """Compress numbers of one numpy type, their bytes of equal weight side by side."""
-    values = np.asarray(values).astype(kind)
+    values = np.ascontiguousarray(np.asarray(values).astype(kind, copy=False))
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
-    return zstandard.compress(planes.tobytes(), 3)
+    return zstandard.compress(planes.ravel(), 3)
 
 
 def unpack(data: bytes, kind: str = "<u4") -> np.ndarray:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tableworks.llm.batches import add_columns, broadcast_value, chunks, pack, u
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose words share one dictionary; it bounds what a task holds at a time.
 BLOCK_BYTES = 16_000_000
-#: Words whose ids are put in place at a time; a longer text stands alone.
+#: Words whose slots or ids are put in place at a time; a longer text stands alone.
 WORDS_AT_ONCE = 250_000
 #: A byte that UTF-8 never uses.
 BETWEEN = b"\xff"
@@ -50,27 +51,38 @@ class WordSlots(dict):
         return slot
 
 
-def split_block(texts: list[str | None], parts: int) -> tuple[np.ndarray, list[int], dict[int, tuple]]:
+def split_block(texts: Iterable[str | None], parts: int) -> tuple[bytes, list[int], dict[int, tuple[bytes, bytes]]]:
     """A block's words by position, as slots of its own dictionary, and that dictionary cut up by task.
 
-    Returns the slots of all texts in a row, the number of words per text, and
-    for each part its slots and words. Frequent words get small slots.
+    Returns the packed slots of all texts in a row, the number of words per
+    text, and for each part its packed slots and words. Frequent words get small
+    slots. Texts are read one by one, and the positions are changed in place: of
+    all that is made here, only the dictionary and one number per word stay in memory.
     """
-    find, slots, found = regex.compile(SPLIT).findall, WordSlots(), []
+    find, slots, found, lengths = regex.compile(SPLIT).findall, WordSlots(), array("I"), []
     for text in texts:
         words = find(text or "")
-        found.append(np.fromiter(map(slots.__getitem__, words), np.uint32, len(words)))
-    sequence = np.concatenate(found) if found else np.zeros(0, np.uint32)
-    order = np.argsort(-np.bincount(sequence, minlength=len(slots)), kind="stable")
-    rank = np.empty(len(slots), np.uint32)
-    rank[order] = np.arange(len(slots))
-    words, cells = list(slots), {}
-    for slot, place in enumerate(order.tolist()):
-        word = words[place].encode()
-        own = cells.setdefault(zlib.crc32(word) % parts, ([], []))
-        own[0].append(slot)
-        own[1].append(word)
-    return rank[sequence], list(map(len, found)), cells
+        found.extend(map(slots.__getitem__, words))
+        lengths.append(len(words))
+    words = list(slots)
+    del slots
+    sequence, counts = np.frombuffer(found, np.uint32), np.zeros(len(words), np.int64)
+    runs = [sequence[start:start + WORDS_AT_ONCE] for start in range(0, len(sequence), WORDS_AT_ONCE)]
+    for run in runs:
+        counts += np.bincount(run, minlength=len(words))
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(words), np.uint32)
+    rank[order] = np.arange(len(words))
+    for run in runs:
+        run[:] = rank[run]
+    owner = np.fromiter((zlib.crc32(word.encode()) % parts for word in words), np.int64, len(words))[order]
+    cells = {}
+    for part in np.unique(owner).tolist():
+        own = np.flatnonzero(owner == part)
+        cells[part] = (pack(np.diff(own, prepend=0)),
+                       zstandard.compress(BETWEEN.join(words[place].encode() for place in order[own].tolist())))
+    del words
+    return pack(sequence), lengths, cells
 
 
 def explode_words(docs: DataFrame, parts: int) -> DataFrame:
@@ -78,21 +90,24 @@ def explode_words(docs: DataFrame, parts: int) -> DataFrame:
 
     A block is known by a hash of its ids and texts, so it keeps its name if its task runs again.
     """
+    def explode_block(rows: pa.RecordBatch, task: int, number: int) -> pa.RecordBatch:
+        ids = rows["doc_id"].to_pylist()
+        name = xxhash.xxh3_64(repr((task, number, ids)))
+        for text in rows["text"]:
+            name.update(text.as_py() or "")
+        block = int(np.uint64(name.intdigest()).astype(np.int64))
+        sequence, lengths, cells = split_block((text.as_py() for text in rows["text"]), parts)
+        return pa.RecordBatch.from_pylist(
+            [{"block": block, "part": block % parts, "slots": sequence, "doc_ids": ids, "lengths": lengths},
+             *({"block": block, "part": part, "slots": slots, "words": words} for part, (slots, words) in cells.items())],
+            CELL_SCHEMA)
+
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in chunks(batch, "text", BLOCK_BYTES):
-                ids, texts = rows["doc_id"].to_pylist(), rows["text"].to_pylist()
-                name, number = xxhash.xxh3_64(repr((task, number, ids))), number + 1
-                for text in texts:
-                    name.update(text or "")
-                block = int(np.uint64(name.intdigest()).astype(np.int64))
-                sequence, lengths, cells = split_block(texts, parts)
-                yield pa.RecordBatch.from_pylist(
-                    [{"block": block, "part": block % parts, "slots": pack(sequence), "doc_ids": ids, "lengths": lengths},
-                     *({"block": block, "part": part, "slots": pack(np.diff(slots, prepend=0)),
-                        "words": zstandard.compress(BETWEEN.join(words))} for part, (slots, words) in cells.items())],
-                    CELL_SCHEMA)
+                yield explode_block(rows, task, number)
+                number += 1
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(explode, CELLS)
 

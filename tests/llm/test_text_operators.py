@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -295,6 +296,18 @@ def test_ids_are_put_in_place_a_few_texts_at_a_time(docs, monkeypatch):
     assert Counter((r.doc_id, tuple(r.ids)) for r in tokens.encode(docs, ranks).collect()) == expected
 
 
+def test_splitting_a_block_holds_few_bytes_a_word():
+    texts = (" word" * 1_000 + f" {number}" for number in range(1_000))
+    tracemalloc.start()
+    try:
+        _, lengths, _ = tokens.split_block(texts, 4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lengths == [1_001] * 1_000
+    assert peak < 15 * sum(lengths)
+
+
 def test_ids_outside_the_table_decode_to_null(spark):
     ids = spark.createDataFrame([(1, [0, 1]), (2, [0, 9]), (3, None), (4, []), (5, [-1])], "doc_id long, ids array<int>")
     found = {r.doc_id: r.decoded if r.decoded is None else bytes(r.decoded)
