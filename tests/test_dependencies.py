@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tableworks.operators.dependencies import keys_and_dependencies, undetermined_by_the_rest
+from tableworks.operators.dependencies import Dealer, keys_and_dependencies, undetermined_by_the_rest
 from tableworks.plans import games
 from tableworks.session import load_table
 
@@ -47,6 +47,23 @@ def test_columns_that_follow_from_no_others(spark):
     assert undetermined_by_the_rest(df, rows_per_part=50) == {0b0111: 0b1000, 0b1011: 0b0100, 0b1101: 0, 0b1110: 0b0001}
 
 
+def test_one_shuffle_of_the_rows_serves_several_sets(spark):
+    dealer = Dealer.of(spark.range(400).selectExpr("id % 20 AS a", "id % 19 AS b", "id % 18 AS c", "id % 17 AS d"), rows_per_part=100)
+    deals = dealer.deals({0b1110: 0b0001, 0b1011: 0b0100, 0b1101: 0b0010, 0b0111: 0b1000})
+    assert [[one for one, _ in deal] for deal in deals] == [[0b1110, 0b1011], [0b1101, 0b0111]]
+    for deal in deals:
+        plan = dealer.differing(deal)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_NUM") == 1 and plan.count("Exchange") == 2  # the other one carries what was found
+
+
+def test_a_table_of_many_parts_with_missing_values_and_repeated_rows(spark):
+    picks = random.Random(3)
+    rows = [(picks.choice([None, *range(30)]), picks.choice([None, "", "x", "y"]), picks.randrange(25), picks.randrange(9)) for _ in range(500)]
+    rows = [(*row, None if row[0] is None else row[0] * 7 + row[2], row[3] % 2) for row in rows] + [(None,) * 6] * 3
+    df = spark.createDataFrame(rows + rows[:200], "a int, b string, value int, d int, place int, f int")
+    assert {tuple(row) for row in keys_and_dependencies(df, rows_per_part=300).collect()} == plain_search(rows, df.columns)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, None)] * 3])
 def test_at_most_one_distinct_row(spark, rows):
     found = keys_and_dependencies(spark.createDataFrame(rows, "a int, b string")).collect()
